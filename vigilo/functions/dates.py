@@ -25,8 +25,8 @@ def parse_date(c: Column | str, layout: str = "dd.MM.yyyy") -> Column:
     if layout == "dd.MM.yyyy":
         # Day and month of one or two digits, as hand-kept sheets write them.
         ok = s.rlike(r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$")
-        return F.when(ok, F.try_to_date(s, F.lit("d.M.yyyy")))
-    return F.try_to_date(s, F.lit(layout))
+        return F.when(ok, F.try_to_date(s, "d.M.yyyy"))
+    return F.try_to_date(s, layout)
 
 
 def format_date(c: Column | str, layout: str) -> Column:
