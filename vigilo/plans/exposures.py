@@ -264,3 +264,66 @@ def large_exposure_analysis(spark: SparkSession, data_dir: str, report_dt=defaul
     folder = files.write_report({"analysis": listing}, out_dir or run_dir(spark, "large_exposure_analysis"),
                                 run_at)
     return listing_order(spark.read.parquet(f"{folder}/analysis"))
+
+
+# --------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), for testing the jobs above;
+# the reporting date is the default, 2025-12-31, and the limit 1,000,000.
+
+CANONICAL_COUNTERPARTY_NAMES_SQL = """
+WITH c AS (
+  SELECT counterparty_id, counterparty_name, count(*) AS n
+  FROM exposures WHERE report_dt = DATE '2025-12-31' GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY counterparty_id
+                               ORDER BY counterparty_name IS NULL, n DESC, counterparty_name) AS k
+  FROM c
+)
+SELECT counterparty_id, counterparty_name AS name FROM r WHERE k = 1
+"""
+
+TRADING_PIVOT_SQL = """
+SELECT * FROM (
+  SELECT counterparty_id,
+         CAST(coalesce(sum(total_market_value) FILTER (WHERE security_type = 'EQ'), 0) AS DECIMAL(38,2)) AS eq,
+         CAST(coalesce(sum(total_market_value) FILTER (WHERE security_type = 'IR'), 0) AS DECIMAL(38,2)) AS ir
+  FROM trading_positions
+  WHERE report_dt = DATE '2025-12-31' AND security_type IN ('EQ', 'IR')
+  GROUP BY 1
+) WHERE eq + ir >= 0
+"""
+
+REPORTABLE_BORROWERS_SQL = f"""
+WITH own AS (
+  SELECT counterparty_id, CAST(sum(exposure_amt_eur) AS DECIMAL(38,2)) AS exposure
+  FROM exposures
+  WHERE report_dt = DATE '2025-12-31' AND exposure_amt_eur_ultmt_prnt >= 1000000
+  GROUP BY 1
+), p AS ({TRADING_PIVOT_SQL})
+SELECT own.counterparty_id, exposure,
+       coalesce(p.eq, CAST(0 AS DECIMAL(38,2))) AS eq, coalesce(p.ir, CAST(0 AS DECIMAL(38,2))) AS ir
+FROM own LEFT JOIN p USING (counterparty_id)
+"""
+
+ACTIVE_GROUP_MEMBERS_SQL = f"""
+WITH b AS ({REPORTABLE_BORROWERS_SQL}),
+e AS (SELECT DISTINCT id_ultmt_prnt, id_prty FROM party_groups),
+a AS (SELECT DISTINCT id_ultmt_prnt FROM e WHERE id_prty IN (SELECT counterparty_id FROM b))
+SELECT id_ultmt_prnt, id_ultmt_prnt AS party_id, true AS is_parent FROM a
+UNION ALL
+SELECT e.id_ultmt_prnt, e.id_prty, false FROM e JOIN a USING (id_ultmt_prnt) WHERE e.id_prty <> e.id_ultmt_prnt
+"""
+
+_K = "CAST(CASE WHEN {c} <> 0 THEN round_even({c} / 1000, 0) END AS BIGINT)"
+
+EXPOSURE_IN_THOUSANDS_SQL = f"""
+WITH b AS ({REPORTABLE_BORROWERS_SQL}),
+k AS (
+  SELECT counterparty_id, {_K.format(c='exposure')} AS exposure_k, {_K.format(c='eq')} AS eq_k,
+         {_K.format(c='ir')} AS ir_k
+  FROM b
+)
+SELECT * FROM k
+UNION ALL
+SELECT 'TOTAL', CAST(sum(exposure_k) AS BIGINT), CAST(sum(eq_k) AS BIGINT), CAST(sum(ir_k) AS BIGINT) FROM k
+"""

@@ -247,3 +247,100 @@ def month_end_validation(spark: SparkSession, data_dir: str, period=defaults.REP
                                    read_table(spark, data_dir, "ledger_parties"), period,
                                    out_dir or run_dir(spark, "month_end_validation"))
 
+
+
+# --------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect), for testing the jobs above;
+# the period is the default reporting date, 31.12.2025.
+
+_STRIP = "regexp_replace({c}, '^[\\s\\x{{00A0}}]+|[\\s\\x{{00A0}}]+$', '', 'g')"
+
+
+def _clean_id_sql(c: str) -> str:
+    s = _STRIP.format(c=c)
+    return f"CASE WHEN regexp_matches({s}, '^[0-9]+\\.0+$') THEN regexp_replace({s}, '\\.0+$', '') ELSE {s} END"
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR {_STRIP.format(c=c)} = '')"
+
+
+def _date_sql(c: str) -> str:
+    s = _STRIP.format(c=c)
+    return f"CASE WHEN regexp_matches({s}, '^[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}$') " \
+           f"THEN CAST(try_strptime({s}, '%d.%m.%Y') AS DATE) END"
+
+
+def _num_sql(c: str) -> str:
+    return f"TRY_CAST({_STRIP.format(c=c)} AS DECIMAL(38,2))"
+
+
+_IN_PERIOD = "SELECT * FROM ledger_entries WHERE reference_date = '31.12.2025'"
+
+LEDGER_PERIOD_SPLIT_SQL = """
+SELECT count(*) FILTER (WHERE reference_date = '31.12.2025') AS in_period,
+       count(*) FILTER (WHERE reference_date IS DISTINCT FROM '31.12.2025') AS out_period,
+       count(*) FILTER (WHERE reference_date IS DISTINCT FROM '31.12.2025') = 0 AS ok
+FROM ledger_entries
+"""
+
+LEDGER_MISSING_ACCOUNTS_SQL = f"""
+SELECT DISTINCT {_clean_id_sql('gl_account')} AS gl_account
+FROM ({_IN_PERIOD}) e
+WHERE NOT {_blank_sql('gl_account')}
+  AND {_clean_id_sql('gl_account')} NOT IN (
+    SELECT {_clean_id_sql('gl_account')} FROM gl_accounts
+    WHERE snapshot_dt = DATE '2025-12-31' AND gl_account IS NOT NULL)
+"""
+
+LEDGER_MISSING_PARTIES_SQL = f"""
+SELECT DISTINCT 'sap' AS kind, {_clean_id_sql('sap_id_counterparty')} AS id
+FROM ({_IN_PERIOD}) e
+WHERE NOT {_blank_sql('sap_id_counterparty')}
+  AND {_clean_id_sql('sap_id_counterparty')} NOT IN (
+    SELECT {_clean_id_sql('sap_id')} FROM ledger_parties
+    WHERE snapshot_dt = DATE '2025-12-31' AND sap_id IS NOT NULL)
+UNION
+SELECT DISTINCT 'cp', {_clean_id_sql('cp_id')}
+FROM ({_IN_PERIOD}) e
+WHERE NOT {_blank_sql('cp_id')}
+  AND {_clean_id_sql('cp_id')} NOT IN (
+    SELECT {_clean_id_sql('counterparty_id')} FROM ledger_parties
+    WHERE snapshot_dt = DATE '2025-12-31' AND counterparty_id IS NOT NULL)
+"""
+
+_CURRENCY_LIST = ", ".join(f"'{c}'" for c in CURRENCIES)
+
+LEDGER_ROW_CHECKS_SQL = f"""
+WITH r AS (
+  SELECT *, {_date_sql('start_date')} AS s, {_date_sql('end_date')} AS e,
+         coalesce({_num_sql('exposure_amt_original_ccy')}, 0) AS o,
+         coalesce({_num_sql('exposure_amt_eur')}, 0) AS eur
+  FROM ({_IN_PERIOD}) x
+), c AS (
+  SELECT 'eur_amounts_equal' AS "check", count(*) FILTER (WHERE original_ccy = 'EUR' AND o <> eur) AS violations FROM r
+  UNION ALL SELECT 'currency_domain', count(*) FILTER (WHERE original_ccy IS NULL OR original_ccy NOT IN ({_CURRENCY_LIST})) FROM r
+  UNION ALL SELECT 'start_ok', count(*) FILTER (WHERE s > DATE '2025-12-31') FROM r
+  UNION ALL SELECT 'end_ok', count(*) FILTER (WHERE e IS NULL OR e <= DATE '2025-12-31') FROM r
+  UNION ALL SELECT 'maturity_domain', count(*) FILTER (WHERE maturity_type IS NULL
+      OR maturity_type NOT IN ('Open-ended', 'Fixed end date', 'Overnight')) FROM r
+  UNION ALL SELECT 'maturity_end', count(*) FILTER (WHERE maturity_type IN ('Open-ended', 'Overnight')
+      AND (e IS NULL OR e <> DATE '2026-01-01')) FROM r
+  UNION ALL SELECT 'encumbrance', count(*) FILTER (WHERE
+      (encumbrance_indicator = 'encumbered' AND {_blank_sql('type_encumbrance')})
+      OR (encumbrance_indicator = 'unencumbered' AND NOT {_blank_sql('type_encumbrance')})) FROM r
+  UNION ALL SELECT 'id_or_country', count(*) FILTER (WHERE {_blank_sql('cp_id')} AND {_blank_sql('country_region')}) FROM r
+)
+SELECT "check", violations FROM c WHERE violations > 0
+"""
+
+LEDGER_IMPLIED_FX_SQL = f"""
+SELECT original_ccy, gl_account, sap_id_counterparty,
+       {_num_sql('exposure_amt_original_ccy')} AS amount_original,
+       {_num_sql('exposure_amt_eur')} AS amount_eur,
+       CASE WHEN {_num_sql('exposure_amt_eur')} <> 0
+            THEN CAST({_num_sql('exposure_amt_original_ccy')} AS DOUBLE) / CAST({_num_sql('exposure_amt_eur')} AS DOUBLE)
+       END AS rate
+FROM ({_IN_PERIOD}) x
+WHERE original_ccy IS DISTINCT FROM 'EUR'
+"""
