@@ -51,6 +51,23 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """Read a small text file (a pointer or a manifest) on the driver."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small driver-side text (a manifest or a summary) as one file."""
     fs, p = _fs(spark, path)
