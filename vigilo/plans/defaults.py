@@ -13,3 +13,5 @@ LATE_SNAPSHOT_DT = dt.date(2026, 2, 9)
 # Reporting entity and period of the payment statistics.
 ENTITY = "0999"
 PERIOD = "202512"
+# Lender number of the reporting bank in large-exposure submissions.
+LENDER = "00000001"
