@@ -6,9 +6,19 @@ from __future__ import annotations
 import pytest
 
 from conftest import duckdb_rows, normalise
-from vigilo.plans import credit, exposures, ledger
+from vigilo.plans import credit, exposures, ledger, reconciliation, securities
 
 CASES = {
+    "securities_line_items": (securities.securities_line_items, securities.SECURITIES_LINE_ITEMS_SQL),
+    "record_counts_by_type": (securities.record_counts_by_type, securities.RECORD_COUNTS_BY_TYPE_SQL),
+    "key_length_check": (securities.key_length_check, securities.KEY_LENGTH_CHECK_SQL),
+    "duplicate_load_rows": (securities.duplicate_load_rows, securities.DUPLICATE_LOAD_ROWS_SQL),
+    "rejection_keys_clean": (securities.rejection_keys_clean, securities.REJECTION_KEYS_CLEAN_SQL),
+    "breakdown_by_currency": (securities.breakdown_by_currency, securities.BREAKDOWN_BY_CURRENCY_SQL),
+    "operation_code_counts": (securities.operation_code_counts, securities.OPERATION_CODE_COUNTS_SQL),
+    "slot_totals": (securities.slot_totals, securities.SLOT_TOTALS_SQL),
+    "securities_key_reconciliation": (reconciliation.securities_key_reconciliation,
+                                      reconciliation.SECURITIES_KEY_RECONCILIATION_SQL),
     "credit_message_controls": (credit.credit_message_controls, credit.CREDIT_MESSAGE_CONTROLS_SQL),
     "credit_quarterly_count": (credit.credit_quarterly_count, credit.CREDIT_QUARTERLY_COUNT_SQL),
     "credit_amount_rejects": (credit.credit_amount_rejects, credit.CREDIT_AMOUNT_REJECTS_SQL),

@@ -653,3 +653,96 @@ def snapshot_stage_once(spark: SparkSession, data_dir: str, report_dt=defaults.R
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return snapshot_stage_once_of(_records(spark, data_dir), report_dt, snapshot_dt, list(columns),
                                   base or work_dir(spark, "stage", "slot_records", source))
+
+
+# --------------------------------------------------------------------------
+# Results stated in SQL (DuckDB dialect) for the default snapshot, for testing
+# the jobs above.
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^[\\s\\x{{00A0}}]+|[\\s\\x{{00A0}}]+$', '', 'g')"
+
+
+def _fixed_sql(c: str, scale: int) -> str:
+    head = _strip_sql(f"substring({c}, 1, 15)")
+    value = f"CAST(CASE WHEN regexp_matches({head}, '^[+-]?[0-9]+$') THEN CAST({head} AS DECIMAL(20,0)) END AS DECIMAL(38,2))"
+    return value if scale == 0 else f"CAST({value} * {10 ** -scale:.{scale}f} AS DECIMAL(38,2))"
+
+
+def _invalid_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT regexp_matches({_strip_sql(f'substring({c}, 1, 15)')}, '^[+-]?[0-9]+$'))"
+
+
+def _code_sql(c: str) -> str:
+    return f"TRY_CAST({_strip_sql(c)} AS DECIMAL(38,6))"
+
+
+_SNAPSHOT_SQL = f"""
+  SELECT *, {_code_sql('record_type')} AS rt FROM slot_records
+  WHERE report_dt = DATE '2025-12-31' AND snapshot_dt = DATE '2026-01-10'
+"""
+
+SECURITIES_LINE_ITEMS_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+SELECT '41401.09' AS line_code, CAST(sum({_fixed_sql('slot11', 2)}) FILTER (WHERE rt = 4140151) AS DECIMAL(38,2)) AS value FROM r
+UNION ALL SELECT '41401.13', sum({_fixed_sql('slot11', 2)}) FILTER (WHERE rt = 4140153) FROM r
+UNION ALL SELECT '41401.17', sum({_fixed_sql('slot10', 0)}) FILTER (WHERE rt = 4140151)
+                             + sum({_fixed_sql('slot10', 0)}) FILTER (WHERE rt = 4140153) FROM r
+UNION ALL SELECT '41410.03', sum({_fixed_sql('slot3', 0)}) FILTER (WHERE rt = 4141002) FROM r
+UNION ALL SELECT '41410.09', sum({_fixed_sql('slot7', 2)}) FILTER (WHERE rt = 4141051 AND {_code_sql('slot5')} = 6) FROM r
+UNION ALL SELECT '41410.15', sum({_fixed_sql('slot7', 2)}) FILTER (WHERE rt = 4141051 AND {_code_sql('slot5')} = 10) FROM r
+UNION ALL SELECT '41419.10', sum({_fixed_sql('slot14', 2)}) FILTER (WHERE rt = 162504) FROM r
+UNION ALL SELECT '41419.22', CAST(count(DISTINCT rapp) FILTER (WHERE rt = 162504) AS DECIMAL(38,2)) FROM r
+"""
+
+RECORD_COUNTS_BY_TYPE_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+SELECT record_type, count(*) AS rows, count(DISTINCT rapp) AS accounts FROM r GROUP BY record_type
+"""
+
+KEY_LENGTH_CHECK_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL}), k AS (
+  SELECT record_type, 'ndg' AS key_name, ndg AS v FROM r
+  UNION ALL SELECT record_type, 'rapp', rapp FROM r
+)
+SELECT record_type, key_name,
+       count(*) FILTER (WHERE length(v) = 16) = count(*) AS strict_ok,
+       count(*) FILTER (WHERE length(v) = 16) = count(v) AND count(v) > 0 AS lenient_ok,
+       count(*) - count(*) FILTER (WHERE length(v) = 16) AS violations
+FROM k GROUP BY record_type, key_name
+"""
+
+DUPLICATE_LOAD_ROWS_SQL = """
+SELECT report_dt, snapshot_dt, rec_seq, count(*) AS copies
+FROM slot_records GROUP BY report_dt, snapshot_dt, rec_seq HAVING count(*) > 1
+"""
+
+REJECTION_KEYS_CLEAN_SQL = f"""
+SELECT DISTINCT isin FROM (
+  SELECT {_strip_sql("replace(replace(valore_attributo, chr(160), ''), chr(8203), '')")} AS isin
+  FROM isin_rejections WHERE {_strip_sql('cod_errore')} = '00032E3'
+) WHERE isin IS NOT NULL AND isin <> ''
+"""
+
+BREAKDOWN_BY_CURRENCY_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+SELECT {_strip_sql('slot6')} AS slot6, count(*) AS rows,
+       CAST(sum({_fixed_sql('slot7', 2)}) AS DECIMAL(38,2)) AS amount
+FROM r WHERE rt = 4141051 GROUP BY 1
+"""
+
+OPERATION_CODE_COUNTS_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+SELECT count(*) FILTER (WHERE {_code_sql('slot5')} = 6) AS purchases,
+       count(*) FILTER (WHERE {_code_sql('slot5')} = 10) AS sales,
+       count(*) FILTER (WHERE {_code_sql('slot5')} IS NULL OR {_code_sql('slot5')} NOT IN (6, 10)) AS other
+FROM r WHERE rt = 4141051
+"""
+
+SLOT_TOTALS_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{rt}' AS record_type, '{slot}' AS slot, "
+    f"CAST(sum({_fixed_sql(slot, scale)}) FILTER (WHERE rt = {int(rt)}) AS DECIMAL(38,2)) AS total, "
+    f"count(*) FILTER (WHERE rt = {int(rt)} AND {_invalid_sql(slot)}) AS invalid FROM r"
+    for rt, slot, scale in SLOT_TOTALS)
