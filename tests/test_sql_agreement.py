@@ -6,9 +6,16 @@ from __future__ import annotations
 import pytest
 
 from conftest import duckdb_rows, normalise
-from vigilo.plans import credit, exposures, ledger, reconciliation, securities
+from vigilo.plans import credit, exposures, ledger, payments, reconciliation, securities
 
 CASES = {
+    "figures_by_code": (payments.figures_by_code, payments.FIGURES_BY_CODE_SQL),
+    "payment_general_checks": (payments.payment_general_checks, payments.PAYMENT_GENERAL_CHECKS_SQL),
+    "geo_domain_check": (payments.geo_domain_check, payments.GEO_DOMAIN_CHECK_SQL),
+    "merchant_code_domain": (payments.merchant_code_domain, payments.MERCHANT_CODE_DOMAIN_SQL),
+    "counts_match_check": (payments.counts_match_check, payments.COUNTS_MATCH_CHECK_SQL),
+    "scheme_consistency_check": (payments.scheme_consistency_check, payments.SCHEME_CONSISTENCY_CHECK_SQL),
+    "codes_agree_check": (payments.codes_agree_check, payments.CODES_AGREE_CHECK_SQL),
     "securities_line_items": (securities.securities_line_items, securities.SECURITIES_LINE_ITEMS_SQL),
     "record_counts_by_type": (securities.record_counts_by_type, securities.RECORD_COUNTS_BY_TYPE_SQL),
     "key_length_check": (securities.key_length_check, securities.KEY_LENGTH_CHECK_SQL),

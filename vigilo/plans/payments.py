@@ -449,3 +449,63 @@ def payment_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_snapshot_diff_of(_figures(spark, data_dir), defaults.REPORT_DT, defaults.SNAPSHOT_DT,
                                     defaults.LATE_SNAPSHOT_DT)
 
+
+
+# --------------------------------------------------------------------------
+# Results of the registered jobs stated in SQL (DuckDB dialect), for testing.
+
+def _in_list(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+
+
+_SNAPSHOT_SQL = ("SELECT * FROM payment_figures "
+                 "WHERE report_dt = DATE '2025-12-31' AND snapshot_dt = DATE '2026-01-10'")
+
+FIGURES_BY_CODE_SQL = f"""
+WITH f AS ({_SNAPSHOT_SQL} AND cuadro = '4a'),
+c AS (SELECT DISTINCT unnest([{_in_list(R.FIGURES_4A)}]) AS epigrafe)
+SELECT c.epigrafe, CAST(sum(f.num_operaciones) AS DECIMAL(38,2)) AS n, CAST(sum(f.importe) AS DECIMAL(38,2)) AS a
+FROM c LEFT JOIN f ON f.epigrafe = c.epigrafe GROUP BY c.epigrafe
+"""
+
+PAYMENT_GENERAL_CHECKS_SQL = f"""
+SELECT cuadro, count(*) AS rows,
+       count(*) FILTER (WHERE entidad = '{defaults.ENTITY}') = count(*) AS entity_ok,
+       count(periodo) = count(*) AS period_filled,
+       true AS table_ok,
+       count(*) FILTER (WHERE periodo = '{defaults.PERIOD}') = count(*) AS period_ok
+FROM ({_SNAPSHOT_SQL}) f GROUP BY cuadro
+"""
+
+GEO_DOMAIN_CHECK_SQL = f"""
+SELECT geo, count(*) AS rows FROM ({_SNAPSHOT_SQL} AND cuadro = '9') f
+WHERE geo IS NULL OR geo NOT IN ({_in_list(GEO)}) GROUP BY geo
+"""
+
+MERCHANT_CODE_DOMAIN_SQL = f"""
+SELECT mcc, count(*) AS rows FROM ({_SNAPSHOT_SQL} AND cuadro = '9' AND epigrafe IN (41219, 41229)) f
+WHERE mcc IS NULL OR mcc NOT IN ({_in_list(MCC)}) GROUP BY mcc
+"""
+
+COUNTS_MATCH_CHECK_SQL = f"""
+SELECT count(*) FILTER (WHERE epigrafe IN ({_in_list(R.CARD_CODES_4A)})) AS count_p,
+       count(*) FILTER (WHERE pais_terminal IN ({_in_list(TERMINAL)})) AS count_q,
+       count(*) FILTER (WHERE epigrafe IN ({_in_list(R.CARD_CODES_4A)}))
+         = count(*) FILTER (WHERE pais_terminal IN ({_in_list(TERMINAL)})) AS ok
+FROM ({_SNAPSHOT_SQL} AND cuadro = '4a') f
+"""
+
+SCHEME_CONSISTENCY_CHECK_SQL = f"""
+SELECT count(*) AS violations, count(*) = 0 AS ok FROM ({_SNAPSHOT_SQL} AND cuadro = '4a') f
+WHERE epigrafe IN (21231) AND (desglose_regimen IS NULL OR desglose_regimen NOT IN ('SEPA', 'SEPAI'))
+"""
+
+CODES_AGREE_CHECK_SQL = f"""
+WITH f AS ({_SNAPSHOT_SQL} AND cuadro = '9'),
+c AS (SELECT unnest([21, 212, 2123]) AS epigrafe),
+t AS (SELECT c.epigrafe, coalesce(sum(f.num_operaciones), 0) AS total, count(f.epigrafe) AS rows
+      FROM c LEFT JOIN f ON f.epigrafe = c.epigrafe GROUP BY c.epigrafe)
+SELECT min(total) = max(total) AND sum(rows) > 0 AS ok, CAST(min(total) AS DECIMAL(38,2)) AS min_total,
+       CAST(max(total) AS DECIMAL(38,2)) AS max_total
+FROM t
+"""
