@@ -10,8 +10,8 @@ non-zero amounts become numbered line items:
 Form   Rows     Amount                      Line item and extra columns
 =====  =======  ==========================  =================================
 GVKI   5-44     truncated to an integer     unchanged; ``date_bil`` from F44
-GVKIP  5-44     rounded half to even        padded to 3 if numeric; the same
-                                            date named ``planning_date``
+GVKIP  5-44     rounded half to even        padded to 3 if numeric; its
+                                            planning date from F44
 SAKI   5-65     truncated to an integer     unchanged; ``numb`` and ``perc``
                                             always null
 =====  =======  ==========================  =================================
@@ -63,7 +63,8 @@ def risk_form_inputs_of(cells: DataFrame, entity: str = ENTITY) -> DataFrame:
     """Numbered non-zero line items of the three forms in one table.
 
     Columns: ``form, id_number, entity, line_item, amount, date_bil, numb,
-    perc``; ``date_bil`` is the planning date for GVKIP and null for SAKI.
+    perc``; ``date_bil`` holds the planning date for GVKIP and is null for
+    SAKI.
     """
     band = _band(cells)
     number = strip(F.col("amount_raw")).try_cast("decimal(38,6)")
