@@ -6,9 +6,17 @@ from __future__ import annotations
 import pytest
 
 from conftest import duckdb_rows, normalise
-from vigilo.plans import credit, exposures, ledger, payments, reconciliation, securities
+from vigilo.plans import credit, exposures, instruments, ledger, payments, reconciliation, securities
 
 CASES = {
+    "instrument_footing": (instruments.instrument_footing, instruments.INSTRUMENT_FOOTING_SQL),
+    "instrument_other_data_count": (instruments.instrument_other_data_count,
+                                    instruments.INSTRUMENT_OTHER_DATA_COUNT_SQL),
+    "watch_list_consistency": (instruments.watch_list_consistency, instruments.WATCH_LIST_CONSISTENCY_SQL),
+    "instrument_domain_checks": (instruments.instrument_domain_checks, instruments.INSTRUMENT_DOMAIN_CHECKS_SQL),
+    "slot_domain_check": (securities.slot_domain_check, securities.SLOT_DOMAIN_CHECK_SQL),
+    "any_row_checks": (securities.any_row_checks, securities.ANY_ROW_CHECKS_SQL),
+    "payment_snapshot_diff": (payments.payment_snapshot_diff, payments.PAYMENT_SNAPSHOT_DIFF_SQL),
     "figures_by_code": (payments.figures_by_code, payments.FIGURES_BY_CODE_SQL),
     "payment_general_checks": (payments.payment_general_checks, payments.PAYMENT_GENERAL_CHECKS_SQL),
     "geo_domain_check": (payments.geo_domain_check, payments.GEO_DOMAIN_CHECK_SQL),

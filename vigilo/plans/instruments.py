@@ -172,3 +172,69 @@ def instrument_other_data_count(spark: SparkSession, data_dir: str) -> DataFrame
 def watch_list_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_list_consistency_of(_activity(spark, data_dir), defaults.REPORT_DT, defaults.SNAPSHOT_DT,
                                      WATCH_LIST)
+
+
+# --------------------------------------------------------------------------
+# Results of the registered jobs stated in SQL (DuckDB dialect), for testing.
+
+_SNAPSHOT_SQL = ("SELECT * FROM instrument_activity "
+                 "WHERE report_dt = DATE '2025-12-31' AND snapshot_dt = DATE '2026-01-10'")
+
+
+def _list_sql(values) -> str:
+    return ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+
+
+def _footing_sql(measure: str) -> str:
+    parts = " + ".join(f"sum({o}_{measure})" for o in OUTCOMES)
+    return (f"SELECT '{measure}' AS measure, CAST(sum(compras_{measure}) AS DECIMAL(38,2)) AS total, "
+            f"CAST({parts} AS DECIMAL(38,2)) AS parts, "
+            f"coalesce(CAST(sum(compras_{measure}) AS DECIMAL(38,2)) = CAST({parts} AS DECIMAL(38,2)), false) AS ok "
+            f"FROM s")
+
+
+INSTRUMENT_FOOTING_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL})
+{_footing_sql('num')}
+UNION ALL
+{_footing_sql('importe')}
+"""
+
+INSTRUMENT_OTHER_DATA_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE tipo_instrumento IN ({_list_sql(DESCRIBED_TYPES)})) AS typed,
+       count(*) FILTER (WHERE otros_datos_clave IS NOT NULL) AS described,
+       count(*) FILTER (WHERE tipo_instrumento IN ({_list_sql(DESCRIBED_TYPES)}))
+         = count(*) FILTER (WHERE otros_datos_clave IS NOT NULL) AS ok
+FROM ({_SNAPSHOT_SQL}) s
+"""
+
+WATCH_LIST_CONSISTENCY_SQL = f"""
+SELECT count(*) FILTER (WHERE tipo_instrumento = 4) AS type4,
+       count(*) FILTER (WHERE complejo = 'SI') AS complex,
+       count(*) FILTER (WHERE tipo_instrumento = 4) = count(*) FILTER (WHERE complejo = 'SI') AS ok
+FROM ({_SNAPSHOT_SQL}) s WHERE isin IN ({_list_sql(WATCH_LIST)})
+"""
+
+_DOMAIN_PREDICATES = (
+    ("isin_len12", "length(isin) = 12", None),
+    ("type_domain", f"tipo_instrumento IN ({_list_sql(INSTRUMENT_TYPES)})", None),
+    ("divisa_len3", "length(divisa) = 3", None),
+    ("issuer_filled", "emisor IS NOT NULL", None),
+    ("maturity_filled", "anio_vencimiento IS NOT NULL", None),
+    ("guaranteed_null", "pct_capital_garantizado IS NULL", None),
+    ("target_null", "pct_rentabilidad_objetivo IS NULL", None),
+    ("linked_no", "vinculado = 'NO'", None),
+    ("reg_risk_null", "riesgo_normativo IS NULL", None),
+    ("internal_risk", f"riesgo_interno IN ({_list_sql(INTERNAL_RISK)})", None),
+    ("market", f"cotizacion IN ({_list_sql(MARKETS)})", None),
+    ("complex", f"complejo IN ({_list_sql(YES_NO)})", None),
+    ("reserved_null", " AND ".join(f"{c} IS NULL" for c in RESERVED), None),
+    ("type4_complex", "complejo = 'SI'", "tipo_instrumento = 4"),
+)
+
+INSTRUMENT_DOMAIN_CHECKS_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false) "
+    f"AS violations, count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false) = 0 AS ok FROM s"
+    for name, pred, scope in _DOMAIN_PREDICATES)

@@ -362,8 +362,11 @@ def payment_snapshot_diff_of(figures: DataFrame, report_dt, old_snapshot_dt, new
     one_side = F.col("o.cuadro").isNull() | F.col("w.cuadro").isNull()
     changed = ~F.col("o.n").eqNullSafe(F.col("w.n")) | ~F.col("o.a").eqNullSafe(F.col("w.a"))
     present = F.col("o.cuadro").isNotNull()
+    # Table and item code first, then the dimensions, entity and period.
+    order = ("cuadro", "epigrafe", "geo", "pais_terminal", "desglose_regimen", "instrumento_pago", "mcc",
+             "entidad", "periodo")
     return j.where(one_side | changed).select(
-        *[F.when(present, F.col(f"o.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in CELL],
+        *[F.when(present, F.col(f"o.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in order],
         F.col("o.n").alias("old_n"), F.col("w.n").alias("new_n"),
         F.col("o.a").alias("old_a"), F.col("w.a").alias("new_a"))
 
@@ -509,3 +512,27 @@ SELECT min(total) = max(total) AND sum(rows) > 0 AS ok, CAST(min(total) AS DECIM
        CAST(max(total) AS DECIMAL(38,2)) AS max_total
 FROM t
 """
+
+_CELL_SQL = ", ".join(CELL)
+
+PAYMENT_SNAPSHOT_DIFF_SQL = f"""
+WITH o AS (
+  SELECT {_CELL_SQL}, sum(num_operaciones) AS n, CAST(sum(importe) AS DECIMAL(38,2)) AS a FROM payment_figures
+  WHERE report_dt = DATE '2025-12-31' AND snapshot_dt = DATE '2026-01-10' GROUP BY ALL
+), w AS (
+  SELECT {_CELL_SQL}, sum(num_operaciones) AS n, CAST(sum(importe) AS DECIMAL(38,2)) AS a FROM payment_figures
+  WHERE report_dt = DATE '2025-12-31' AND snapshot_dt = DATE '2026-02-09' GROUP BY ALL
+)
+SELECT coalesce(o.cuadro, w.cuadro) AS cuadro,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.epigrafe ELSE w.epigrafe END AS epigrafe,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.geo ELSE w.geo END AS geo,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.pais_terminal ELSE w.pais_terminal END AS pais_terminal,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.desglose_regimen ELSE w.desglose_regimen END AS desglose_regimen,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.instrumento_pago ELSE w.instrumento_pago END AS instrumento_pago,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.mcc ELSE w.mcc END AS mcc,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.entidad ELSE w.entidad END AS entidad,
+       CASE WHEN o.cuadro IS NOT NULL THEN o.periodo ELSE w.periodo END AS periodo,
+       CAST(o.n AS BIGINT) AS old_n, CAST(w.n AS BIGINT) AS new_n, o.a AS old_a, w.a AS new_a
+FROM o FULL OUTER JOIN w ON """ + " AND ".join(f"o.{c} IS NOT DISTINCT FROM w.{c}" for c in CELL) + """
+WHERE o.cuadro IS NULL OR w.cuadro IS NULL OR o.n IS DISTINCT FROM w.n OR o.a IS DISTINCT FROM w.a
+"""

@@ -746,3 +746,31 @@ WITH r AS ({_SNAPSHOT_SQL})
     f"CAST(sum({_fixed_sql(slot, scale)}) FILTER (WHERE rt = {int(rt)}) AS DECIMAL(38,2)) AS total, "
     f"count(*) FILTER (WHERE rt = {int(rt)} AND {_invalid_sql(slot)}) AS invalid FROM r"
     for rt, slot, scale in SLOT_TOTALS)
+
+_SLOT_DOMAIN = (
+    ("slot1_is_1", "= 1"), ("slot2_is_600", "= 600"),
+    ("slot3_in_province", "IN (" + ", ".join(str(p) for p in PROVINCE) + ")"),
+    ("slot11_in_0_2", "IN (0, 1, 2)"), ("slot16_is_7", "= 7"), ("slot20_is_500", "= 500"),
+)
+
+SLOT_DOMAIN_CHECK_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL}), s AS (SELECT * FROM r WHERE rt = 162504)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"check\", "
+    f"count(*) > 0 AND count(*) FILTER (WHERE coalesce({_code_sql(name.split('_')[0])} {test}, false) = false) = 0 AS ok, "
+    f"count(*) FILTER (WHERE coalesce({_code_sql(name.split('_')[0])} {test}, false) = false) AS violations FROM s"
+    for name, test in _SLOT_DOMAIN)
+
+_ANY_ROW = (
+    ("slot2_is_0", f"{_code_sql('slot2')} = 0"), ("slot3_is_ndg", "slot3 = ndg"),
+    ("slot5_is_0", f"{_code_sql('slot5')} = 0"), ("slot7_is_0", f"{_code_sql('slot7')} = 0"),
+    ("slot13_is_884", f"{_code_sql('slot13')} = 884"), ("slot14_is_297", f"{_code_sql('slot14')} = 297"),
+    ("slot15_is_7", f"{_code_sql('slot15')} = 7"), ("slot16_is_500", f"{_code_sql('slot16')} = 500"),
+)
+
+ANY_ROW_CHECKS_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL}), s AS (SELECT * FROM r WHERE rt = 4140151)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {pred}) > 0 AS ok, "
+    f"count(*) FILTER (WHERE {pred}) AS matching FROM s"
+    for name, pred in _ANY_ROW)
