@@ -311,7 +311,7 @@ WHERE NOT {_blank_sql('cp_id')}
 
 _CURRENCY_LIST = ", ".join(f"'{c}'" for c in CURRENCIES)
 
-LEDGER_ROW_CHECKS_SQL = f"""
+_ROW_COUNTS_SQL = f"""
 WITH r AS (
   SELECT *, {_date_sql('start_date')} AS s, {_date_sql('end_date')} AS e,
          coalesce({_num_sql('exposure_amt_original_ccy')}, 0) AS o,
@@ -331,7 +331,11 @@ WITH r AS (
       OR (encumbrance_indicator = 'unencumbered' AND NOT {_blank_sql('type_encumbrance')})) FROM r
   UNION ALL SELECT 'id_or_country', count(*) FILTER (WHERE {_blank_sql('cp_id')} AND {_blank_sql('country_region')}) FROM r
 )
-SELECT "check", violations FROM c WHERE violations > 0
+SELECT "check", violations FROM c
+"""
+
+LEDGER_ROW_CHECKS_SQL = f"""
+SELECT "check", violations FROM ({_ROW_COUNTS_SQL}) WHERE violations > 0
 """
 
 LEDGER_IMPLIED_FX_SQL = f"""
@@ -344,3 +348,16 @@ SELECT original_ccy, gl_account, sap_id_counterparty,
 FROM ({_IN_PERIOD}) x
 WHERE original_ccy IS DISTINCT FROM 'EUR'
 """
+
+LEDGER_CHECK_SUMMARY_SQL = f"""
+WITH found AS (
+  SELECT 'period' AS "check", out_period AS issues FROM ({LEDGER_PERIOD_SPLIT_SQL})
+  UNION ALL SELECT 'missing_accounts', count(*) FROM ({LEDGER_MISSING_ACCOUNTS_SQL})
+  UNION ALL SELECT 'missing_' || kind, count(*) FROM ({LEDGER_MISSING_PARTIES_SQL}) GROUP BY kind
+  UNION ALL SELECT "check", violations FROM ({_ROW_COUNTS_SQL})
+), names AS (
+  SELECT unnest([{", ".join(f"'{n}'" for n in (PERIOD_CHECK, *REFERENTIAL_CHECKS, *ROW_CHECKS))}]) AS "check"
+)
+SELECT names."check", CAST(coalesce(found.issues, 0) AS BIGINT) AS issues, coalesce(found.issues, 0) = 0 AS passed
+FROM names LEFT JOIN found USING ("check")
+"""

@@ -536,3 +536,36 @@ SELECT coalesce(o.cuadro, w.cuadro) AS cuadro,
 FROM o FULL OUTER JOIN w ON """ + " AND ".join(f"o.{c} IS NOT DISTINCT FROM w.{c}" for c in CELL) + """
 WHERE o.cuadro IS NULL OR w.cuadro IS NULL OR o.n IS DISTINCT FROM w.n OR o.a IS DISTINCT FROM w.a
 """
+
+PAYMENT_ACCOUNTS_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '1')
+SELECT 1 AS entry, CAST(NULL AS BOOLEAN) AS verdict, CAST(count(*) AS DECIMAL(38,2)) AS figure FROM s
+UNION ALL SELECT 2, count(*) FILTER (WHERE entidad = '{defaults.ENTITY}') = count(*), NULL FROM s
+UNION ALL SELECT 3, count(periodo) = count(*), NULL FROM s
+UNION ALL SELECT 4, count(*) FILTER (WHERE cuadro = '1') = count(*), NULL FROM s
+UNION ALL SELECT 5, count(*) FILTER (WHERE periodo = '{defaults.PERIOD}') = count(*), NULL FROM s
+UNION ALL SELECT 6, count(*) FILTER (WHERE epigrafe = 102) = count(*), NULL FROM s
+UNION ALL SELECT 7, count(*) FILTER (WHERE geo IS NULL) = count(*), NULL FROM s
+UNION ALL SELECT 8, NULL, CAST(sum(num_operaciones) FILTER (WHERE epigrafe = 102) AS DECIMAL(38,2)) FROM s
+"""
+
+
+def _identity_sql(rule) -> str:
+    def side(codes, m):
+        return f"sum({m}) FILTER (WHERE epigrafe IN ({_in_list(codes)}))"
+    cols = []
+    for m in ("n", "a"):
+        cols.append(f"CAST({side(rule.lhs, m)} AS DECIMAL(38,2)) AS lhs_{m}")
+        cols.append(f"CAST({side(rule.rhs, m)} AS DECIMAL(38,2)) AS rhs_{m}")
+    return f"SELECT '{rule.rule_id}' AS rule_id, '{rule.op}' AS op, {', '.join(cols)} FROM t"
+
+
+CODE_IDENTITY_CHECK_SQL = (
+    f"WITH t AS (SELECT epigrafe, sum(num_operaciones) AS n, sum(importe) AS a "
+    f"FROM ({_SNAPSHOT_SQL} AND cuadro = '4a') f GROUP BY epigrafe),\n"
+    f"s AS (" + "\nUNION ALL\n".join(_identity_sql(r) for r in R.identities_of("4a")) + ")\n"
+    "SELECT rule_id, CASE op "
+    "WHEN '=' THEN coalesce(lhs_n, 0) = coalesce(rhs_n, 0) AND coalesce(lhs_a, 0) = coalesce(rhs_a, 0) "
+    "WHEN '>=' THEN coalesce(lhs_n, 0) >= coalesce(rhs_n, 0) AND coalesce(lhs_a, 0) >= coalesce(rhs_a, 0) "
+    "ELSE coalesce(lhs_n, 0) <= coalesce(rhs_n, 0) AND coalesce(lhs_a, 0) <= coalesce(rhs_a, 0) END AS ok, "
+    "lhs_n, rhs_n, lhs_a, rhs_a FROM s")

@@ -774,3 +774,38 @@ WITH r AS ({_SNAPSHOT_SQL}), s AS (SELECT * FROM r WHERE rt = 4140151)
     f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {pred}) > 0 AS ok, "
     f"count(*) FILTER (WHERE {pred}) AS matching FROM s"
     for name, pred in _ANY_ROW)
+
+_EMITTED_SQL = f"SELECT * FROM ({_SNAPSHOT_SQL}) WHERE output_marker IS NOT NULL"
+_ISIN_SQL = ("CASE rt " + " ".join(f"WHEN {int(t)} THEN {_strip_sql(s)}" for t, s in ISIN_SLOT.items())
+             + " END")
+_REJECTED_KEYS_SQL = f"SELECT DISTINCT isin FROM ({REJECTION_KEYS_CLEAN_SQL})"
+
+REJECTED_ISIN_DETAIL_SQL = f"""
+WITH h AS (
+  SELECT e.*, k.isin FROM (SELECT *, {_ISIN_SQL} AS isin_slot FROM ({_EMITTED_SQL})) e
+  JOIN ({_REJECTED_KEYS_SQL}) k ON e.isin_slot = k.isin
+), t AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT isin, '{tag}' AS tag, {_fixed_sql(slot, scale)} AS amount FROM h WHERE rt = {int(rt)}"
+    for tag, rt, slot, scale in REJECTED_TAGS) + """
+)
+SELECT isin, tag, CAST(sum(amount) AS DECIMAL(38,2)) AS amount FROM t GROUP BY isin, tag
+"""
+
+
+def _small_part_sql(p: LinePart) -> str:
+    scope = f"rt = {int(p.record_type)}"
+    if p.op_code is not None:
+        scope += f" AND {_code_sql('slot5')} = {p.op_code}"
+    test = f"{_fixed_sql(p.slot, p.test_scale)} < 0.50"
+    return f"sum({_fixed_sql(p.slot, p.scale)}) FILTER (WHERE {scope} AND {test})"
+
+
+BELOW_THRESHOLD_IMPACT_SQL = f"""
+WITH r AS ({_EMITTED_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{line.code}' AS line_code, CAST(0 AS DECIMAL(38,2)) AS small"
+    if line.distinct else
+    f"SELECT '{line.code}' AS line_code, CAST({' + '.join(_small_part_sql(p) for p in line.parts)} "
+    f"AS DECIMAL(38,2)) AS small FROM r"
+    for line in report_lines("ndg"))
