@@ -9,6 +9,7 @@ from conftest import duckdb_rows, normalise
 from vigilo.plans import credit, exposures, instruments, ledger, payments, reconciliation, securities
 
 CASES = {
+    "securities_variance": (securities.securities_variance_job, securities.SECURITIES_VARIANCE_SQL),
     "rejected_isin_detail": (securities.rejected_isin_detail, securities.REJECTED_ISIN_DETAIL_SQL),
     "below_threshold_impact": (securities.below_threshold_impact, securities.BELOW_THRESHOLD_IMPACT_SQL),
     "payment_accounts_suite": (payments.payment_accounts_suite, payments.PAYMENT_ACCOUNTS_SUITE_SQL),

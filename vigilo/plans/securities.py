@@ -809,3 +809,38 @@ WITH r AS ({_EMITTED_SQL})
     f"SELECT '{line.code}' AS line_code, CAST({' + '.join(_small_part_sql(p) for p in line.parts)} "
     f"AS DECIMAL(38,2)) AS small FROM r"
     for line in report_lines("ndg"))
+
+
+def _line_sql(line: Line, where: str, name: str) -> str:
+    if line.distinct:
+        return (f"SELECT '{line.code}' AS line_code, CAST(count(DISTINCT {line.distinct}) FILTER "
+                f"(WHERE rt = {int(line.distinct_type)} AND {where}) AS DECIMAL(38,2)) AS {name} FROM r")
+    parts = []
+    for p in line.parts:
+        scope = f"rt = {int(p.record_type)} AND {where}"
+        if p.op_code is not None:
+            scope += f" AND {_code_sql('slot5')} = {p.op_code}"
+        parts.append(f"sum({_fixed_sql(p.slot, p.scale)}) FILTER (WHERE {scope})")
+    return f"SELECT '{line.code}' AS line_code, CAST({' + '.join(parts)} AS DECIMAL(38,2)) AS {name} FROM r"
+
+
+SECURITIES_VARIANCE_SQL = f"""
+WITH r AS (
+  SELECT *, {_ISIN_SQL} IN ({_REJECTED_KEYS_SQL}) AS rejected_row FROM ({_EMITTED_SQL})
+), own AS (
+""" + "\n  UNION ALL\n".join(_line_sql(line, "true", "own") for line in report_lines("ndg")) + """
+), rej AS (
+""" + "\n  UNION ALL\n".join(_line_sql(line, "coalesce(rejected_row, false)", "rejected")
+                         for line in report_lines("ndg")) + f"""
+), small AS ({BELOW_THRESHOLD_IMPACT_SQL}),
+rep AS (
+  SELECT {_strip_sql("replace(replace(line_code, chr(160), ''), chr(8203), '')")} AS line_code, description,
+         CAST(amount AS DECIMAL(38,2)) AS reported FROM reported_lines
+)
+SELECT rep.line_code, rep.description, rep.reported, own.own,
+       CAST(own.own - rep.reported AS DECIMAL(38,2)) AS variance,
+       CASE WHEN rep.reported <> 0 THEN CAST(own.own - rep.reported AS DOUBLE) / CAST(rep.reported AS DOUBLE) END
+         AS share,
+       rej.rejected, small.small
+FROM rep LEFT JOIN own USING (line_code) LEFT JOIN rej USING (line_code) LEFT JOIN small USING (line_code)
+"""
