@@ -28,7 +28,6 @@ from ..functions.numbers import MONEY
 
 # Partial aggregate kinds and the value each has over no rows.
 COUNT, SUM, DISTINCT = "count", "sum", "distinct"
-_EMPTY = {COUNT: 0, DISTINCT: 0, SUM: None}
 
 RESULT_FIELDS = [
     T.StructField("suite", T.StringType()),
@@ -179,7 +178,7 @@ def rollup_partials(partials: DataFrame, checks: Sequence[Check], by: Sequence[s
     return partials.groupBy(*by).agg(*aggs)
 
 
-def _result_struct(suite: str, ordinal: int, ch: Check, parts: dict, segment_value=None) -> Column:
+def _result_struct(suite: str, ordinal: int, ch: Check, parts: dict) -> Column:
     passed, value, scope, viol = ch.final(parts)
 
     def typed(c, kind):
@@ -196,8 +195,6 @@ def _result_struct(suite: str, ordinal: int, ch: Check, parts: dict, segment_val
         typed(scope, "bigint").alias("rows_in_scope"),
         typed(viol, "bigint").alias("violations"),
     ]
-    if segment_value is not None:
-        fields.append(F.lit(segment_value).alias("_segment"))
     return F.struct(*fields)
 
 
@@ -205,32 +202,45 @@ def results_from_partials(partials: DataFrame, checks: Sequence[Check], suite: s
                           by: Sequence[str] = (), segment: str | None = None,
                           first_ordinal: int = 1) -> DataFrame:
     """Turn one row of partial aggregates per group into one row per check."""
-    structs = []
-    for i, ch in enumerate(checks):
-        parts = {name: F.col(_part_alias(i, name)) for name in ch.parts}
-        structs.append(_result_struct(suite, first_ordinal + i, ch, parts,
-                                      ch.segment if segment else None))
-    out = partials.select(*by, *([segment] if segment else []), F.inline(F.array(*structs)))
-    if not segment:
-        return out.select(*by, *RESULT_COLUMNS)
-    if by:
-        raise ValueError("segmented suites run one snapshot at a time")
-    computed = out.where(F.col(segment) == F.col("_segment")).select(*RESULT_COLUMNS)
-    # Segments without rows still owe a result: evaluate each check on empty
-    # partials and use that where the data had no group.
-    spark = partials.sparkSession
-    empty_structs = []
+    if segment:
+        if by:
+            raise ValueError("segmented suites run one snapshot at a time")
+        return _segmented_results(partials, checks, suite, segment, first_ordinal)
+    structs = [_result_struct(suite, first_ordinal + i, ch, {name: F.col(_part_alias(i, name)) for name in ch.parts})
+               for i, ch in enumerate(checks)]
+    out = partials.select(*by, F.inline(F.array(*structs)))
+    return out.select(*by, *RESULT_COLUMNS)
+
+
+def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str, segment: str,
+                       first_ordinal: int) -> DataFrame:
+    """One small branch per segment, united.
+
+    Each branch keeps its segment's partial row and aggregates it to exactly
+    one row, so a segment without data gets the empty partials (counts 0,
+    sums null) and still owes every one of its results.  Every branch reads
+    the same partial aggregation, which Spark computes once and reuses.
+    """
+    members: dict = {}
     for i, ch in enumerate(checks):
-        parts = {name: F.lit(_EMPTY[kind]).cast("bigint" if kind != SUM else MONEY)
-                 for name, (kind, _) in ch.parts.items()}
-        empty_structs.append(_result_struct(suite, first_ordinal + i, ch, parts))
-    catalogue = spark.range(1).select(F.inline(F.array(*empty_structs)))
-    c, e = computed.alias("c"), catalogue.alias("e")
-    joined = e.join(c, F.col("e.ordinal") == F.col("c.ordinal"), "left")
-    return joined.select(
-        *[F.col(f"e.{n}") for n in ("suite", "ordinal", "check_id", "label", "kind")],
-        *[F.when(F.col("c.ordinal").isNotNull(), F.col(f"c.{n}")).otherwise(F.col(f"e.{n}")).alias(n)
-          for n in ("passed", "value", "rows_in_scope", "violations")])
+        members.setdefault(ch.segment, []).append(i)
+    pieces = []
+    for value, indexes in members.items():
+        aggs = []
+        for i in indexes:
+            for name, (kind, _) in checks[i].parts.items():
+                a = _part_alias(i, name)
+                total = F.sum(a)
+                aggs.append((total if kind == SUM else F.coalesce(total, F.lit(0))).alias(a))
+        one = partials.where(F.col(segment) == F.lit(value)).agg(*aggs)
+        structs = [_result_struct(suite, first_ordinal + i, checks[i],
+                                  {name: F.col(_part_alias(i, name)) for name in checks[i].parts})
+                   for i in indexes]
+        pieces.append(one.select(F.inline(F.array(*structs))))
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out.select(*RESULT_COLUMNS)
 
 
 def run_suite(df: DataFrame, checks: Sequence[Check], suite: str, by: Sequence[str] = (),
