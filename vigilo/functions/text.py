@@ -61,9 +61,7 @@ def clean_id(c: Column | str) -> Column:
     Whole numbers written as floats (``4711.0``) become integer text
     (``4711``); other text is only stripped, so leading zeros survive.
     """
-    s = strip(col_of(c).cast("string"))
-    float_int = s.rlike(r"^[0-9]+\.0+$")
-    return F.when(float_int, F.regexp_replace(s, r"\.0+$", "")).otherwise(s)
+    return F.regexp_replace(strip(col_of(c).cast("string")), r"^([0-9]+)\.0+$", "$1")
 
 
 def pair_key(a: Column | str, b: Column | str) -> Column:
@@ -75,7 +73,7 @@ def pair_key(a: Column | str, b: Column | str) -> Column:
 def zero_pad(c: Column | str, width: int) -> Column:
     """Pad integer text with zeros to ``width``; never shorten longer values."""
     s = clean_id(c)
-    return F.when(F.length(s) >= width, s).otherwise(F.lpad(s, width, "0"))
+    return F.lpad(s, F.greatest(F.length(s), F.lit(width)), "0")
 
 
 def fit_width(c: Column | str, width: int) -> Column:

@@ -123,3 +123,31 @@ def risk_form_reconciliation_of(fields: DataFrame, items: DataFrame) -> tuple[Da
              .join(src.where(with_pos & F.col("input_value").isNotNull()), ["form", "pos"], "full_outer")
              .where(~F.col("xml_value").eqNullSafe(F.col("input_value"))))
     return totals, lines
+
+
+def risk_form_reconciliation_report_of(fields: DataFrame, items: DataFrame) -> DataFrame:
+    """Both levels of the reconciliation in one table.
+
+    ``level`` is ``form`` for the totals of every form (``pos`` null) and
+    ``line`` for each position that differs or lies on one side only.
+    """
+    totals, lines = risk_form_reconciliation_of(fields, items)
+    by_form = totals.select(F.lit("form").alias("level"), "form", F.lit(None).cast("string").alias("pos"),
+                            "submitted", "input", "match")
+    by_line = lines.select(F.lit("line").alias("level"), "form", "pos",
+                           F.col("xml_value").cast("decimal(38,2)").alias("submitted"),
+                           F.col("input_value").cast("decimal(38,2)").alias("input"),
+                           F.lit(False).alias("match"))
+    return by_form.unionByName(by_line)
+
+
+def write_form_fields(fields: DataFrame, path: str) -> None:
+    """Write ``(form, pos, value)`` rows as ``FORMULAR`` elements of a submission.
+
+    Each field becomes its own ``FORMULAR name=...`` element holding one
+    ``FELD pos=...``; :func:`read_form_fields` reads them back the same as one
+    element per form, and no form is gathered into one row.
+    """
+    rows = fields.select(F.col("form").alias("_name"),
+                         F.array(F.struct(F.col("pos").alias("_pos"), F.col("value").alias("_VALUE"))).alias("FELD"))
+    rows.write.mode("errorifexists").format("xml").options(rowTag="FORMULAR", rootTag="WIDAT").save(path)
