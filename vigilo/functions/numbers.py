@@ -6,6 +6,7 @@ depend on partitioning or summation order.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +27,25 @@ def code_is(c: Column | str, value) -> Column:
     return as_number(c) == F.lit(value).cast(CODE_NUMBER)
 
 
+# Literal columns of each code list, built once per SparkContext: the large
+# suites test the same lists many times, and every literal costs a JVM call.
+_CODE_LISTS: dict = {"context": None, "lists": {}}
+
+
+def _code_literals(values) -> list[Column]:
+    context = SparkContext._active_spark_context
+    if _CODE_LISTS["context"] is not context:
+        _CODE_LISTS["context"], _CODE_LISTS["lists"] = context, {}
+    key = tuple(values)
+    found = _CODE_LISTS["lists"].get(key)
+    if found is None:
+        found = _CODE_LISTS["lists"][key] = [F.lit(v).cast(CODE_NUMBER) for v in key]
+    return found
+
+
 def code_in(c: Column | str, values) -> Column:
-    return as_number(c).isin([F.lit(v).cast(CODE_NUMBER) for v in values])
+    """Slot compared as a number with a list of codes."""
+    return as_number(c).isin(_code_literals(values))
 
 
 def fixed_number(c: Column | str, scale: int = 0, width: int = 15) -> Column:

@@ -214,33 +214,31 @@ def results_from_partials(partials: DataFrame, checks: Sequence[Check], suite: s
 
 def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str, segment: str,
                        first_ordinal: int) -> DataFrame:
-    """One small branch per segment, united.
-
-    Each branch keeps its segment's partial row and aggregates it to exactly
-    one row, so a segment without data gets the empty partials (counts 0,
-    sums null) and still owes every one of its results.  Every branch reads
-    the same partial aggregation, which Spark computes once and reuses.
+    """Pick each check's partials from its own segment's row, in one pass.
+
+    ``partials`` has one small row per segment value.  A second aggregation
+    folds them into one row, each part taken from the row of its check's
+    segment, so a segment without data gets the empty partials (counts 0,
+    sums null) and still owes every one of its results.  The table is scanned
+    once: no per-segment filter reaches the scan, and the number of
+    expressions grows linearly with the checks.
     """
     members: dict = {}
     for i, ch in enumerate(checks):
         members.setdefault(ch.segment, []).append(i)
-    pieces = []
-    for value, indexes in members.items():
-        aggs = []
-        for i in indexes:
-            for name, (kind, _) in checks[i].parts.items():
-                a = _part_alias(i, name)
-                total = F.sum(a)
-                aggs.append((total if kind == SUM else F.coalesce(total, F.lit(0))).alias(a))
-        one = partials.where(F.col(segment) == F.lit(value)).agg(*aggs)
-        structs = [_result_struct(suite, first_ordinal + i, checks[i],
-                                  {name: F.col(_part_alias(i, name)) for name in checks[i].parts})
-                   for i in indexes]
-        pieces.append(one.select(F.inline(F.array(*structs))))
-    out = pieces[0]
-    for piece in pieces[1:]:
-        out = out.unionByName(piece)
-    return out.select(*RESULT_COLUMNS)
+    order = [i for indexes in members.values() for i in indexes]
+    aggs = []
+    for i in order:
+        here = F.col(segment) == F.lit(checks[i].segment)
+        for name, (kind, _) in checks[i].parts.items():
+            a = _part_alias(i, name)
+            total = F.sum(F.when(here, F.col(a)))
+            aggs.append((total if kind == SUM else F.coalesce(total, F.lit(0))).alias(a))
+    one = partials.agg(*aggs)
+    structs = [_result_struct(suite, first_ordinal + i, checks[i],
+                              {name: F.col(_part_alias(i, name)) for name in checks[i].parts})
+               for i in order]
+    return one.select(F.inline(F.array(*structs))).select(*RESULT_COLUMNS)
 
 
 def run_suite(df: DataFrame, checks: Sequence[Check], suite: str, by: Sequence[str] = (),

@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, and splits skewed join partitions.
+# Python call-site capture is off: it costs several JVM round trips per column
+# expression, which dominates building the plans of the large rule suites.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
