@@ -628,9 +628,10 @@ def securities_records_suite(spark: SparkSession, data_dir: str, report_dt=defau
     written = spark.read.parquet(f"{report}/results")
     parts = {"summary": C.summarize(written)}
     parts.update(securities_breakdowns_of(records, report_dt, snapshot_dt))
-    for name, df in parts.items():
-        df.write.mode("errorifexists").parquet(f"{report}/{name}")
-    snapshot_csv_export_of(records, report_dt, snapshot_dt, f"{folder}/export")
+    writes = [lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{report}/{n}")
+              for name, df in parts.items()]
+    writes.append(lambda: snapshot_csv_export_of(records, report_dt, snapshot_dt, f"{folder}/export"))
+    files.run_all(writes)
     return written
 
 

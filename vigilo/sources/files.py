@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,23 @@ EXACT_CSV = {
 }
 
 
+# Independent outputs of one job are submitted from this many driver threads
+# at once, so small writes share the executors instead of queueing.
+CONCURRENT_WRITES = 4
+
+
+def run_all(actions: Sequence[Callable[[], object]], workers: int = CONCURRENT_WRITES) -> list:
+    """Run independent Spark actions from a few driver threads; results in order.
+
+    The first failure is raised once every started action has finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -152,23 +170,21 @@ def write_bundle(tables: Mapping[str, DataFrame | T.StructType | None], path: st
         raise ValueError("a bundle needs at least one table")
     spark = next(v for v in tables.values() if isinstance(v, DataFrame)).sparkSession \
         if any(isinstance(v, DataFrame) for v in tables.values()) else SparkSession.getActiveSession()
-    entries = []
-    for pos, (name, table) in enumerate(tables.items(), start=1):
+    options = EXACT_CSV if fmt == "csv" else {}
+
+    def write_one(pos: int, name: str, table) -> tuple:
         target = f"{path}/{pos:02d}_{safe_name(name)}"
         if isinstance(table, DataFrame):
-            writer = table.write.mode("errorifexists")
-            if fmt == "csv":
-                writer.options(**EXACT_CSV).csv(target)
-            else:
-                writer.parquet(target)
-            rows = spark.read.format(fmt).options(**(EXACT_CSV if fmt == "csv" else {})).load(target).count()
-            entries.append((pos, name, json.dumps(table.columns), rows))
-        elif isinstance(table, T.StructType):
-            spark.createDataFrame([], table).write.mode("errorifexists").format(fmt).options(
-                **(EXACT_CSV if fmt == "csv" else {})).save(target)
-            entries.append((pos, name, json.dumps(table.fieldNames()), 0))
-        else:
-            entries.append((pos, name, json.dumps([]), 0))
+            table.write.mode("errorifexists").format(fmt).options(**options).save(target)
+            rows = spark.read.format(fmt).options(**options).load(target).count()
+            return pos, name, json.dumps(table.columns), rows
+        if isinstance(table, T.StructType):
+            spark.createDataFrame([], table).write.mode("errorifexists").format(fmt).options(**options).save(target)
+            return pos, name, json.dumps(table.fieldNames()), 0
+        return pos, name, json.dumps([]), 0
+
+    entries = run_all([lambda p=pos, n=name, t=table: write_one(p, n, t)
+                       for pos, (name, table) in enumerate(tables.items(), start=1)])
     manifest = spark.createDataFrame(entries, "position int, name string, columns string, rows bigint")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{path}/_manifest")
     return spark.read.json(f"{path}/_manifest", schema="position int, name string, columns string, rows bigint")
@@ -185,8 +201,11 @@ def write_report(parts: Mapping[str, DataFrame], path: str, run_at: dt.datetime
     """
     stamp = (run_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S")
     folder = f"{path}/run_at={stamp}"
-    for name, df in parts.items():
+
+    def write_one(name: str, df: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         written = df.sparkSession.read.parquet(f"{folder}/{name}")
         written.write.mode("errorifexists").options(**EXACT_CSV).csv(f"{folder}/{name}_csv")
+
+    run_all([lambda n=name, d=df: write_one(n, d) for name, df in parts.items()])
     return folder
