@@ -195,7 +195,10 @@ def large_exposure_analysis_of(exposures: DataFrame, positions: DataFrame, group
     thousands, ordered by group (parent first, then members by ID; ungrouped
     parties last by name), and a final ``TOTAL`` row of the rounded values."""
     exposures = apply_aliases(exposures, aliases or {}, alias_names)
-    borrowers = reportable_borrowers_of(exposures, positions, report_dt, limit)
+    # Borrowers and listing rows are small (one row per listed party) and each
+    # feeds several branches; checkpointing them to the shared checkpoint
+    # folder computes each once and cuts the lineage.
+    borrowers = reportable_borrowers_of(exposures, positions, report_dt, limit).checkpoint()
     names = canonical_names_of(exposures, report_dt)
     listed = (borrowers.join(names, "counterparty_id", "left")
               .select("counterparty_id", "name", "exposure", "eq", "ir")
@@ -203,7 +206,7 @@ def large_exposure_analysis_of(exposures: DataFrame, positions: DataFrame, group
     placed = listed.join(_group_position(groups), "counterparty_id", "left")
     rows = placed.select(
         "counterparty_id", F.col("name").alias("counterparty_name"), "group_id", "member_rank",
-        *_positions(lambda m: in_thousands(m)))
+        *_positions(lambda m: in_thousands(m))).checkpoint()
     total = rows.agg(F.lit(TOTAL_ID).alias("counterparty_id"), F.lit("").alias("counterparty_name"),
                      F.lit(None).cast("string").alias("group_id"), F.lit(None).cast("int").alias("member_rank"),
                      *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name, _ in POSITIONS])

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ..functions.numbers import from_decimal_comma, to_decimal_comma
 from ..functions.text import fit_width, zero_pad
 from ..session import run_dir
+from ..sources import files
 from ..sources.tables import as_date
 from . import defaults, exposures
 
@@ -140,8 +141,10 @@ def trailer(records: DataFrame, period, lender: str) -> DataFrame:
 def write_submission(records: DataFrame, trailer_row: DataFrame, path: str) -> None:
     opts = {"rootTag": "MELDUNG", "charset": ENCODING,
             "declaration": f'version="1.0" encoding="{ENCODING}"'}
-    records.write.mode("errorifexists").format("xml").options(rowTag="BA", **opts).save(f"{path}/records")
-    trailer_row.write.mode("errorifexists").format("xml").options(rowTag="BAS", **opts).save(f"{path}/trailer")
+    files.run_all([
+        lambda: records.write.mode("errorifexists").format("xml").options(rowTag="BA", **opts).save(f"{path}/records"),
+        lambda: trailer_row.write.mode("errorifexists").format("xml").options(rowTag="BAS", **opts)
+        .save(f"{path}/trailer")])
 
 
 def _wert_type(*children: tuple[str, T.DataType]) -> T.StructType:
@@ -167,9 +170,12 @@ def read_submission(spark: SparkSession, path: str) -> DataFrame:
 def compare_submission(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Seven totals and the borrower (``POS050``) set, intended against read back."""
     e, f = flat_amounts(expected), flat_amounts(found)
-    totals_e = e.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in AMOUNTS])
-    totals_f = f.agg(*[F.coalesce(F.sum(k), F.lit(0)).alias(f"f_{k}") for k in AMOUNTS])
-    totals = totals_e.crossJoin(totals_f).select(F.explode(F.array(*[
+    sides = (e.select(F.lit(True).alias("_intended"), *AMOUNTS)
+             .unionByName(f.select(F.lit(False).alias("_intended"), *AMOUNTS)))
+    intended = F.col("_intended")
+    both = sides.agg(*[F.coalesce(F.sum(F.when(intended, F.col(k))), F.lit(0)).alias(k) for k in AMOUNTS],
+                     *[F.coalesce(F.sum(F.when(~intended, F.col(k))), F.lit(0)).alias(f"f_{k}") for k in AMOUNTS])
+    totals = both.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("item"), F.col(k).cast("decimal(38,2)").alias("expected"),
                  F.col(f"f_{k}").cast("decimal(38,2)").alias("found")) for k in AMOUNTS])).alias("t")).select("t.*")
     keys_e = e.select(F.col("POS050").alias("k")).distinct().withColumn("in_e", F.lit(True))
@@ -197,7 +203,10 @@ def large_exposure_submission_of(positions: DataFrame, period, lender: str, path
                                  ) -> tuple[DataFrame, DataFrame]:
     """Write the submission below ``path``; return ``(comparison, length faults)``."""
     spark = positions.sparkSession
-    records = submission_records(positions, period, lender)
+    # The intended records are written once and read back, so the XML, its
+    # trailer and the comparison share one computation of the listing.
+    submission_records(positions, period, lender).write.mode("errorifexists").parquet(f"{path}/intended")
+    records = spark.read.parquet(f"{path}/intended")
     write_submission(records, trailer(records, period, lender), path)
     found = read_submission(spark, path)
     return compare_submission(records, found), length_faults(found)
@@ -211,8 +220,8 @@ def large_exposure_submission(spark: SparkSession, data_dir: str, report_dt=defa
     listing = exposures.large_exposure_analysis_of(exp_t, pos_t, grp_t, report_dt)
     folder = out_dir or run_dir(spark, "large_exposure_submission")
     comparison, faults = large_exposure_submission_of(positions_from_listing(listing), report_dt, lender, folder)
-    faults.write.mode("errorifexists").parquet(f"{folder}/length_faults")
-    comparison.write.mode("errorifexists").parquet(f"{folder}/comparison")
+    files.run_all([lambda: faults.write.mode("errorifexists").parquet(f"{folder}/length_faults"),
+                   lambda: comparison.write.mode("errorifexists").parquet(f"{folder}/comparison")])
     n = spark.read.parquet(f"{folder}/length_faults").agg(
         F.lit("length_faults").alias("item"), F.lit(0).cast("decimal(38,2)").alias("expected"),
         F.count(F.lit(1)).cast("decimal(38,2)").alias("found"))
