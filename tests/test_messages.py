@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from vigilo.plans import payment_review, submission
+from pyspark.sql import functions as F
+
+from vigilo.plans import credit, payment_review, submission
 from vigilo.sources import messages
 
 
@@ -50,3 +52,37 @@ def test_payment_review_and_breached_rules(spark, scratch):
     rules = payment_review.breached_rules_of(feedback).collect()
     assert sorted(r["rule_id"] for r in rules if r["kind"] == "rule") == ["R1", "R2"]
     assert [r["rules_breached"] for r in rules if r["kind"] == "count"] == [2]
+
+
+def test_credit_monthly_reconciliation_counts_and_tolerance(spark):
+    # Made-up observations and source sheets for the test: a blank counterparty,
+    # a repeated instrument, malformed and not-applicable amounts.
+    obs = spark.createDataFrame(
+        [("f1", "T1M:BBK_RIAD_ENTTY_C", 1, "C1", None, None, None),
+         ("f1", "T1M:BBK_RIAD_ENTTY_C", 2, " ", None, None, None),
+         ("f2", "T1M:BBK_ANCRDT_INSTRMNT_C", 1, None, "I1", None, None),
+         ("f2", "T1M:BBK_ANCRDT_INSTRMNT_C", 2, None, "I1", None, None),
+         ("f2", "T1M:BBK_ANCRDT_FNNCL_C", 3, None, "I1", "10.005", "NOT_APPL"),
+         ("f2", "T1M:BBK_ANCRDT_FNNCL_C", 4, None, "I2", "abc", "2"),
+         ("f2", "T1M:BBK_ANCRDT_ENTTY_INSTRMNT_C", 5, "C1", "I1", None, None),
+         ("f3", "T2M:BBK_ANCRDT_ENTTY_DFLT_C", 1, "C1", None, None, None),
+         ("f9", "T1M:BBK_RIAD_ENTTY_C", 1, "C7", None, None, None)],
+        "file_name string, dataset_type string, obs_no long, cp_id string, instrmnt_id string, "
+        "otstndng_nmnl_amnt string, accrd_intrst string")
+    obs = obs.withColumn("report_dt", F.when(F.col("file_name") == "f9", F.lit("2025-11-30"))
+                         .otherwise(F.lit("2025-12-31")).cast("date"))
+    sheet = "ID string, OTSTNDNG_NMNL_AMNT string, ACCRD_INTRST string"
+    sheets = {
+        "entity": spark.createDataFrame([("C1", None, None), ("C2", None, None)], sheet),
+        "instrument": spark.createDataFrame([("I1", None, None)], sheet),
+        "financial": spark.createDataFrame([("I1", "10", "n/a"), ("I2", None, "2.02")], sheet),
+        "entity_instrument": spark.createDataFrame([("I1", None, None)], sheet),
+        "entity_default": spark.createDataFrame([], sheet),
+    }
+    rows = {r["control"]: r for r in credit.credit_monthly_reconciliation_of(obs, sheets, "2025-12-31").collect()}
+    assert (rows[1]["submitted"], rows[1]["source"], rows[1]["match"]) == (Decimal("1.00"), Decimal("2.00"), False)
+    assert rows[2]["submitted"] == Decimal("1.00") and rows[2]["match"]
+    assert rows[3]["submitted"] == Decimal("2.00") and rows[3]["match"]
+    assert rows[4]["submitted"] == Decimal("10.01") and rows[4]["source"] == Decimal("10.00") and rows[4]["match"]
+    assert rows[5]["difference"] == Decimal("-0.02") and not rows[5]["match"]
+    assert rows[6]["match"] and not rows[7]["match"] and rows[7]["source"] == Decimal("0.00")

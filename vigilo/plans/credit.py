@@ -12,7 +12,7 @@ several months are wanted; the distinct count is the only non-additive part.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +108,75 @@ def credit_amount_rejects_of(obs: DataFrame, report_dt) -> DataFrame:
             .select("file_name", "obs_no", "b.attribute", "b.value"))
 
 
+# --------------------------------------------------------------------------
+# Monthly reconciliation: submitted controls against the source extract
+
+# Control number, label, source sheet and what is taken from it: a row count,
+# or the sum of one amount column of the financial sheet.
+CONTROL_SOURCES = (
+    (1, "RIAD CP_ID count", "entity", None),
+    (2, "instrument ID count", "instrument", None),
+    (3, "financial INSTRMNT_ID count", "financial", None),
+    (4, "financial OTSTNDNG_NMNL_AMNT", "financial", "OTSTNDNG_NMNL_AMNT"),
+    (5, "financial ACCRD_INTRST", "financial", "ACCRD_INTRST"),
+    (6, "entity-instrument count", "entity_instrument", None),
+    (7, "entity default CP_ID count", "entity_default", None),
+)
+# Amount sums agree when they differ by at most one cent; counts must be equal.
+AMOUNT_TOLERANCE = "0.01"
+
+
+def source_figures_of(sheets: Mapping[str, DataFrame]) -> DataFrame:
+    """``(control, source)``: the source-side figure of each control.
+
+    Counts are sheet rows; amounts sum the column read as a number, text that
+    is not a number counting as absent.  Each sheet is scanned once for all
+    of its figures (one partial aggregate per partition), so only seven rows
+    are combined.
+    """
+    parts = []
+    for sheet in dict.fromkeys(s for _, _, s, _ in CONTROL_SOURCES):
+        figures = []
+        for control, _, of_sheet, column in CONTROL_SOURCES:
+            if of_sheet != sheet:
+                continue
+            if column is None:
+                value = F.count(F.lit(1)).cast(MONEY)
+            else:
+                number = F.trim(F.col(column).cast("string")).try_cast(AMOUNT_KIND)
+                value = F.coalesce(F.sum(number), F.lit(0)).cast(MONEY)
+            figures.append(F.struct(F.lit(control).alias("control"), value.alias("source")))
+        parts.append(sheets[sheet].agg(F.array(*figures).alias("f"))
+                     .select(F.inline("f")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def credit_monthly_reconciliation_of(obs: DataFrame, sheets: Mapping[str, DataFrame],
+                                     report_dt) -> DataFrame:
+    """The seven controls of one month's messages against the source sheets.
+
+    ``sheets`` maps ``entity``, ``instrument``, ``financial``,
+    ``entity_instrument`` and ``entity_default`` to the extract the messages
+    were built from.  One row per control: ``control, check, submitted,
+    source, difference, match``; counts match when equal, amounts within
+    ``AMOUNT_TOLERANCE``.
+    """
+    submitted = credit_message_controls_of(obs, report_dt).select(
+        "control", F.col("value").alias("submitted"))
+    labels = obs.sparkSession.createDataFrame(
+        [(c, label, column is not None) for c, label, _, column in CONTROL_SOURCES],
+        "control int, check string, is_amount boolean")
+    both = F.broadcast(labels).join(submitted, "control", "left").join(source_figures_of(sheets), "control", "left")
+    difference = (F.col("submitted") - F.col("source")).cast(MONEY)
+    match = F.when(F.col("is_amount"), F.abs(difference) <= F.lit(AMOUNT_TOLERANCE).cast(MONEY)) \
+        .otherwise(difference == 0)
+    return both.select("control", "check", "submitted", "source", difference.alias("difference"),
+                       F.coalesce(match, F.lit(False)).alias("match"))
+
+
 # --------------------------------------------------------------------------
 # Jobs of (spark, data_dir)
 
