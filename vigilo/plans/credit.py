@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numbers import MONEY
+from ..functions.numbers import MONEY, is_close
 from ..functions.text import is_blank
 from ..sources.tables import as_date, read_table
 from . import defaults
@@ -122,8 +122,9 @@ CONTROL_SOURCES = (
     (6, "entity-instrument count", "entity_instrument", None),
     (7, "entity default CP_ID count", "entity_default", None),
 )
-# Amount sums agree when they differ by at most one cent; counts must be equal.
-AMOUNT_TOLERANCE = "0.01"
+# Amount sums agree when they are close (one cent, or a relative 1e-9 for
+# large sums); counts must be equal.
+AMOUNT_TOLERANCE = 0.01
 
 
 def source_figures_of(sheets: Mapping[str, DataFrame]) -> DataFrame:
@@ -161,8 +162,8 @@ def credit_monthly_reconciliation_of(obs: DataFrame, sheets: Mapping[str, DataFr
     ``sheets`` maps ``entity``, ``instrument``, ``financial``,
     ``entity_instrument`` and ``entity_default`` to the extract the messages
     were built from.  One row per control: ``control, check, submitted,
-    source, difference, match``; counts match when equal, amounts within
-    ``AMOUNT_TOLERANCE``.
+    source, difference, match``; counts match when equal, amounts when
+    :func:`is_close` within ``AMOUNT_TOLERANCE``.
     """
     submitted = credit_message_controls_of(obs, report_dt).select(
         "control", F.col("value").alias("submitted"))
@@ -171,7 +172,7 @@ def credit_monthly_reconciliation_of(obs: DataFrame, sheets: Mapping[str, DataFr
         "control int, check string, is_amount boolean")
     both = F.broadcast(labels).join(submitted, "control", "left").join(source_figures_of(sheets), "control", "left")
     difference = (F.col("submitted") - F.col("source")).cast(MONEY)
-    match = F.when(F.col("is_amount"), F.abs(difference) <= F.lit(AMOUNT_TOLERANCE).cast(MONEY)) \
+    match = F.when(F.col("is_amount"), is_close("submitted", "source", AMOUNT_TOLERANCE)) \
         .otherwise(difference == 0)
     return both.select("control", "check", "submitted", "source", difference.alias("difference"),
                        F.coalesce(match, F.lit(False)).alias("match"))
