@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ..functions.dates import format_dates
 from ..sources import files
 from ..sources.tables import snapshot_scan
+from . import relational as R
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,6 @@ def placeholder(name: str) -> Sheet:
     return Sheet(name)
 
 
-def _find(columns: Sequence[str], name: str | None, default: int) -> int:
-    if name is None:
-        return default
-    lowered = [c.lower() for c in columns]
-    if name.lower() not in lowered:
-        raise KeyError(f"column {name!r} not in {list(columns)}")
-    return lowered.index(name.lower())
-
-
 def cut(table: DataFrame, sheet: Sheet, report_dt=None, snapshot_dt=None, granularity=None,
         date_layout: str | None = None) -> DataFrame:
     """The rows and columns of one sheet, sorted, dates reformatted."""
@@ -57,10 +49,8 @@ def cut(table: DataFrame, sheet: Sheet, report_dt=None, snapshot_dt=None, granul
                          snapshot_dt if "S" in sheet.keys else None,
                          granularity if "G" in sheet.keys else None)
     if sheet.sort:
-        rows = rows.orderBy(*[F.col(c).asc_nulls_last() for c in sheet.sort])
-    start = _find(rows.columns, sheet.first, 0)
-    end = _find(rows.columns, sheet.last, len(rows.columns) - 1)
-    out = rows.select(*[F.col(f"`{c}`") for c in rows.columns[start:end + 1]])
+        rows = R.ordered(rows, sheet.sort)
+    out = R.column_range(rows, sheet.first, sheet.last)
     if sheet.dates and date_layout:
         out = format_dates(out, sheet.dates, date_layout)
     return out

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, in_thousands
+from ..operators import relational as R
 from ..session import run_dir
 from ..sources import files
 from ..sources.tables import as_date, read_table
@@ -68,16 +69,7 @@ def apply_aliases(exposures: DataFrame, aliases: Mapping[str, str], names: Mappi
     ``aliases`` maps alias ID to main ID; ``names`` maps a main ID to the name
     every row with that ID should carry.  Both are small parameter tables.
     """
-    out = exposures
-    if aliases:
-        mapping = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
-        out = out.withColumn("counterparty_id", F.coalesce(mapping[F.col("counterparty_id")],
-                                                           F.col("counterparty_id")))
-    if names:
-        fixed = F.create_map(*[F.lit(x) for kv in names.items() for x in kv])
-        out = out.withColumn("counterparty_name", F.coalesce(fixed[F.col("counterparty_id")],
-                                                             F.col("counterparty_name")))
-    return out
+    return R.merge_aliases(exposures, "counterparty_id", aliases, "counterparty_name", names)
 
 
 def trading_pivot_of(positions: DataFrame, report_dt) -> DataFrame:
@@ -120,19 +112,11 @@ def group_edges(groups: DataFrame) -> DataFrame:
 def active_group_members_of(borrowers: DataFrame, groups: DataFrame) -> DataFrame:
     """Parent and members of every group with a borrower among its members.
 
-    Two semi joins on the edge table: edges whose member is a borrower name
-    the active parents; edges of active parents name their members.  A parent
-    is a member only when it lists itself.
+    Two semi joins on the distinct edge table: edges whose member is a
+    borrower name the active parents; edges of active parents name their
+    members.  A parent is a member only when it lists itself.
     """
-    edges = group_edges(groups)
-    seeds = borrowers.select(F.col("counterparty_id").alias("id_prty")).distinct()
-    active = (edges.join(seeds, "id_prty", "left_semi").select("id_ultmt_prnt").distinct())
-    members = edges.join(active, "id_ultmt_prnt", "left_semi")
-    parents = active.select("id_ultmt_prnt", F.col("id_ultmt_prnt").alias("party_id"),
-                            F.lit(True).alias("is_parent"))
-    others = (members.where(F.col("id_prty") != F.col("id_ultmt_prnt"))
-              .select("id_ultmt_prnt", F.col("id_prty").alias("party_id"), F.lit(False).alias("is_parent")))
-    return parents.unionByName(others)
+    return R.expand_groups(borrowers, groups, seed="counterparty_id", parent="id_ultmt_prnt", member="id_prty")
 
 
 def exposure_in_thousands_of(borrowers: DataFrame) -> DataFrame:

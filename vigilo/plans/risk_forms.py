@@ -25,9 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from ..functions.text import strip, zero_pad
+from ..operators import relational as R
 
 ENTITY = "1001"
 LINE_COL, AMOUNT_COL = 5, 6
@@ -77,7 +77,7 @@ def risk_form_inputs_of(cells: DataFrame, entity: str = ENTITY) -> DataFrame:
     line_item = F.when((F.col("form") == "GVKIP") & numeric_line,
                        zero_pad(line.try_cast("decimal(38,6)").cast("bigint").cast("string"), 3)) \
         .otherwise(F.col("line_raw"))
-    numbered = kept.withColumn("id_number", F.row_number().over(Window.partitionBy("form").orderBy("row")))
+    numbered = R.number_rows(kept, ["form"], ["row"], "id_number")
     out = numbered.join(_dates(cells), "form", "left").select(
         "form", "id_number", F.lit(entity).alias("entity"), line_item.alias("line_item"),
         amount.alias("amount"), "date_bil",
