@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 
 from ..functions.numbers import MONEY
 
-# Partial aggregate kinds and the value each has over no rows.
-COUNT, SUM, DISTINCT = "count", "sum", "distinct"
+# Partial aggregate kinds and the value each has over no rows (0 for counts,
+# null for the others).
+COUNT, SUM, DISTINCT, MIN, MAX = "count", "sum", "distinct", "min", "max"
 
 RESULT_FIELDS = [
     T.StructField("suite", T.StringType()),
@@ -173,7 +174,7 @@ def rollup_partials(partials: DataFrame, checks: Sequence[Check], by: Sequence[s
             a = _part_alias(i, name)
             if kind == DISTINCT:
                 raise ValueError(f"check {ch.check_id}: distinct parts cannot be rolled up")
-            s = F.sum(a)
+            s = F.min(a) if kind == MIN else F.max(a) if kind == MAX else F.sum(a)
             aggs.append((F.coalesce(s, F.lit(0)) if kind == COUNT else s).alias(a))
     return partials.groupBy(*by).agg(*aggs)
 
@@ -232,8 +233,8 @@ def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str,
         here = F.col(segment) == F.lit(checks[i].segment)
         for name, (kind, _) in checks[i].parts.items():
             a = _part_alias(i, name)
-            total = F.sum(F.when(here, F.col(a)))
-            aggs.append((total if kind == SUM else F.coalesce(total, F.lit(0))).alias(a))
+            total = F.sum(F.when(here, F.col(a))) if kind in (COUNT, SUM) else F.max(F.when(here, F.col(a)))
+            aggs.append((F.coalesce(total, F.lit(0)) if kind == COUNT else total).alias(a))
     one = partials.agg(*aggs)
     structs = [_result_struct(suite, first_ordinal + i, checks[i],
                               {name: F.col(_part_alias(i, name)) for name in checks[i].parts})

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
 from ..functions.numbers import to_number
-from ..functions.text import clean_id, is_blank
+from ..operators import predicates as P
 from ..session import run_dir
 from ..sources import files
 from ..sources.tables import as_date, read_table
@@ -66,57 +66,44 @@ def in_period_rows(ledger: DataFrame, period) -> DataFrame:
     return ledger.where(in_period(period))
 
 
-def _reference_keys(table: DataFrame, column: str, period) -> DataFrame:
-    keys = (table.where(F.col("snapshot_dt") == F.lit(as_date(period)))
-            .select(clean_id(column).alias("id")))
-    return keys.where(~is_blank("id")).distinct()
-
-
-def _missing(rows: DataFrame, column: str, reference: DataFrame) -> DataFrame:
-    """Distinct cleaned IDs of ``column`` that ``reference`` lacks.
-
-    The IDs are made distinct before the anti join, so a hot ID costs one
-    row in the shuffle rather than all of its occurrences.
-    """
-    ids = rows.select(clean_id(column).alias("id")).where(~is_blank("id")).distinct()
-    return ids.join(reference, "id", "left_anti")
+def _at_month_end(table: DataFrame, period) -> DataFrame:
+    return table.where(F.col("snapshot_dt") == F.lit(as_date(period)))
 
 
 def ledger_missing_accounts_of(ledger: DataFrame, accounts: DataFrame, period) -> DataFrame:
-    missing = _missing(in_period_rows(ledger, period), "gl_account",
-                       _reference_keys(accounts, "gl_account", period))
+    missing = P.references(in_period_rows(ledger, period), "gl_account",
+                           _at_month_end(accounts, period), "gl_account")
     return missing.select(F.col("id").alias("gl_account"))
 
 
 def ledger_missing_parties_of(ledger: DataFrame, parties: DataFrame, period) -> DataFrame:
     rows = in_period_rows(ledger, period)
-    sap = _missing(rows, "sap_id_counterparty", _reference_keys(parties, "sap_id", period))
-    cp = _missing(rows, "cp_id", _reference_keys(parties, "counterparty_id", period))
+    at_end = _at_month_end(parties, period)
+    sap = P.references(rows, "sap_id_counterparty", at_end, "sap_id")
+    cp = P.references(rows, "cp_id", at_end, "counterparty_id")
     return (sap.select(F.lit("sap").alias("kind"), "id")
             .unionByName(cp.select(F.lit("cp").alias("kind"), "id")))
 
 
 def row_rules(period, currencies: Sequence[str] = CURRENCIES) -> list[tuple[str, Column]]:
     """The eight row checks as ``(name, predicate of a violating row)``."""
-    p = F.lit(as_date(period))
-    start = parse_date("start_date")
+    p = as_date(period)
     end = parse_date("end_date")
     orig = to_number("exposure_amt_original_ccy", default=0)
     eur = to_number("exposure_amt_eur", default=0)
-    ccy = F.col("original_ccy")
-    maturity = F.col("maturity_type")
-    flag = F.col("encumbrance_indicator")
+    eur_row = F.coalesce(F.col("original_ccy") == "EUR", F.lit(False))
+    maturity_outside, maturity_end = P.maturity_inconsistent("maturity_type", end, p, MATURITY_TYPES,
+                                                            OPEN_MATURITIES)
     return [
-        ("eur_amounts_equal", (ccy == "EUR") & (orig != eur)),
-        ("currency_domain", F.coalesce(~ccy.isin(*currencies), F.lit(True))),
-        ("start_ok", F.coalesce(start > p, F.lit(False))),
-        ("end_ok", F.coalesce(end <= p, F.lit(True))),
-        ("maturity_domain", F.coalesce(~maturity.isin(*MATURITY_TYPES), F.lit(True))),
-        ("maturity_end", F.coalesce(maturity.isin(*OPEN_MATURITIES), F.lit(False))
-         & F.coalesce(end != F.date_add(p, 1), F.lit(True))),
-        ("encumbrance", ((flag == "encumbered") & is_blank("type_encumbrance"))
-         | ((flag == "unencumbered") & ~is_blank("type_encumbrance"))),
-        ("id_or_country", is_blank("cp_id") & is_blank("country_region")),
+        ("eur_amounts_equal", eur_row & P.differs(orig, eur)),
+        ("currency_domain", P.outside_domain("original_ccy", currencies)),
+        ("start_ok", P.date_out_of_bound(parse_date("start_date"), "<=", p, on_invalid="pass")),
+        ("end_ok", P.date_out_of_bound(end, ">", p, on_invalid="fail")),
+        ("maturity_domain", maturity_outside),
+        ("maturity_end", maturity_end),
+        ("encumbrance", P.presence_mismatch("encumbrance_indicator", "type_encumbrance",
+                                            "encumbered", "unencumbered")),
+        ("id_or_country", P.none_filled(["cp_id", "country_region"])),
     ]
 
 
