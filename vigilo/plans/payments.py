@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions import MONEY
 from ..operators import checks as C
-from ..sources.tables import read_table, snapshot_scan
+from ..sources.tables import as_date, read_table, snapshot_scan
 from . import defaults
 from . import payment_rules as R
 from .codes import GEO, MCC, TERMINAL
@@ -346,29 +346,29 @@ def payment_general_checks_of(figures: DataFrame, report_dt, snapshot_dt, entity
     return agg
 
 
-def cell_totals(df: DataFrame) -> DataFrame:
-    return df.groupBy(*CELL).agg(F.sum(N).alias("n"), F.sum(A).cast(MONEY).alias("a"))
-
-
 def payment_snapshot_diff_of(figures: DataFrame, report_dt, old_snapshot_dt, new_snapshot_dt) -> DataFrame:
-    """Cells whose figures differ between two snapshots of one reporting date."""
-    old = cell_totals(snapshot_scan(figures, report_dt, old_snapshot_dt)).alias("o")
-    new = cell_totals(snapshot_scan(figures, report_dt, new_snapshot_dt)).alias("w")
-    cond = None
-    for c in CELL:
-        e = F.col(f"o.{c}").eqNullSafe(F.col(f"w.{c}"))
-        cond = e if cond is None else cond & e
-    j = old.join(new, cond, "full_outer")
-    one_side = F.col("o.cuadro").isNull() | F.col("w.cuadro").isNull()
-    changed = ~F.col("o.n").eqNullSafe(F.col("w.n")) | ~F.col("o.a").eqNullSafe(F.col("w.a"))
-    present = F.col("o.cuadro").isNotNull()
+    """Cells whose figures differ between two snapshots of one reporting date.
+
+    One aggregation over both snapshots keyed by the cell (null dimensions
+    group together, as in a null-safe comparison): each side's totals are
+    conditional sums, so the plan shuffles once, with map-side combining, and
+    needs no join.  A cell present on one side only is a difference.
+    """
+    old_dt, new_dt = as_date(old_snapshot_dt), as_date(new_snapshot_dt)
+    rows = figures.where((F.col("report_dt") == F.lit(as_date(report_dt)))
+                         & F.col("snapshot_dt").isin(F.lit(old_dt), F.lit(new_dt)))
+    is_old, is_new = F.col("snapshot_dt") == F.lit(old_dt), F.col("snapshot_dt") == F.lit(new_dt)
+    sides = rows.groupBy(*CELL).agg(
+        F.count_if(is_old).alias("_old_rows"), F.count_if(is_new).alias("_new_rows"),
+        F.sum(F.when(is_old, F.col(N))).alias("old_n"), F.sum(F.when(is_new, F.col(N))).alias("new_n"),
+        F.sum(F.when(is_old, F.col(A))).cast(MONEY).alias("old_a"),
+        F.sum(F.when(is_new, F.col(A))).cast(MONEY).alias("new_a"))
+    one_side = (F.col("_old_rows") == 0) | (F.col("_new_rows") == 0)
+    changed = ~F.col("old_n").eqNullSafe(F.col("new_n")) | ~F.col("old_a").eqNullSafe(F.col("new_a"))
     # Table and item code first, then the dimensions, entity and period.
     order = ("cuadro", "epigrafe", "geo", "pais_terminal", "desglose_regimen", "instrumento_pago", "mcc",
              "entidad", "periodo")
-    return j.where(one_side | changed).select(
-        *[F.when(present, F.col(f"o.{c}")).otherwise(F.col(f"w.{c}")).alias(c) for c in order],
-        F.col("o.n").alias("old_n"), F.col("w.n").alias("new_n"),
-        F.col("o.a").alias("old_a"), F.col("w.a").alias("new_a"))
+    return sides.where(one_side | changed).select(*order, "old_n", "new_n", "old_a", "new_a")
 
 
 # --------------------------------------------------------------------------
