@@ -361,16 +361,22 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def compare_sets(a: DataFrame, b: DataFrame, key: str = "key", by: Sequence[str] = ()) -> DataFrame:
     """Per group: both set sizes, keys missing from ``b``, extra keys in
-    ``b`` and set equality.  Nulls are not keys."""
+    ``b`` and set equality.  Nulls are not keys.
+
+    Both sides are tagged and unioned, then aggregated per key and per
+    group: two map-side-combined aggregations and no join, so a key repeated
+    on many rows costs one row per task.
+    """
     cols = [*by, key]
-    left = a.select(*cols).where(F.col(key).isNotNull()).distinct().withColumn("_a", F.lit(True))
-    right = b.select(*cols).where(F.col(key).isNotNull()).distinct().withColumn("_b", F.lit(True))
-    both = left.join(right, cols, "full_outer")
-    return both.groupBy(*by).agg(
+    tagged = (a.select(*cols, F.lit(True).alias("_in_a"))
+              .unionByName(b.select(*cols, F.lit(False).alias("_in_a")))
+              .where(F.col(key).isNotNull()))
+    per_key = tagged.groupBy(*cols).agg(F.bool_or("_in_a").alias("_a"), F.bool_or(~F.col("_in_a")).alias("_b"))
+    return per_key.groupBy(*by).agg(
         F.count_if(F.col("_a")).alias("left_keys"),
         F.count_if(F.col("_b")).alias("right_keys"),
-        F.count_if(F.col("_a") & F.col("_b").isNull()).alias("missing"),
-        F.count_if(F.col("_b") & F.col("_a").isNull()).alias("extra"),
+        F.count_if(F.col("_a") & ~F.col("_b")).alias("missing"),
+        F.count_if(F.col("_b") & ~F.col("_a")).alias("extra"),
     ).withColumn("equal", (F.col("missing") == 0) & (F.col("extra") == 0))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import fixed_number
 from ..functions.text import normalize_code
+from ..operators import relational as R
 from ..session import run_dir
 from ..sources import files
 from ..sources.tables import read_table, snapshot_scan
@@ -74,15 +75,9 @@ def submitted_detail_of(records: DataFrame, report_dt, snapshot_dt) -> DataFrame
 
 def compare_key_sets(source: DataFrame, detail: DataFrame) -> DataFrame:
     """Per (record type, kind): both set sizes, missing and extra counts, equality."""
-    s = source.withColumn("in_source", F.lit(True))
-    d = detail.withColumn("in_detail", F.lit(True))
-    both = s.join(d, ["record_type_tag", "kind", "key"], "full_outer")
-    return both.groupBy("record_type_tag", "kind").agg(
-        F.count_if(F.col("in_source")).alias("source_keys"),
-        F.count_if(F.col("in_detail")).alias("detail_keys"),
-        F.count_if(F.col("in_source") & F.col("in_detail").isNull()).alias("missing"),
-        F.count_if(F.col("in_detail") & F.col("in_source").isNull()).alias("extra"),
-    ).withColumn("match", (F.col("missing") == 0) & (F.col("extra") == 0))
+    out = R.compare_sets(source, detail, "key", ["record_type_tag", "kind"])
+    return out.select("record_type_tag", "kind", F.col("left_keys").alias("source_keys"),
+                      F.col("right_keys").alias("detail_keys"), "missing", "extra", F.col("equal").alias("match"))
 
 
 def missing_rows_of(rows: DataFrame, source: DataFrame, detail: DataFrame) -> DataFrame:
