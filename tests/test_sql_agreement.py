@@ -48,6 +48,7 @@ CASES = {
     "ledger_missing_parties": (ledger.ledger_missing_parties, ledger.LEDGER_MISSING_PARTIES_SQL),
     "ledger_row_checks": (ledger.ledger_row_checks, ledger.LEDGER_ROW_CHECKS_SQL),
     "ledger_implied_fx": (ledger.ledger_implied_fx, ledger.LEDGER_IMPLIED_FX_SQL),
+    "ledger_violation_detail": (ledger.ledger_violation_detail, ledger.LEDGER_VIOLATION_DETAIL_SQL),
     "canonical_counterparty_names": (exposures.canonical_counterparty_names,
                                      exposures.CANONICAL_COUNTERPARTY_NAMES_SQL),
     "trading_pivot": (exposures.trading_pivot, exposures.TRADING_PIVOT_SQL),

@@ -298,29 +298,44 @@ WHERE NOT {_blank_sql('cp_id')}
 
 _CURRENCY_LIST = ", ".join(f"'{c}'" for c in CURRENCIES)
 
-_ROW_COUNTS_SQL = f"""
-WITH r AS (
+# The eight row rules as (check, condition of a violating row) over r.
+_ROW_RULES_SQL = (
+    ("eur_amounts_equal", "original_ccy = 'EUR' AND o <> eur"),
+    ("currency_domain", f"original_ccy IS NULL OR original_ccy NOT IN ({_CURRENCY_LIST})"),
+    ("start_ok", "s > DATE '2025-12-31'"),
+    ("end_ok", "e IS NULL OR e <= DATE '2025-12-31'"),
+    ("maturity_domain", "maturity_type IS NULL OR maturity_type NOT IN ('Open-ended', 'Fixed end date', 'Overnight')"),
+    ("maturity_end", "maturity_type IN ('Open-ended', 'Overnight') AND (e IS NULL OR e <> DATE '2026-01-01')"),
+    ("encumbrance", f"(encumbrance_indicator = 'encumbered' AND {_blank_sql('type_encumbrance')}) "
+                    f"OR (encumbrance_indicator = 'unencumbered' AND NOT {_blank_sql('type_encumbrance')})"),
+    ("id_or_country", f"{_blank_sql('cp_id')} AND {_blank_sql('country_region')}"),
+)
+
+_RULE_ROWS_SQL = f"""
   SELECT *, {_date_sql('start_date')} AS s, {_date_sql('end_date')} AS e,
          coalesce({_num_sql('exposure_amt_original_ccy')}, 0) AS o,
          coalesce({_num_sql('exposure_amt_eur')}, 0) AS eur
   FROM ({_IN_PERIOD}) x
-), c AS (
-  SELECT 'eur_amounts_equal' AS "check", count(*) FILTER (WHERE original_ccy = 'EUR' AND o <> eur) AS violations FROM r
-  UNION ALL SELECT 'currency_domain', count(*) FILTER (WHERE original_ccy IS NULL OR original_ccy NOT IN ({_CURRENCY_LIST})) FROM r
-  UNION ALL SELECT 'start_ok', count(*) FILTER (WHERE s > DATE '2025-12-31') FROM r
-  UNION ALL SELECT 'end_ok', count(*) FILTER (WHERE e IS NULL OR e <= DATE '2025-12-31') FROM r
-  UNION ALL SELECT 'maturity_domain', count(*) FILTER (WHERE maturity_type IS NULL
-      OR maturity_type NOT IN ('Open-ended', 'Fixed end date', 'Overnight')) FROM r
-  UNION ALL SELECT 'maturity_end', count(*) FILTER (WHERE maturity_type IN ('Open-ended', 'Overnight')
-      AND (e IS NULL OR e <> DATE '2026-01-01')) FROM r
-  UNION ALL SELECT 'encumbrance', count(*) FILTER (WHERE
-      (encumbrance_indicator = 'encumbered' AND {_blank_sql('type_encumbrance')})
-      OR (encumbrance_indicator = 'unencumbered' AND NOT {_blank_sql('type_encumbrance')})) FROM r
-  UNION ALL SELECT 'id_or_country', count(*) FILTER (WHERE {_blank_sql('cp_id')} AND {_blank_sql('country_region')}) FROM r
+"""
+
+_ROW_COUNTS_SQL = f"""
+WITH r AS ({_RULE_ROWS_SQL}), c AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {cond}) AS violations FROM r"
+    for name, cond in _ROW_RULES_SQL) + """
 )
 SELECT "check", violations FROM c
 """
 
+_EVIDENCE_SQL = ", ".join((*ROW_KEY, "original_ccy", "exposure_amt_original_ccy", "exposure_amt_eur", "start_date",
+                           "end_date", "maturity_type", "encumbrance_indicator", "type_encumbrance",
+                           "country_region"))
+
+LEDGER_VIOLATION_DETAIL_SQL = f"""
+WITH r AS ({_RULE_ROWS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"check\", {_EVIDENCE_SQL} FROM r WHERE {cond}" for name, cond in _ROW_RULES_SQL)
+
 LEDGER_ROW_CHECKS_SQL = f"""
 SELECT "check", violations FROM ({_ROW_COUNTS_SQL}) WHERE violations > 0
 """
