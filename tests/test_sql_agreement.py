@@ -55,6 +55,7 @@ CASES = {
     "reportable_borrowers": (exposures.reportable_borrowers, exposures.REPORTABLE_BORROWERS_SQL),
     "active_group_members": (exposures.active_group_members, exposures.ACTIVE_GROUP_MEMBERS_SQL),
     "exposure_in_thousands": (exposures.exposure_in_thousands, exposures.EXPOSURE_IN_THOUSANDS_SQL),
+    "large_exposure_analysis": (exposures.large_exposure_analysis, exposures.LARGE_EXPOSURE_ANALYSIS_SQL),
 }
 
 

@@ -314,3 +314,52 @@ SELECT * FROM k
 UNION ALL
 SELECT 'TOTAL', CAST(sum(exposure_k) AS BIGINT), CAST(sum(eq_k) AS BIGINT), CAST(sum(ir_k) AS BIGINT) FROM k
 """
+
+_POSITIONS_SQL = ", ".join(f"{_K.format(c=measure)} AS {name}" for name, measure in POSITIONS)
+
+LARGE_EXPOSURE_ANALYSIS_SQL = f"""
+WITH b AS ({REPORTABLE_BORROWERS_SQL}),
+names AS ({CANONICAL_COUNTERPARTY_NAMES_SQL}),
+m AS ({ACTIVE_GROUP_MEMBERS_SQL}),
+ranked AS (
+  SELECT party_id, id_ultmt_prnt, CASE WHEN is_parent THEN 0 ELSE 1 END AS r,
+         min(CASE WHEN is_parent THEN 0 ELSE 1 END) OVER (PARTITION BY party_id) AS best
+  FROM m
+),
+fg AS (SELECT party_id, r, min(id_ultmt_prnt) AS parent FROM ranked WHERE r = best GROUP BY party_id, r),
+p AS (SELECT * FROM ({TRADING_PIVOT_SQL}) WHERE eq > 0 OR ir > 0),
+tn AS (
+  SELECT counterparty_id, min(name) AS trading_name FROM trading_positions
+  WHERE report_dt = DATE '2025-12-31' GROUP BY 1
+),
+conn AS (
+  SELECT fg.party_id AS counterparty_id,
+         coalesce(tn.trading_name, CASE WHEN fg.r = 0 THEN 'Ultimate Parent ' || fg.party_id
+                                        ELSE 'Grouped under ' || fg.parent END) AS name,
+         CAST(p.eq + p.ir AS DECIMAL(38,2)) AS exposure, p.eq, p.ir
+  FROM fg JOIN p ON p.counterparty_id = fg.party_id
+  LEFT JOIN tn ON tn.counterparty_id = fg.party_id
+  WHERE fg.party_id NOT IN (SELECT counterparty_id FROM b)
+),
+listed AS (
+  SELECT b.counterparty_id, names.name, b.exposure, b.eq, b.ir FROM b LEFT JOIN names USING (counterparty_id)
+  UNION ALL SELECT counterparty_id, name, exposure, eq, ir FROM conn
+),
+e AS (SELECT DISTINCT id_ultmt_prnt, id_prty FROM party_groups),
+place AS (
+  SELECT id_ultmt_prnt AS cid, id_ultmt_prnt AS g, 1 AS mr FROM e
+  UNION ALL SELECT id_prty, id_ultmt_prnt, 2 FROM e
+),
+gp AS (
+  SELECT cid, g, mr FROM (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY g, mr) AS k FROM place)
+  WHERE k = 1
+),
+rows AS (
+  SELECT l.counterparty_id, l.name AS counterparty_name, gp.g AS group_id, gp.mr AS member_rank, {_POSITIONS_SQL}
+  FROM listed l LEFT JOIN gp ON gp.cid = l.counterparty_id
+)
+SELECT * FROM rows
+UNION ALL
+SELECT 'TOTAL', '', NULL, NULL, {", ".join(f"CAST(coalesce(sum({name}), 0) AS BIGINT)" for name, _ in POSITIONS)}
+FROM rows
+"""
