@@ -16,6 +16,7 @@ CASES = {
     "code_identity_check": (payments.code_identity_check, payments.CODE_IDENTITY_CHECK_SQL),
     "ledger_check_summary": (ledger.ledger_check_summary, ledger.LEDGER_CHECK_SUMMARY_SQL),
     "instrument_footing": (instruments.instrument_footing, instruments.INSTRUMENT_FOOTING_SQL),
+    "instrument_activity_suite": (instruments.instrument_activity_suite, instruments.INSTRUMENT_ACTIVITY_SUITE_SQL),
     "instrument_other_data_count": (instruments.instrument_other_data_count,
                                     instruments.INSTRUMENT_OTHER_DATA_COUNT_SQL),
     "watch_list_consistency": (instruments.watch_list_consistency, instruments.WATCH_LIST_CONSISTENCY_SQL),

@@ -238,3 +238,57 @@ WITH s AS ({_SNAPSHOT_SQL})
     f"SELECT '{name}' AS \"check\", count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false) "
     f"AS violations, count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false) = 0 AS ok FROM s"
     for name, pred, scope in _DOMAIN_PREDICATES)
+
+# The 21-entry suite: (entry, label, kind, SQL of the kind's arguments).
+# Kinds: rows; every (predicate, scope); counts (two filters); foot (measure).
+_DOMAIN_SQL = {name: (pred, scope) for name, pred, scope in _DOMAIN_PREDICATES}
+_WATCH_SQL = f"isin IN ({_list_sql(WATCH_LIST)})"
+_SUITE_SQL_ENTRIES = (
+    ("01", "number of rows", "rows", None),
+    ("02", f"entidad is {defaults.ENTITY}", "every", (f"entidad = '{defaults.ENTITY}'", None)),
+    ("03", "ISIN is 12 characters", "every", _DOMAIN_SQL["isin_len12"]),
+    ("04", "type in 1-24, 29-31", "every", _DOMAIN_SQL["type_domain"]),
+    ("05", "currency is 3 characters", "every", _DOMAIN_SQL["divisa_len3"]),
+    ("06", "currency is not null", "every", ("divisa IS NOT NULL", None)),
+    ("07", "issuer is not null", "every", _DOMAIN_SQL["issuer_filled"]),
+    ("08", "maturity year is not null", "every", _DOMAIN_SQL["maturity_filled"]),
+    ("10", "guaranteed capital is null", "every", _DOMAIN_SQL["guaranteed_null"]),
+    ("11", "target return is null", "every", _DOMAIN_SQL["target_null"]),
+    ("12", "#(types needing descriptive data) = #(descriptive data filled)", "counts",
+     (f"tipo_instrumento IN ({_list_sql(DESCRIBED_TYPES)})", "otros_datos_clave IS NOT NULL")),
+    ("13", "linked is NO", "every", _DOMAIN_SQL["linked_no"]),
+    ("14", "regulatory risk is null", "every", _DOMAIN_SQL["reg_risk_null"]),
+    ("15", "internal risk in 105-505", "every", _DOMAIN_SQL["internal_risk"]),
+    ("16", "market in CR, CO", "every", _DOMAIN_SQL["market"]),
+    ("17", "complex in SI, NO", "every", _DOMAIN_SQL["complex"]),
+    ("18", "purchases = sum of outcomes (num)", "foot", "num"),
+    ("19", "purchases = sum of outcomes (importe)", "foot", "importe"),
+    ("20", "seven reserved columns null", "every", _DOMAIN_SQL["reserved_null"]),
+    ("21", "type 4 is complex", "every", _DOMAIN_SQL["type4_complex"]),
+    ("22", "#(watch list and type 4) = #(watch list and complex)", "counts",
+     (f"{_WATCH_SQL} AND tipo_instrumento = 4", f"{_WATCH_SQL} AND complejo = 'SI'")),
+)
+
+
+def _suite_entry_sql(ordinal: int, entry: str, label: str, kind: str, args) -> str:
+    head = f"SELECT 'instrument activity' AS suite, {ordinal} AS ordinal, '{entry}' AS check_id, '{label}' AS label"
+    if kind == "rows":
+        return (f"{head}, 'figure' AS kind, CAST(NULL AS BOOLEAN) AS passed, CAST(count(*) AS DECIMAL(38,2)) AS value,"
+                f" count(*) AS rows_in_scope, CAST(NULL AS BIGINT) AS violations FROM s")
+    if kind == "every":
+        pred, scope = args
+        in_scope = f"count(*) FILTER (WHERE {scope or 'true'})"
+        bad = f"count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false)"
+        return (f"{head}, 'check', {bad} = 0, CAST(NULL AS DECIMAL(38,2)), {in_scope}, {bad} FROM s")
+    if kind == "counts":
+        p, q = (f"count(*) FILTER (WHERE {c})" for c in args)
+        return f"{head}, 'check', {p} = {q}, CAST({q} AS DECIMAL(38,2)), {p}, abs({p} - {q}) FROM s"
+    total = f"CAST(sum(compras_{args}) AS DECIMAL(38,2))"
+    parts = " + ".join(f"CAST(sum({o}_{args}) AS DECIMAL(38,2))" for o in OUTCOMES)
+    return (f"{head}, 'check', coalesce({total} = {parts}, false), {total}, CAST(NULL AS BIGINT), "
+            f"CAST(NULL AS BIGINT) FROM s")
+
+
+INSTRUMENT_ACTIVITY_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL})
+""" + "\nUNION ALL\n".join(_suite_entry_sql(i, *e) for i, e in enumerate(_SUITE_SQL_ENTRIES, start=1))
