@@ -113,6 +113,16 @@ def test_risk_form_line_items_from_a_workbook(spark, book):
     assert items[0]["date_bil"] == "31/12/2025"
 
 
+def test_line_items_of_two_workbooks_stay_apart(spark, book):
+    # A second made-up workbook for another month.
+    write_xlsx(Path(book) / "two.xlsx", {"GVKI": {(5, 5): "010", (5, 6): 7, (44, 6): 20260131}})
+    items = risk_forms.risk_form_inputs_of(W.read_workbook_cells(spark, book)).collect()
+    two = [(r["id_number"], r["amount"], r["date_bil"]) for r in items if r["file"].endswith("two.xlsx")]
+    one = [r["id_number"] for r in items if r["file"].endswith("one.xlsx")]
+    assert two == [(1, "7", "31/01/2026"), (2, "20260131", "31/01/2026")]
+    assert sorted(one) == [1, 2, 3]
+
+
 def test_literal_and_empty_tables(spark):
     lit = W.literal_table(spark, {"CURRENCY": ["EUR", "USD"], "RATE": [1.0, 1.1], "SOURCE": "ECB"})
     assert [tuple(r) for r in lit.orderBy("CURRENCY").collect()] == [("EUR", 1.0, "ECB"), ("USD", 1.1, "ECB")]

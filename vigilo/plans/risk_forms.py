@@ -36,13 +36,18 @@ LAYOUTS = (("GVKI", 5, 44, 44), ("GVKIP", 5, 44, 44), ("SAKI", 5, 65, None))
 FORMS = tuple(f for f, *_ in LAYOUTS)
 
 
+def _workbook_keys(cells: DataFrame) -> list[str]:
+    """Cells read from several workbooks carry their ``file``; it keeps them apart."""
+    return ["file"] if "file" in cells.columns else []
+
+
 def _band(cells: DataFrame) -> DataFrame:
     """One row per (form, row) inside its band, with line item and amount text."""
     in_band = F.lit(False)
     for form, first, last, _ in LAYOUTS:
         in_band = in_band | ((F.col("sheet") == form) & F.col("row").between(first, last))
     return (cells.where(in_band & F.col("col").isin(LINE_COL, AMOUNT_COL))
-            .groupBy(F.col("sheet").alias("form"), "row")
+            .groupBy(*_workbook_keys(cells), F.col("sheet").alias("form"), "row")
             .agg(F.max(F.when(F.col("col") == LINE_COL, F.col("value"))).alias("line_raw"),
                  F.max(F.when(F.col("col") == AMOUNT_COL, F.col("value"))).alias("amount_raw")))
 
@@ -55,7 +60,7 @@ def _dates(cells: DataFrame) -> DataFrame:
             cond = cond | ((F.col("sheet") == form) & (F.col("row") == date_row))
     raw = strip(F.col("value")).try_cast("decimal(20,6)").cast("bigint").cast("string")
     return (cells.where(cond & (F.col("col") == AMOUNT_COL))
-            .select(F.col("sheet").alias("form"),
+            .select(*_workbook_keys(cells), F.col("sheet").alias("form"),
                     F.date_format(F.try_to_date(raw, "yyyyMMdd"), "dd/MM/yyyy").alias("date_bil")))
 
 
@@ -64,7 +69,9 @@ def risk_form_inputs_of(cells: DataFrame, entity: str = ENTITY) -> DataFrame:
 
     Columns: ``form, id_number, entity, line_item, amount, date_bil, numb,
     perc``; ``date_bil`` holds the planning date for GVKIP and is null for
-    SAKI.
+    SAKI.  Cells of several workbooks (with a ``file`` column, as
+    :func:`~vigilo.sources.workbooks.read_workbook_cells` gives them) are
+    numbered per workbook, and ``file`` leads the columns.
     """
     band = _band(cells)
     number = strip(F.col("amount_raw")).try_cast("decimal(38,6)")
@@ -77,9 +84,10 @@ def risk_form_inputs_of(cells: DataFrame, entity: str = ENTITY) -> DataFrame:
     line_item = F.when((F.col("form") == "GVKIP") & numeric_line,
                        zero_pad(line.try_cast("decimal(38,6)").cast("bigint").cast("string"), 3)) \
         .otherwise(F.col("line_raw"))
-    numbered = R.number_rows(kept, ["form"], ["row"], "id_number")
-    out = numbered.join(_dates(cells), "form", "left").select(
-        "form", "id_number", F.lit(entity).alias("entity"), line_item.alias("line_item"),
+    keys = _workbook_keys(cells)
+    numbered = R.number_rows(kept, [*keys, "form"], ["row"], "id_number")
+    out = numbered.join(_dates(cells), [*keys, "form"], "left").select(
+        *keys, "form", "id_number", F.lit(entity).alias("entity"), line_item.alias("line_item"),
         amount.alias("amount"), "date_bil",
         F.lit(None).cast("string").alias("numb"), F.lit(None).cast("string").alias("perc"))
     return out
