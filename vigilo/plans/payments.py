@@ -569,3 +569,56 @@ CODE_IDENTITY_CHECK_SQL = (
     "WHEN '>=' THEN coalesce(lhs_n, 0) >= coalesce(rhs_n, 0) AND coalesce(lhs_a, 0) >= coalesce(rhs_a, 0) "
     "ELSE coalesce(lhs_n, 0) <= coalesce(rhs_n, 0) AND coalesce(lhs_a, 0) <= coalesce(rhs_a, 0) END AS ok, "
     "lhs_n, rhs_n, lhs_a, rhs_a FROM s")
+
+# Table 2 suite, entry by entry: (entry, label, kind, arguments).  Kinds: rows;
+# every (predicate, scope); counts (two filters); identity (left codes, op,
+# right codes, missing side as null or zero, on the count measure); total of
+# the count measure over one code.
+_CARDS_SQL_ENTRIES = (
+    ("01.01", "number of rows", "rows", None),
+    ("01.02", f"entidad is {defaults.ENTITY}", "every", (f"entidad = '{defaults.ENTITY}'", None)),
+    ("01.03", "periodo is not null", "every", ("periodo IS NOT NULL", None)),
+    ("01.04", "cuadro is 2", "every", ("cuadro = '2'", None)),
+    ("01.05", f"periodo is {defaults.PERIOD}", "every", (f"periodo = '{defaults.PERIOD}'", None)),
+    ("01.06", "geo is ES", "every", ("geo = 'ES'", None)),
+    ("02.01", "200211 has scheme VISA", "every", ("desglose_regimen = 'VISA'", "epigrafe = 200211")),
+    ("02.02", "#(200211 and VISA) = #(200211 and TARJETAS)", "counts",
+     ("epigrafe = 200211 AND desglose_regimen = 'VISA'", "epigrafe = 200211 AND instrumento_pago = 'TARJETAS'")),
+    ("02.03", "200 <= 2001+2002+2003", "identity", ((200,), "<=", (2001, 2002, 2003), "null")),
+    ("02.04", "2001 <= 200", "identity", ((2001,), "<=", (200,), "null")),
+    ("02.05", "2002 >= 20021", "identity", ((2002,), ">=", (20021,), "null")),
+    ("02.06", "2002 >= 20022", "identity", ((2002,), ">=", (20022,), "zero")),
+    ("02.07", "2002 <= 20021+20022", "identity", ((2002,), "<=", (20021, 20022), "null")),
+    ("02.08", "2002 <= 200", "identity", ((2002,), "<=", (200,), "null")),
+    *[(f"03.0{i + 1}", f"N({c})", "total", c) for i, c in enumerate((200, 2001, 2002, 20021, 200211, 2005))],
+)
+
+
+def _cards_entry_sql(ordinal: int, entry: str, label: str, kind: str, args) -> str:
+    head = f"SELECT 'payment table 2' AS suite, {ordinal} AS ordinal, '{entry}' AS check_id, '{label}' AS label"
+    none_n, none_b = "CAST(NULL AS DECIMAL(38,2))", "CAST(NULL AS BIGINT)"
+    if kind == "rows":
+        return (f"{head}, 'figure' AS kind, CAST(NULL AS BOOLEAN) AS passed, CAST(count(*) AS DECIMAL(38,2)) AS value,"
+                f" count(*) AS rows_in_scope, {none_b} AS violations FROM s")
+    if kind == "every":
+        pred, scope = args
+        bad = f"count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false)"
+        return f"{head}, 'check', {bad} = 0, {none_n}, count(*) FILTER (WHERE {scope or 'true'}), {bad} FROM s"
+    if kind == "counts":
+        p, q = (f"count(*) FILTER (WHERE {c})" for c in args)
+        return f"{head}, 'check', {p} = {q}, CAST({q} AS DECIMAL(38,2)), {p}, abs({p} - {q}) FROM s"
+    if kind == "identity":
+        lhs, op, rhs, missing = args
+
+        def side(cs):
+            total = f"CAST(sum(num_operaciones) FILTER (WHERE epigrafe IN ({', '.join(map(str, cs))})) AS DECIMAL(38,2))"
+            return f"coalesce({total}, 0)" if missing == "zero" else total
+
+        return f"{head}, 'check', {side(lhs)} {op} {side(rhs)}, {none_n}, {none_b}, {none_b} FROM s"
+    total = f"CAST(sum(num_operaciones) FILTER (WHERE epigrafe = {args}) AS DECIMAL(38,2))"
+    return f"{head}, 'figure', CAST(NULL AS BOOLEAN), {total}, {none_b}, {none_b} FROM s"
+
+
+PAYMENT_CARDS_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '2')
+""" + "\nUNION ALL\n".join(_cards_entry_sql(i, *e) for i, e in enumerate(_CARDS_SQL_ENTRIES, start=1))
