@@ -14,6 +14,7 @@ CASES = {
     "below_threshold_impact": (securities.below_threshold_impact, securities.BELOW_THRESHOLD_IMPACT_SQL),
     "payment_accounts_suite": (payments.payment_accounts_suite, payments.PAYMENT_ACCOUNTS_SUITE_SQL),
     "payment_cards_suite": (payments.payment_cards_suite, payments.PAYMENT_CARDS_SUITE_SQL),
+    "payment_merchant_suite": (payments.payment_merchant_suite, payments.PAYMENT_MERCHANT_SUITE_SQL),
     "code_identity_check": (payments.code_identity_check, payments.CODE_IDENTITY_CHECK_SQL),
     "ledger_check_summary": (ledger.ledger_check_summary, ledger.LEDGER_CHECK_SUMMARY_SQL),
     "instrument_footing": (instruments.instrument_footing, instruments.INSTRUMENT_FOOTING_SQL),

@@ -584,22 +584,28 @@ _CARDS_SQL_ENTRIES = (
     ("02.01", "200211 has scheme VISA", "every", ("desglose_regimen = 'VISA'", "epigrafe = 200211")),
     ("02.02", "#(200211 and VISA) = #(200211 and TARJETAS)", "counts",
      ("epigrafe = 200211 AND desglose_regimen = 'VISA'", "epigrafe = 200211 AND instrumento_pago = 'TARJETAS'")),
-    ("02.03", "200 <= 2001+2002+2003", "identity", ((200,), "<=", (2001, 2002, 2003), "null")),
-    ("02.04", "2001 <= 200", "identity", ((2001,), "<=", (200,), "null")),
-    ("02.05", "2002 >= 20021", "identity", ((2002,), ">=", (20021,), "null")),
-    ("02.06", "2002 >= 20022", "identity", ((2002,), ">=", (20022,), "zero")),
-    ("02.07", "2002 <= 20021+20022", "identity", ((2002,), "<=", (20021, 20022), "null")),
-    ("02.08", "2002 <= 200", "identity", ((2002,), "<=", (200,), "null")),
-    *[(f"03.0{i + 1}", f"N({c})", "total", c) for i, c in enumerate((200, 2001, 2002, 20021, 200211, 2005))],
+    ("02.03", "200 <= 2001+2002+2003", "identity", ((200,), "<=", (2001, 2002, 2003), "null", "n")),
+    ("02.04", "2001 <= 200", "identity", ((2001,), "<=", (200,), "null", "n")),
+    ("02.05", "2002 >= 20021", "identity", ((2002,), ">=", (20021,), "null", "n")),
+    ("02.06", "2002 >= 20022", "identity", ((2002,), ">=", (20022,), "zero", "n")),
+    ("02.07", "2002 <= 20021+20022", "identity", ((2002,), "<=", (20021, 20022), "null", "n")),
+    ("02.08", "2002 <= 200", "identity", ((2002,), "<=", (200,), "null", "n")),
+    *[(f"03.0{i + 1}", f"N({c})", "total", (c, "n")) for i, c in enumerate((200, 2001, 2002, 20021, 200211, 2005))],
 )
 
 
-def _cards_entry_sql(ordinal: int, entry: str, label: str, kind: str, args) -> str:
-    head = f"SELECT 'payment table 2' AS suite, {ordinal} AS ordinal, '{entry}' AS check_id, '{label}' AS label"
+def _measure_sql(m: str) -> str:
+    return "num_operaciones" if m == "n" else "importe"
+
+
+def _entry_sql(suite: str, ordinal: int, entry: str, label: str, kind: str, args) -> str:
+    """One suite result row in SQL over the table slice ``s``."""
+    head = f"SELECT '{suite}' AS suite, {ordinal} AS ordinal, '{entry}' AS check_id, '{label}' AS label"
     none_n, none_b = "CAST(NULL AS DECIMAL(38,2))", "CAST(NULL AS BIGINT)"
     if kind == "rows":
-        return (f"{head}, 'figure' AS kind, CAST(NULL AS BOOLEAN) AS passed, CAST(count(*) AS DECIMAL(38,2)) AS value,"
-                f" count(*) AS rows_in_scope, {none_b} AS violations FROM s")
+        n = f"count(*) FILTER (WHERE {args or 'true'})"
+        return (f"{head}, 'figure' AS kind, CAST(NULL AS BOOLEAN) AS passed, CAST({n} AS DECIMAL(38,2)) AS value,"
+                f" {n} AS rows_in_scope, {none_b} AS violations FROM s")
     if kind == "every":
         pred, scope = args
         bad = f"count(*) FILTER (WHERE {scope or 'true'} AND coalesce({pred}, false) = false)"
@@ -608,17 +614,60 @@ def _cards_entry_sql(ordinal: int, entry: str, label: str, kind: str, args) -> s
         p, q = (f"count(*) FILTER (WHERE {c})" for c in args)
         return f"{head}, 'check', {p} = {q}, CAST({q} AS DECIMAL(38,2)), {p}, abs({p} - {q}) FROM s"
     if kind == "identity":
-        lhs, op, rhs, missing = args
+        lhs, op, rhs, missing, m = args
 
         def side(cs):
-            total = f"CAST(sum(num_operaciones) FILTER (WHERE epigrafe IN ({', '.join(map(str, cs))})) AS DECIMAL(38,2))"
+            total = (f"CAST(sum({_measure_sql(m)}) FILTER (WHERE epigrafe IN ({', '.join(map(str, cs))})) "
+                     f"AS DECIMAL(38,2))")
             return f"coalesce({total}, 0)" if missing == "zero" else total
 
         return f"{head}, 'check', {side(lhs)} {op} {side(rhs)}, {none_n}, {none_b}, {none_b} FROM s"
-    total = f"CAST(sum(num_operaciones) FILTER (WHERE epigrafe = {args}) AS DECIMAL(38,2))"
+    if kind == "agree":
+        cs, m = args
+        vals = [f"coalesce(CAST(sum({_measure_sql(m)}) FILTER (WHERE epigrafe = {c}) AS DECIMAL(38,2)), 0)"
+                for c in cs]
+        rows = f"count(*) FILTER (WHERE epigrafe IN ({', '.join(map(str, cs))}))"
+        return (f"{head}, 'check', greatest({', '.join(vals)}) = least({', '.join(vals)}) AND {rows} > 0, "
+                f"{none_n}, {rows}, {none_b} FROM s")
+    c, m = args
+    total = f"CAST(sum({_measure_sql(m)}) FILTER (WHERE epigrafe = {c}) AS DECIMAL(38,2))"
     return f"{head}, 'figure', CAST(NULL AS BOOLEAN), {total}, {none_b}, {none_b} FROM s"
 
 
 PAYMENT_CARDS_SUITE_SQL = f"""
 WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '2')
-""" + "\nUNION ALL\n".join(_cards_entry_sql(i, *e) for i, e in enumerate(_CARDS_SQL_ENTRIES, start=1))
+""" + "\nUNION ALL\n".join(_entry_sql("payment table 2", i, *e) for i, e in enumerate(_CARDS_SQL_ENTRIES, start=1))
+
+# Table 9 suite, entry by entry (kinds as for table 2, plus agreement of codes).
+_CARD_CODES_SQL = "epigrafe IN (41, 412, 4121, 41219, 4122, 41229)"
+_MERCHANT_SQL_ENTRIES = (
+    ("01.01", "number of rows", "rows", None),
+    ("01.02", f"entidad is {defaults.ENTITY}", "every", (f"entidad = '{defaults.ENTITY}'", None)),
+    ("01.03", "periodo is not null", "every", ("periodo IS NOT NULL", None)),
+    ("01.04", "cuadro is 9", "every", ("cuadro = '9'", None)),
+    ("01.05", "geo in the country list", "every", (f"geo IN ({_in_list(GEO)})", None)),
+    ("01.06", f"periodo is {defaults.PERIOD}", "every", (f"periodo = '{defaults.PERIOD}'", None)),
+    ("02.01", "rows of 21, 212, 2123", "rows", "epigrafe IN (21, 212, 2123)"),
+    ("02.02", "N(21)", "total", (21, "n")), ("02.03", "N(212)", "total", (212, "n")),
+    ("02.04", "N(2123)", "total", (2123, "n")),
+    ("02.05", "A(21)", "total", (21, "a")), ("02.06", "A(212)", "total", (212, "a")),
+    ("02.07", "A(2123)", "total", (2123, "a")),
+    ("02.08", "21, 212 and 2123 agree on N", "agree", ((21, 212, 2123), "n")),
+    ("02.09", "21, 212 and 2123 agree on A", "agree", ((21, 212, 2123), "a")),
+    ("03.01", "rows of 31", "rows", "epigrafe = 31"),
+    ("03.02", "N(31)", "total", (31, "n")), ("03.03", "A(31)", "total", (31, "a")),
+    ("04.01", "rows of card codes", "rows", _CARD_CODES_SQL),
+    ("04.02", "41219 and 41229 have a listed merchant code", "every",
+     (f"mcc IN ({_in_list(MCC)})", "epigrafe IN (41219, 41229)")),
+    ("04.03", "N(41)", "total", (41, "n")), ("04.04", "A(41)", "total", (41, "a")),
+    ("04.05", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", "n")),
+    ("04.06", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", "a")),
+    ("04.07", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", "n")),
+    ("04.08", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", "a")),
+    ("04.09", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", "n")),
+    ("04.10", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", "a")),
+)
+
+PAYMENT_MERCHANT_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '9')
+""" + "\nUNION ALL\n".join(_entry_sql("payment table 9", i, *e) for i, e in enumerate(_MERCHANT_SQL_ENTRIES, start=1))
