@@ -584,12 +584,12 @@ _CARDS_SQL_ENTRIES = (
     ("02.01", "200211 has scheme VISA", "every", ("desglose_regimen = 'VISA'", "epigrafe = 200211")),
     ("02.02", "#(200211 and VISA) = #(200211 and TARJETAS)", "counts",
      ("epigrafe = 200211 AND desglose_regimen = 'VISA'", "epigrafe = 200211 AND instrumento_pago = 'TARJETAS'")),
-    ("02.03", "200 <= 2001+2002+2003", "identity", ((200,), "<=", (2001, 2002, 2003), "null", "n")),
-    ("02.04", "2001 <= 200", "identity", ((2001,), "<=", (200,), "null", "n")),
-    ("02.05", "2002 >= 20021", "identity", ((2002,), ">=", (20021,), "null", "n")),
-    ("02.06", "2002 >= 20022", "identity", ((2002,), ">=", (20022,), "zero", "n")),
-    ("02.07", "2002 <= 20021+20022", "identity", ((2002,), "<=", (20021, 20022), "null", "n")),
-    ("02.08", "2002 <= 200", "identity", ((2002,), "<=", (200,), "null", "n")),
+    ("02.03", "200 <= 2001+2002+2003", "identity", ((200,), "<=", (2001, 2002, 2003), "null", ("n",))),
+    ("02.04", "2001 <= 200", "identity", ((2001,), "<=", (200,), "null", ("n",))),
+    ("02.05", "2002 >= 20021", "identity", ((2002,), ">=", (20021,), "null", ("n",))),
+    ("02.06", "2002 >= 20022", "identity", ((2002,), ">=", (20022,), "zero", ("n",))),
+    ("02.07", "2002 <= 20021+20022", "identity", ((2002,), "<=", (20021, 20022), "null", ("n",))),
+    ("02.08", "2002 <= 200", "identity", ((2002,), "<=", (200,), "null", ("n",))),
     *[(f"03.0{i + 1}", f"N({c})", "total", (c, "n")) for i, c in enumerate((200, 2001, 2002, 20021, 200211, 2005))],
 )
 
@@ -613,15 +613,18 @@ def _entry_sql(suite: str, ordinal: int, entry: str, label: str, kind: str, args
     if kind == "counts":
         p, q = (f"count(*) FILTER (WHERE {c})" for c in args)
         return f"{head}, 'check', {p} = {q}, CAST({q} AS DECIMAL(38,2)), {p}, abs({p} - {q}) FROM s"
-    if kind == "identity":
-        lhs, op, rhs, missing, m = args
+    if kind in ("identity", "identity_row"):
+        lhs, op, rhs, missing, measures = args
 
-        def side(cs):
+        def side(cs, m, fill=True):
             total = (f"CAST(sum({_measure_sql(m)}) FILTER (WHERE epigrafe IN ({', '.join(map(str, cs))})) "
                      f"AS DECIMAL(38,2))")
-            return f"coalesce({total}, 0)" if missing == "zero" else total
+            return f"coalesce({total}, 0)" if missing == "zero" and fill else total
 
-        return f"{head}, 'check', {side(lhs)} {op} {side(rhs)}, {none_n}, {none_b}, {none_b} FROM s"
+        holds = " AND ".join(f"({side(lhs, m)} {op} {side(rhs, m)})" for m in measures)
+        value = (f"CAST({side(lhs, 'n', False)} - {side(rhs, 'n', False)} AS DECIMAL(38,2))"
+                 if kind == "identity_row" else none_n)
+        return f"{head}, 'check', {holds}, {value}, {none_b}, {none_b} FROM s"
     if kind == "agree":
         cs, m = args
         vals = [f"coalesce(CAST(sum({_measure_sql(m)}) FILTER (WHERE epigrafe = {c}) AS DECIMAL(38,2)), 0)"
@@ -660,14 +663,77 @@ _MERCHANT_SQL_ENTRIES = (
     ("04.02", "41219 and 41229 have a listed merchant code", "every",
      (f"mcc IN ({_in_list(MCC)})", "epigrafe IN (41219, 41229)")),
     ("04.03", "N(41)", "total", (41, "n")), ("04.04", "A(41)", "total", (41, "a")),
-    ("04.05", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", "n")),
-    ("04.06", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", "a")),
-    ("04.07", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", "n")),
-    ("04.08", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", "a")),
-    ("04.09", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", "n")),
-    ("04.10", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", "a")),
+    ("04.05", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", ("n",))),
+    ("04.06", "41 = 4121+4122", "identity", ((41,), "=", (4121, 4122), "zero", ("a",))),
+    ("04.07", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", ("n",))),
+    ("04.08", "4121 = 41219", "identity", ((4121,), "=", (41219,), "zero", ("a",))),
+    ("04.09", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", ("n",))),
+    ("04.10", "4122 = 41229", "identity", ((4122,), "=", (41229,), "zero", ("a",))),
 )
 
 PAYMENT_MERCHANT_SUITE_SQL = f"""
 WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '9')
 """ + "\nUNION ALL\n".join(_entry_sql("payment table 9", i, *e) for i, e in enumerate(_MERCHANT_SQL_ENTRIES, start=1))
+
+
+def _opening_sql(cuadro: str) -> tuple:
+    """The four opening entries every payment table shares."""
+    return (
+        ("01.01", "number of rows", "rows", None),
+        ("01.02", f"entidad is {defaults.ENTITY}", "every", (f"entidad = '{defaults.ENTITY}'", None)),
+        ("01.03", "periodo is not null", "every", ("periodo IS NOT NULL", None)),
+        ("01.04", f"cuadro is {cuadro}", "every", (f"cuadro = '{cuadro}'", None)),
+    )
+
+
+def _codes_sql(cs) -> str:
+    return f"epigrafe IN ({_in_list(cs)})"
+
+
+def _identity_and_figure_entries(cuadro: str, figure_codes) -> list:
+    """Identity rows of the catalogue, then the N and A figure of every code."""
+    out = [(r.rule_id, r.label, "identity_row", (r.lhs, r.op, r.rhs, r.missing, r.measures))
+           for r in R.identities_of(cuadro)]
+    for c in figure_codes:
+        out += [(f"N{c}", f"N({c})", "total", (c, "n")), (f"A{c}", f"A({c})", "total", (c, "a"))]
+    return out
+
+
+_TRANSACTIONS_SQL_ENTRIES = (
+    *_opening_sql("4a"),
+    ("01.05", "#(card codes) = #(terminal country listed)", "counts",
+     (_codes_sql(R.CARD_CODES_4A), f"pais_terminal IN ({_in_list(TERMINAL)})")),
+    ("01.06", "#(transfer and debit codes) = #(no terminal country)", "counts",
+     (_codes_sql(R.TRANSFER_CODES_4A), "pais_terminal IS NULL")),
+    ("01.07", f"periodo is {defaults.PERIOD}", "every", (f"periodo = '{defaults.PERIOD}'", None)),
+    ("01.08", "21231 has scheme SEPA or SEPAI", "every", ("desglose_regimen IN ('SEPA', 'SEPAI')", "epigrafe = 21231")),
+    ("01.09", "41 = 41214+41223", "identity", ((41,), "=", (41214, 41223), "zero", ("n", "a"))),
+    ("01.10", "42 = 42214+42221", "identity", ((42,), "=", (42214, 42221), "zero", ("n", "a"))),
+    ("01.11", "scheme codes have scheme VISA", "every", ("desglose_regimen = 'VISA'", _codes_sql(R.SCHEME_CODES_4A))),
+    ("01.12", "511 has scheme VISA", "every", ("desglose_regimen = 'VISA'", "epigrafe = 511")),
+    *_identity_and_figure_entries("4a", R.FIGURES_4A),
+)
+
+_FRAUD_SQL_ENTRIES = (
+    *_opening_sql("5a"),
+    ("01.05", "#(card codes) = #(terminal country listed)", "counts",
+     (_codes_sql(R.CARD_CODES_5A), f"pais_terminal IN ({_in_list(TERMINAL)})")),
+    ("01.06", "#(transfer and debit codes) = #(no terminal country)", "counts",
+     (_codes_sql(R.TRANSFER_CODES_5A), "pais_terminal IS NULL")),
+    ("01.07", f"periodo is {defaults.PERIOD}", "every", (f"periodo = '{defaults.PERIOD}'", None)),
+    ("01.08", "#(21231, 212311) = #(scheme SEPA or SEPAI)", "counts",
+     ("epigrafe IN (21231, 212311)", "desglose_regimen IN ('SEPA', 'SEPAI')")),
+    ("01.09", "#(scheme codes) = #(scheme VISA)", "counts", (_codes_sql(R.SCHEME_CODES_5A), "desglose_regimen = 'VISA'")),
+    ("01.10", "#(313, 3131, 3132, 314, 3141, 3142) = #(scheme SEPAC)", "counts",
+     ("epigrafe IN (313, 3131, 3132, 314, 3141, 3142)", "desglose_regimen = 'SEPAC'")),
+    *_identity_and_figure_entries("5a", R.FIGURES_5A),
+)
+
+PAYMENT_TRANSACTIONS_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '4a')
+""" + "\nUNION ALL\n".join(_entry_sql("payment table 4a", i, *e)
+                           for i, e in enumerate(_TRANSACTIONS_SQL_ENTRIES, start=1))
+
+PAYMENT_FRAUD_SUITE_SQL = f"""
+WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '5a')
+""" + "\nUNION ALL\n".join(_entry_sql("payment table 5a", i, *e) for i, e in enumerate(_FRAUD_SQL_ENTRIES, start=1))
