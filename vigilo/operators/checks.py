@@ -179,24 +179,37 @@ def rollup_partials(partials: DataFrame, checks: Sequence[Check], by: Sequence[s
     return partials.groupBy(*by).agg(*aggs)
 
 
-def _result_struct(suite: str, ordinal: int, ch: Check, parts: dict) -> Column:
+def _result_struct(ordinal: int, ch: Check, parts: dict, nulls: dict) -> Column:
+    """The computed fields of one check's result; its fixed text comes from
+    :func:`_catalogue` so each check costs few expressions to build.  ``nulls``
+    holds the typed null columns the checks of one suite share."""
     passed, value, scope, viol = ch.final(parts)
 
     def typed(c, kind):
-        return (F.lit(None) if c is None else c).cast(kind)
-
-    fields = [
-        F.lit(suite).alias("suite"),
-        F.lit(ordinal).cast("int").alias("ordinal"),
-        F.lit(ch.check_id).alias("check_id"),
-        F.lit(ch.label).alias("label"),
-        F.lit(ch.kind).alias("kind"),
-        typed(passed, "boolean").alias("passed"),
-        typed(value, MONEY).alias("value"),
-        typed(scope, "bigint").alias("rows_in_scope"),
-        typed(viol, "bigint").alias("violations"),
-    ]
-    return F.struct(*fields)
+        if c is None:
+            if kind not in nulls:
+                nulls[kind] = F.lit(None).cast(kind)
+            return nulls[kind]
+        return c.cast(kind)
+
+    return F.struct(F.lit(ordinal).alias("ordinal"), typed(passed, "boolean").alias("passed"),
+                    typed(value, MONEY).alias("value"), typed(scope, "bigint").alias("rows_in_scope"),
+                    typed(viol, "bigint").alias("violations"))
+
+
+def _catalogue(spark, suite: str, checks: Sequence[Check], ordinals: Sequence[int]) -> DataFrame:
+    """One row per check with its fixed text, keyed by ordinal.
+
+    Its size is the rule list's, never the data's, so it is broadcast."""
+    rows = [(suite, o, ch.check_id, ch.label, ch.kind) for o, ch in zip(ordinals, checks)]
+    return F.broadcast(spark.createDataFrame(
+        rows, "suite string, ordinal int, check_id string, label string, kind string"))
+
+
+def _with_text(computed: DataFrame, suite: str, checks: Sequence[Check], ordinals: Sequence[int],
+               by: Sequence[str] = ()) -> DataFrame:
+    cat = _catalogue(computed.sparkSession, suite, checks, ordinals)
+    return computed.join(cat, "ordinal").select(*by, *RESULT_COLUMNS)
 
 
 def results_from_partials(partials: DataFrame, checks: Sequence[Check], suite: str,
@@ -207,10 +220,21 @@ def results_from_partials(partials: DataFrame, checks: Sequence[Check], suite: s
         if by:
             raise ValueError("segmented suites run one snapshot at a time")
         return _segmented_results(partials, checks, suite, segment, first_ordinal)
-    structs = [_result_struct(suite, first_ordinal + i, ch, {name: F.col(_part_alias(i, name)) for name in ch.parts})
-               for i, ch in enumerate(checks)]
-    out = partials.select(*by, F.inline(F.array(*structs)))
-    return out.select(*by, *RESULT_COLUMNS)
+    ordinals = [first_ordinal + i for i in range(len(checks))]
+    nulls: dict = {}
+    structs = [_result_struct(o, ch, {name: F.col(_part_alias(i, name)) for name in ch.parts}, nulls)
+               for i, (o, ch) in enumerate(zip(ordinals, checks))]
+    computed = partials.select(*by, F.inline(F.array(*structs)))
+    return _with_text(computed, suite, checks, ordinals, by)
+
+
+def _sql_literal(value) -> str:
+    """A segment value as a SQL literal (integers as numbers, text quoted)."""
+    if isinstance(value, bool) or not isinstance(value, (int, str)):
+        raise TypeError(f"segment values are integers or text, not {type(value).__name__}")
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str, segment: str,
@@ -228,18 +252,24 @@ def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str,
     for i, ch in enumerate(checks):
         members.setdefault(ch.segment, []).append(i)
     order = [i for indexes in members.values() for i in indexes]
+    # Each folding aggregate is one SQL expression: the parts are plain
+    # columns here, and one expression per part keeps building a suite of
+    # hundreds of parts cheap.
     aggs = []
     for i in order:
-        here = F.col(segment) == F.lit(checks[i].segment)
+        here = f"`{segment}` = {_sql_literal(checks[i].segment)}"
         for name, (kind, _) in checks[i].parts.items():
             a = _part_alias(i, name)
-            total = F.sum(F.when(here, F.col(a))) if kind in (COUNT, SUM) else F.max(F.when(here, F.col(a)))
-            aggs.append((F.coalesce(total, F.lit(0)) if kind == COUNT else total).alias(a))
+            picked = f"{'sum' if kind in (COUNT, SUM) else 'max'}(CASE WHEN {here} THEN `{a}` END)"
+            aggs.append(F.expr(f"coalesce({picked}, 0L)" if kind == COUNT else picked).alias(a))
     one = partials.agg(*aggs)
-    structs = [_result_struct(suite, first_ordinal + i, checks[i],
-                              {name: F.col(_part_alias(i, name)) for name in checks[i].parts})
-               for i in order]
-    return one.select(F.inline(F.array(*structs))).select(*RESULT_COLUMNS)
+    ordinals = [first_ordinal + i for i in order]
+    nulls: dict = {}
+    structs = [_result_struct(o, checks[i], {name: F.col(_part_alias(i, name)) for name in checks[i].parts},
+                              nulls)
+               for o, i in zip(ordinals, order)]
+    computed = one.select(F.inline(F.array(*structs)))
+    return _with_text(computed, suite, [checks[i] for i in order], ordinals)
 
 
 def run_suite(df: DataFrame, checks: Sequence[Check], suite: str, by: Sequence[str] = (),
