@@ -23,9 +23,22 @@ def _letters(col: int) -> str:
     return out
 
 
-def write_xlsx(path: Path, sheets: dict[str, dict[tuple[int, int], object]]) -> None:
+# Cell styles written when a test asks for them: 0 General, 1 the built-in
+# short date (id 14), 2 a custom date-and-time format, 3 a custom number format
+# with quoted text that only looks like a date.
+STYLES = (f'<styleSheet {NS}><numFmts count="2">'
+          '<numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm"/>'
+          '<numFmt numFmtId="165" formatCode="&quot;days&quot; 0.00"/></numFmts>'
+          '<cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+          '</cellXfs></styleSheet>')
+
+
+def write_xlsx(path: Path, sheets: dict[str, dict[tuple[int, int], object]],
+               styles: dict[tuple[str, int, int], int] | None = None, date1904: bool = False) -> None:
     """A minimal xlsx: text goes to the shared strings except values starting
-    with ``@``, written as inline strings; numbers are written as numbers."""
+    with ``@``, written as inline strings; numbers are written as numbers.
+    ``styles`` gives ``(sheet, row, col)`` a cell style of :data:`STYLES`."""
+    styles = styles or {}
     shared: list[str] = []
     parts = {}
     for i, (name, cells) in enumerate(sheets.items(), start=1):
@@ -40,7 +53,9 @@ def write_xlsx(path: Path, sheets: dict[str, dict[tuple[int, int], object]]) ->
             elif v is None:
                 xml = f'<c r="{ref}"/>'
             else:
-                xml = f'<c r="{ref}"><v>{v}</v></c>'
+                style = styles.get((name, r, c))
+                attr = f' s="{style}"' if style is not None else ""
+                xml = f'<c r="{ref}"{attr}><v>{v}</v></c>'
             rows.setdefault(r, []).append(xml)
         body = "".join(f'<row r="{r}">{"".join(cs)}</row>' for r, cs in sorted(rows.items()))
         parts[f"xl/worksheets/sheet{i}.xml"] = f"<worksheet {NS}><sheetData>{body}</sheetData></worksheet>"
@@ -49,7 +64,10 @@ def write_xlsx(path: Path, sheets: dict[str, dict[tuple[int, int], object]]) ->
                    for i in range(1, len(sheets) + 1))
     strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
     with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}><sheets>{sheet_list}</sheets></workbook>")
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f"<workbook {NS} {RNS}>{pr}<sheets>{sheet_list}</sheets></workbook>")
+        if styles:
+            z.writestr("xl/styles.xml", STYLES)
         z.writestr("xl/_rels/workbook.xml.rels",
                    f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{rels}'
                    "</Relationships>")
@@ -82,6 +100,34 @@ def test_cells_of_every_sheet(spark, book):
     assert {r["sheet_index"] for r in cells.where("sheet = 'GVKI'").collect()} == {1}
 
 
+def test_date_formats():
+    assert W.is_date_format("dd/mm/yyyy") and W.is_date_format("[$-409]mmm-yy")
+    assert W.is_date_format("h:mm:ss")
+    assert not W.is_date_format("#,##0.00") and not W.is_date_format("General")
+    assert not W.is_date_format('"days" 0.00') and not W.is_date_format("[Red]0.00;0.00")
+
+
+def test_serial_numbers_as_dates():
+    assert W.serial_text(45657) == "2024-12-31"
+    assert W.serial_text(45657.5) == "2024-12-31 12:00:00"
+    assert W.serial_text(1) == "1900-01-01" and W.serial_text(59) == "1900-02-28"
+    assert W.serial_text(61) == "1900-03-01"
+    assert W.serial_text(0.75) == "18:00:00"
+    assert W.serial_text(1462, date1904=True) == "1908-01-02"
+    # A value a hair under midnight rounds to the next day, not 23:59:59.99.
+    assert W.serial_text(45657.9999999999) == "2025-01-01"
+
+
+@pytest.mark.parametrize("date1904, day", [(False, "2025-12-31"), (True, "2030-01-01")])
+def test_date_styled_cells(spark, scratch, date1904, day):
+    # Made-up workbook: the same serial number under four cell styles.
+    path = Path(scratch) / "dates.xlsx"
+    write_xlsx(path, {"D": {(1, 1): 46022, (1, 2): 46022, (1, 3): 46022.25, (1, 4): 46022, (2, 2): "@text"}},
+               styles={("D", 1, 2): 1, ("D", 1, 3): 2, ("D", 1, 4): 3, ("D", 2, 2): 1}, date1904=date1904)
+    got = {(r["row"], r["col"]): r["value"] for r in W.read_workbook_cells(spark, str(path)).collect()}
+    assert got == {(1, 1): "46022", (1, 2): day, (1, 3): f"{day} 06:00:00", (1, 4): "46022", (2, 2): "text"}
+
+
 def test_sheet_table_and_columns(spark, book):
     cells = W.read_workbook_cells(spark, book)
     table = W.sheet_table(cells, "List")

@@ -6,8 +6,10 @@ in a ``mapInPandas`` step: one task reads one file, so many workbooks spread
 over the cluster, and everything after the scan (picking a sheet, a block of
 cells, line items) is ordinary DataFrame work.  Rows and columns count from
 1; values stay text as stored (numbers as written, shared and inline strings
-resolved, booleans ``1``/``0``).  Date styles are not applied: a date cell
-holds its serial number.  Cells that hold nothing are not listed.
+resolved, booleans ``1``/``0``).  A number whose cell style shows a date or
+time becomes ISO text (``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS`` with a time of
+day, ``HH:MM:SS`` for a time alone), in the workbook's 1900 or 1904 date
+system.  Cells that hold nothing are not listed.
 
 ``sheet_table`` turns one sheet into a wide table with a header row,
 ``cell_range`` cuts a block with an anchor cell copied to every row, and
@@ -18,6 +20,7 @@ that bundles carry.
 from __future__ import annotations
 
 import io
+from datetime import datetime, timedelta
 import posixpath
 import re
 import zipfile
@@ -58,6 +61,64 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return [_text(si) for si in root.iter(f"{_MAIN}si")]
 
 
+# Built-in number formats that show a date or time (ids 14-22 and 45-47 of
+# the spreadsheet standard's predefined formats).
+BUILTIN_DATE_FORMATS = frozenset({14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47})
+# Parts of a format code that show no date: quoted text, escaped characters
+# and bracketed tags such as colours or locales.
+_FORMAT_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
+_DATE_TOKEN = re.compile(r"[dmyhs]", re.IGNORECASE)
+
+
+def is_date_format(code: str) -> bool:
+    """A custom number format shows a date or time when its first section,
+    without literals, has a day, month, year, hour or second token."""
+    return bool(_DATE_TOKEN.search(_FORMAT_LITERAL.sub("", code.split(";")[0])))
+
+
+def _date_styles(book: zipfile.ZipFile) -> frozenset[int]:
+    """Positions of the cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return frozenset()
+    root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    custom = {int(n.get("numFmtId")): n.get("formatCode") or "" for n in root.iter(f"{_MAIN}numFmt")}
+    xfs = root.find(f"{_MAIN}cellXfs")
+    if xfs is None:
+        return frozenset()
+    out = set()
+    for index, xf in enumerate(xfs.findall(f"{_MAIN}xf")):
+        fmt = int(xf.get("numFmtId") or 0)
+        if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and is_date_format(custom[fmt])):
+            out.add(index)
+    return frozenset(out)
+
+
+def _uses_1904(book: zipfile.ZipFile) -> bool:
+    root = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    pr = root.find(f"{_MAIN}workbookPr")
+    return pr is not None and (pr.get("date1904") or "").lower() in ("1", "true")
+
+
+def serial_text(serial: float, date1904: bool = False) -> str:
+    """A date serial number as ISO text.
+
+    The 1900 system counts 1 for 1900-01-01 and keeps a 29 February 1900 that
+    never was (serial 60), so serials from 61 on count from 1899-12-30; the
+    1904 system counts 0 for 1904-01-01.  Serials under 1 are times of day.
+    """
+    seconds = round(serial * 86400)
+    if 0 <= seconds < 86400:
+        return (datetime.min + timedelta(seconds=seconds)).time().isoformat()
+    if date1904:
+        base = datetime(1904, 1, 1)
+    else:
+        base = datetime(1899, 12, 31) if serial < 60 else datetime(1899, 12, 30)
+    moment = base + timedelta(seconds=seconds)
+    if moment.time() == datetime.min.time():
+        return moment.date().isoformat()
+    return moment.isoformat(sep=" ")
+
+
 def _sheets(book: zipfile.ZipFile) -> list[tuple[str, str]]:
     """``(sheet name, part path)`` in workbook order."""
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
@@ -75,6 +136,7 @@ def workbook_cells(name: str, content: bytes) -> Iterator[tuple]:
     """Cells of one xlsx file as ``(file, sheet, sheet_index, row, col, value)``."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
+        dates, date1904 = _date_styles(book), _uses_1904(book)
         for index, (sheet, part) in enumerate(_sheets(book)):
             with book.open(part) as stream:
                 for _, cell in ElementTree.iterparse(stream):
@@ -89,6 +151,11 @@ def workbook_cells(name: str, content: bytes) -> Iterator[tuple]:
                         value = None
                     elif kind == "s":
                         value = shared[int(v.text)]
+                    elif kind in (None, "n") and int(cell.get("s") or 0) in dates:
+                        try:
+                            value = serial_text(float(v.text), date1904)
+                        except (ValueError, OverflowError):
+                            value = v.text
                     else:
                         value = v.text
                     m = _REF.fullmatch(cell.get("r") or "")
