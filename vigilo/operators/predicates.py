@@ -36,12 +36,12 @@ def as_check(check_id: str, label: str, violation: Column, scope: Column | None
 
 
 def not_equal_to(column: Column | str, value) -> Column:
-    """V4: the column is not the constant (a null is not it)."""
+    """The column is not the constant (a null is not it)."""
     return _never_null(col_of(column) != F.lit(value), True)
 
 
 def outside_domain(column: Column | str, codes: Sequence, numeric: bool = False) -> Column:
-    """V5: the value is not in the code list; a null is outside.  With
+    """The value is not in the code list; a null is outside.  With
     ``numeric`` codes compare as numbers (``6`` and ``06`` are one code)."""
     c = col_of(column)
     inside = code_in(c, codes) if numeric else c.isin(*codes)
@@ -49,23 +49,23 @@ def outside_domain(column: Column | str, codes: Sequence, numeric: bool = False)
 
 
 def not_populated(column: Column | str, blank_is_null: bool = True) -> Column:
-    """V6: the value is null (or blank text when ``blank_is_null``)."""
+    """The value is null (or blank text when ``blank_is_null``)."""
     return is_blank(column) if blank_is_null else col_of(column).isNull()
 
 
 def populated_any(columns: Sequence[str], blank_is_null: bool = True) -> Column:
-    """V7: at least one of the columns expected empty holds a value."""
+    """At least one of the columns expected empty holds a value."""
     filled = [~not_populated(c, blank_is_null) for c in columns]
     return F.coalesce(F.greatest(*filled), F.lit(False)) if len(filled) > 1 else filled[0]
 
 
 def wrong_length(column: Column | str, n: int) -> Column:
-    """V8, row form: the value is not exactly ``n`` characters; null violates."""
+    """The value is not exactly ``n`` characters; null violates."""
     return _never_null(F.length(col_of(column)) != n, True)
 
 
 def differs(a: Column | str, b: Column | str, null_as_zero: bool = False) -> Column:
-    """V9: the two columns disagree; with ``null_as_zero`` nulls compare as 0,
+    """The two columns disagree; with ``null_as_zero`` nulls compare as 0,
     otherwise a null on either side disagrees."""
     x, y = col_of(a), col_of(b)
     if null_as_zero:
@@ -74,7 +74,7 @@ def differs(a: Column | str, b: Column | str, null_as_zero: bool = False) -> Col
 
 
 def date_out_of_bound(column: Column, op: str, reference, on_invalid: str = "pass") -> Column:
-    """V13: the date does not satisfy ``date op reference``.  A null or
+    """The date does not satisfy ``date op reference``.  A null or
     unreadable date passes with ``on_invalid='pass'`` and fails otherwise."""
     ok = compare(column, op, F.lit(reference))
     return _never_null(~ok, on_invalid != "pass")
@@ -82,7 +82,7 @@ def date_out_of_bound(column: Column, op: str, reference, on_invalid: str = "pas
 
 def maturity_inconsistent(kind: Column | str, end: Column, reference, kinds: Sequence[str],
                           next_day_kinds: Sequence[str]) -> tuple[Column, Column]:
-    """V14: ``(kind outside its list, end date wrong for the kind)``.
+    """``(kind outside its list, end date wrong for the kind)``.
 
     Kinds in ``next_day_kinds`` must end on the day after the reference date;
     an unreadable end date of such a kind is wrong."""
@@ -94,7 +94,7 @@ def maturity_inconsistent(kind: Column | str, end: Column, reference, kinds: Seq
 
 
 def presence_mismatch(flag: Column | str, column: Column | str, required: str, forbidden: str) -> Column:
-    """V15: the column is blank although the flag is ``required``, or filled
+    """The column is blank although the flag is ``required``, or filled
     although it is ``forbidden``; other flags pass."""
     f = col_of(flag)
     blank = is_blank(column)
@@ -102,7 +102,7 @@ def presence_mismatch(flag: Column | str, column: Column | str, required: str, f
 
 
 def none_filled(columns: Sequence[str]) -> Column:
-    """V16: every one of the columns is blank."""
+    """Every one of the columns is blank."""
     out = is_blank(columns[0])
     for c in columns[1:]:
         out = out & is_blank(c)
@@ -115,7 +115,7 @@ def none_filled(columns: Sequence[str]) -> Column:
 
 def has_length(check_id: str, label: str, column: Column | str, n: int, scope: Column | None = None,
                ignore_nulls: bool = False, segment: str | None = None) -> C.Check:
-    """V8.  Row form: every in-scope value has ``n`` characters (null
+    """Row form: every in-scope value has ``n`` characters (null
     violates).  With ``ignore_nulls`` the min/max form: the shortest and the
     longest non-null value both have ``n`` characters, which fails when every
     value is null."""
@@ -134,7 +134,7 @@ def has_length(check_id: str, label: str, column: Column | str, n: int, scope: C
 
 def columns_foot(check_id: str, label: str, total: Column | str, parts: Sequence[Column | str],
                  scope: Column | None = None, segment: str | None = None) -> C.Check:
-    """V12: the sum of ``total`` equals the sum of the parts' sums; a column
+    """The sum of ``total`` equals the sum of the parts' sums; a column
     without any value makes the verdict fail.  ``value`` is the difference."""
     def summed(c):
         v = col_of(c).cast(MONEY)
@@ -152,7 +152,7 @@ def columns_foot(check_id: str, label: str, total: Column | str, parts: Sequence
 
 
 def references(df: DataFrame, column: str, ref: DataFrame, ref_column: str) -> DataFrame:
-    """V20: distinct IDs of ``column`` that ``ref`` lacks, both sides cleaned
+    """Distinct IDs of ``column`` that ``ref`` lacks, both sides cleaned
     (``4711.0`` reads as ``4711``, leading zeros kept); blank IDs are ignored.
 
     Both sides are made distinct before the anti join, so a frequent ID costs
