@@ -46,6 +46,23 @@ def test_segmented_suite_evaluates_every_check_including_empty_segments(spark):
     assert [r["ordinal"] for r in sorted(res.values(), key=lambda r: r["ordinal"])] == list(range(1, 11))
 
 
+def test_segments_named_by_text_with_quotes(spark):
+    # Made-up rows for the test: text segment values, one with a quote and a backslash.
+    odd = "o'neil\\x"
+    rows = [("plain", 1), (odd, 2), (odd, None)]
+    df = spark.createDataFrame(rows, "seg string, amount int")
+    checks = [C.row_count("plain.rows", "rows", segment="plain"),
+              C.row_count("odd.rows", "rows", segment=odd),
+              C.all_rows("odd.amount_set", "amount set", F.col("amount").isNotNull(), segment=odd),
+              C.row_count("none.rows", "rows", segment="none")]
+    res = {r["check_id"]: r for r in C.run_suite(df, checks, "t", segment="seg").collect()}
+    assert res["plain.rows"]["value"] == Decimal("1.00") and res["odd.rows"]["value"] == Decimal("2.00")
+    assert (res["odd.amount_set"]["passed"], res["odd.amount_set"]["violations"]) == (False, 1)
+    assert res["none.rows"]["value"] == Decimal("0.00")
+    assert res["odd.amount_set"]["label"] == "amount set" and res["odd.amount_set"]["kind"] == "check"
+    assert {r["suite"] for r in res.values()} == {"t"}
+
+
 def test_unsegmented_suite_by_group(spark):
     checks = [C.row_count("rows", "rows"), C.counts_match("match", "x = tag x", F.col("tag") == "x",
                                                            F.col("key") == "a")]
