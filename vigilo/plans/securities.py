@@ -121,6 +121,30 @@ def _part_scope(p: LinePart) -> Column:
     return scope
 
 
+def _part_sums(line: Line, row_filter: Column | None, small_limit: Column | None = None) -> list[Column]:
+    """One sum per part of a summed line over the rows passing ``row_filter``.
+
+    With ``small_limit``, only rows whose own value is under the limit count.
+    """
+    sums = []
+    for p in line.parts:
+        scope = _part_scope(p)
+        if row_filter is not None:
+            scope = scope & row_filter
+        if small_limit is not None:
+            scope = scope & (fixed_number(p.slot, p.test_scale) < small_limit)
+        sums.append(F.sum(F.when(scope, fixed_number(p.slot, p.scale))))
+    return sums
+
+
+def _combine(parts: Sequence[Column]) -> Column:
+    """A line's value from its part sums: null if any part is null."""
+    total = parts[0]
+    for part in parts[1:]:
+        total = total + part
+    return total.cast(MONEY)
+
+
 def _line_value(line: Line, row_filter: Column | None, small_limit: Column | None = None) -> Column:
     """Aggregate expression of one line over the rows passing ``row_filter``.
 
@@ -133,16 +157,7 @@ def _line_value(line: Line, row_filter: Column | None, small_limit: Column | Non
         if row_filter is not None:
             scope = scope & row_filter
         return F.count_distinct(F.when(scope, F.col(line.distinct))).cast(MONEY)
-    total = None
-    for p in line.parts:
-        scope = _part_scope(p)
-        if row_filter is not None:
-            scope = scope & row_filter
-        if small_limit is not None:
-            scope = scope & (fixed_number(p.slot, p.test_scale) < small_limit)
-        s = F.sum(F.when(scope, fixed_number(p.slot, p.scale)))
-        total = s if total is None else total + s
-    return total.cast(MONEY)
+    return _combine(_part_sums(line, row_filter, small_limit))
 
 
 def line_values(records: DataFrame, lines: Sequence[Line], rejected: Column | None = None,
@@ -152,17 +167,69 @@ def line_values(records: DataFrame, lines: Sequence[Line], rejected: Column | No
     Output: ``line_code, value`` plus ``rejected`` and ``small`` when asked.
     """
     rows = records if "_rt" in records.columns else with_record_keys(records)
+    limit = F.lit(small_limit).cast(MONEY) if small_limit is not None else None
+    counted = {(line.distinct, line.distinct_type) for line in lines if line.distinct}
+    if rejected is not None and len(counted) == 1:
+        return _line_values_by_key(rows, lines, rejected, limit, counted.pop())
     structs = []
     for line in lines:
         fields = [F.lit(line.code).alias("line_code"), _line_value(line, None).alias("value")]
         if rejected is not None:
             fields.append(_line_value(line, rejected).alias("rejected"))
-        if small_limit is not None:
-            fields.append(_line_value(line, None, F.lit(small_limit).cast(MONEY)).alias("small"))
+        if limit is not None:
+            fields.append(_line_value(line, None, limit).alias("small"))
         structs.append(F.struct(*fields))
     return rows.agg(F.array(*structs).alias("_lines")).select(F.inline("_lines"))
 
 
+def _line_values_by_key(rows: DataFrame, lines: Sequence[Line], rejected: Column,
+                        limit: Column | None, counted: tuple[str, str]) -> DataFrame:
+    """``line_values`` with the rejected part, as two aggregations.
+
+    Counting distinct keys over all rows and over the rejected rows would be
+    two distinct aggregates, which Spark evaluates by copying every row once
+    per aggregate.  Instead the rows are first grouped by the counted key (null
+    outside its record type), summing every part and marking keys with a
+    rejected row; partial aggregation runs before the shuffle, so a hot key
+    and the null key each leave a task as one row.  The second aggregation
+    adds the part sums (decimal sums are exact in any order), counts the keys
+    and counts the marked ones.
+    """
+    column, record_type = counted
+    variants = [("value", None, None), ("rejected", rejected, None)]
+    if limit is not None:
+        variants.append(("small", None, limit))
+    first, names = [], {}
+    for i, line in enumerate(lines):
+        if line.distinct:
+            continue
+        for variant, row_filter, small in variants:
+            aliases = [f"_l{i}_{variant}_{j}" for j in range(len(line.parts))]
+            first += [c.alias(a) for c, a in zip(_part_sums(line, row_filter, small), aliases)]
+            names[(i, variant)] = aliases
+    first.append(F.max(rejected).alias("_key_rejected"))
+    key = F.when(is_type(record_type), F.col(column)).alias("_key")
+    per_key = rows.groupBy(key).agg(*first)
+    in_scope = F.col("_key").isNotNull()
+    structs = []
+    for i, line in enumerate(lines):
+        fields = [F.lit(line.code).alias("line_code")]
+        for variant, _, small in variants:
+            if not line.distinct:
+                value = _combine([F.sum(a) for a in names[(i, variant)]])
+            elif (line.distinct, line.distinct_type) != counted:
+                raise ValueError(f"line {line.code}: one counted key per report")
+            elif variant == "value":
+                value = F.count("_key").cast(MONEY)
+            elif variant == "rejected":
+                value = F.count_if(in_scope & F.coalesce(F.col("_key_rejected"), F.lit(False))).cast(MONEY)
+            else:
+                value = F.lit(0).cast(MONEY)
+            fields.append(value.alias(variant))
+        structs.append(F.struct(*fields))
+    return per_key.agg(F.array(*structs).alias("_lines")).select(F.inline("_lines"))
+
+
 def securities_line_items_of(records: DataFrame, report_dt, snapshot_dt) -> DataFrame:
     """The eight report lines from every record of one snapshot."""
     snap = snapshot_scan(records, report_dt, snapshot_dt)
