@@ -39,6 +39,7 @@ CASES = {
     "duplicate_load_rows": (securities.duplicate_load_rows, securities.DUPLICATE_LOAD_ROWS_SQL),
     "rejection_keys_clean": (securities.rejection_keys_clean, securities.REJECTION_KEYS_CLEAN_SQL),
     "breakdown_by_currency": (securities.breakdown_by_currency, securities.BREAKDOWN_BY_CURRENCY_SQL),
+    "securities_breakdowns": (securities.securities_breakdowns, securities.SECURITIES_BREAKDOWNS_SQL),
     "operation_code_counts": (securities.operation_code_counts, securities.OPERATION_CODE_COUNTS_SQL),
     "slot_totals": (securities.slot_totals, securities.SLOT_TOTALS_SQL),
     "securities_key_reconciliation": (reconciliation.securities_key_reconciliation,

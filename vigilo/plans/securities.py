@@ -532,14 +532,31 @@ def securities_suite_of(records: DataFrame, report_dt, snapshot_dt) -> DataFrame
     return res.withColumn("suite", F.concat(F.lit("securities "), F.split("check_id", r"\.")[0]))
 
 
-def securities_breakdowns_of(records: DataFrame, report_dt, snapshot_dt) -> dict[str, DataFrame]:
+# Breakdowns written with the securities suite: (name, record type, key slot,
+# money slot or None for a row count only).
+BREAKDOWNS = (
+    ("4140151_rows_by_slot9", "4140151", "slot9", None),
+    ("4140153_rows_by_slot9", "4140153", "slot9", None),
+    ("4141051_by_slot6", "4141051", "slot6", "slot7"),
+)
+
+
+def securities_breakdowns_of(records: DataFrame, report_dt, snapshot_dt) -> DataFrame:
+    """Every breakdown of :data:`BREAKDOWNS` in one scan and one aggregation.
+
+    Output ``breakdown, key, rows, amount``: rows per trimmed key value (null
+    is a group) and, where a money slot is named, its total.  Each row carries
+    at most one tagged entry, as the breakdowns' record types differ, so no row
+    is copied; the aggregation combines map-side before its one shuffle.
+    """
     snap = with_record_keys(snapshot_scan(records, report_dt, snapshot_dt))
-    return {
-        "4140151_rows_by_slot9": breakdown(snap.where(is_type("4140151")), strip("slot9"), None, "slot9"),
-        "4140153_rows_by_slot9": breakdown(snap.where(is_type("4140153")), strip("slot9"), None, "slot9"),
-        "4141051_by_slot6": breakdown(snap.where(is_type("4141051")), strip("slot6"),
-                                      fixed_number("slot7", 2), "slot6"),
-    }
+    entries = [F.when(is_type(rt), F.struct(F.lit(name).alias("breakdown"), strip(key).alias("key"),
+                                            (fixed_number(money, 2) if money else F.lit(None))
+                                            .cast(MONEY).alias("measure")))
+               for name, rt, key, money in BREAKDOWNS]
+    tagged = snap.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return (tagged.groupBy(F.col("e.breakdown").alias("breakdown"), F.col("e.key").alias("key"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("e.measure").cast(MONEY).alias("amount")))
 
 
 # --------------------------------------------------------------------------
@@ -684,6 +701,12 @@ def duplicate_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_load_rows_of(_records(spark, data_dir))
 
 
+def securities_breakdowns(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
+                           snapshot_dt=defaults.SNAPSHOT_DT) -> DataFrame:
+    """The suite's breakdowns of one snapshot, without writing them."""
+    return securities_breakdowns_of(_records(spark, data_dir), report_dt, snapshot_dt)
+
+
 def securities_records_suite(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
                              snapshot_dt=defaults.SNAPSHOT_DT, out_dir: str | None = None) -> DataFrame:
     """Run the 80-entry suite, write results, per-type summary, breakdowns and
@@ -693,8 +716,8 @@ def securities_records_suite(spark: SparkSession, data_dir: str, report_dt=defau
     results = securities_suite_of(records, report_dt, snapshot_dt)
     report = files.write_report({"results": results}, f"{folder}/report")
     written = spark.read.parquet(f"{report}/results")
-    parts = {"summary": C.summarize(written)}
-    parts.update(securities_breakdowns_of(records, report_dt, snapshot_dt))
+    parts = {"summary": C.summarize(written),
+             "breakdowns": securities_breakdowns_of(records, report_dt, snapshot_dt)}
     writes = [lambda n=name, d=df: d.write.mode("errorifexists").parquet(f"{report}/{n}")
               for name, df in parts.items()]
     writes.append(lambda: snapshot_csv_export_of(records, report_dt, snapshot_dt, f"{folder}/export"))
@@ -799,6 +822,19 @@ SELECT {_strip_sql('slot6')} AS slot6, count(*) AS rows,
 FROM r WHERE rt = 4141051 GROUP BY 1
 """
 
+SECURITIES_BREAKDOWNS_SQL = f"""
+WITH r AS ({_SNAPSHOT_SQL})
+SELECT '4140151_rows_by_slot9' AS breakdown, {_strip_sql('slot9')} AS key, count(*) AS rows,
+       CAST(NULL AS DECIMAL(38,2)) AS amount
+FROM r WHERE rt = 4140151 GROUP BY 2
+UNION ALL
+SELECT '4140153_rows_by_slot9', {_strip_sql('slot9')}, count(*), CAST(NULL AS DECIMAL(38,2))
+FROM r WHERE rt = 4140153 GROUP BY 2
+UNION ALL
+SELECT '4141051_by_slot6', {_strip_sql('slot6')}, count(*), CAST(sum({_fixed_sql('slot7', 2)}) AS DECIMAL(38,2))
+FROM r WHERE rt = 4141051 GROUP BY 2
+"""
+
 OPERATION_CODE_COUNTS_SQL = f"""
 WITH r AS ({_SNAPSHOT_SQL})
 SELECT count(*) FILTER (WHERE {_code_sql('slot5')} = 6) AS purchases,
