@@ -4,6 +4,7 @@ tables and on the small table copy with nulls, repeats and repeated keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duckdb_rows, normalise
 from vigilo.plans import credit, exposures, instruments, ledger, payments, reconciliation, securities
@@ -71,3 +72,14 @@ def test_job_matches_sql(spark, request, name, folder):
     got = normalise(tuple(r) for r in job(spark, data_dir).collect())
     want = normalise(duckdb_rows(data_dir, sql))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_month_end_summary_from_its_parts_matches_the_ledger(spark, request, scratch, folder):
+    data_dir = request.getfixturevalue(folder)
+    written = ledger.month_end_validation(spark, data_dir, out_dir=f"{scratch}/month_end")
+    direct = ledger.ledger_check_summary(spark, data_dir)
+    got = sorted(tuple(r) for r in written.collect())
+    assert got == sorted(tuple(r) for r in direct.collect())
+    assert len(got) == 1 + len(ledger.REFERENTIAL_CHECKS) + len(ledger.ROW_CHECKS)
+    assert written.where(F.col("passed").isNull()).count() == 0

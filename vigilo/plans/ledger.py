@@ -160,6 +160,13 @@ def ledger_check_summary_of(ledger: DataFrame, accounts: DataFrame, parties: Dat
                .groupBy(F.concat(F.lit("missing_"), F.col("kind")).alias("check"))
                .agg(F.count(F.lit(1)).alias("issues")))
     rows_n = ledger_row_checks_of(ledger, period, currencies).select("check", F.col("violations").alias("issues"))
+    return _summary_lines(split, accounts_n, party_n, rows_n)
+
+
+def _summary_lines(split: DataFrame, accounts_n: DataFrame, party_n: DataFrame,
+                   rows_n: DataFrame) -> DataFrame:
+    """Every check in its fixed order with its issue count (0 when absent)."""
+    spark = split.sparkSession
     names = [PERIOD_CHECK, *REFERENTIAL_CHECKS, *ROW_CHECKS]
     frame = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "ordinal int, check string")
     found = split.unionByName(accounts_n).unionByName(party_n).unionByName(rows_n)
@@ -178,17 +185,36 @@ def month_end_validation_of(ledger: DataFrame, accounts: DataFrame, parties: Dat
     ``period_split``.
     """
     parts = {
-        "summary": ledger_check_summary_of(ledger, accounts, parties, period, currencies),
         "period_split": ledger_period_split_of(ledger, period),
         "missing_accounts": ledger_missing_accounts_of(ledger, accounts, period),
         "missing_parties": ledger_missing_parties_of(ledger, parties, period),
         "violations": ledger_violation_detail_of(ledger, period, currencies),
         "implied_fx": ledger_implied_fx_of(ledger, period),
     }
+    run_at = run_at or dt.datetime.now(dt.timezone.utc)
     folder = files.write_report(parts, out_dir, run_at)
+    files.write_report({"summary": summary_of_report(ledger.sparkSession, folder)}, out_dir, run_at)
     return ledger.sparkSession.read.parquet(f"{folder}/summary")
 
 
+def summary_of_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The check summary counted from a report's written parts.
+
+    The same counts as :func:`ledger_check_summary_of`, without reading the
+    ledger again: one row check's count is its number of violation rows.
+    """
+    def part(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    split = part("period_split").select(F.lit(PERIOD_CHECK).alias("check"), F.col("out_period").alias("issues"))
+    accounts_n = part("missing_accounts").agg(F.lit("missing_accounts").alias("check"),
+                                              F.count(F.lit(1)).alias("issues"))
+    party_n = (part("missing_parties").groupBy(F.concat(F.lit("missing_"), F.col("kind")).alias("check"))
+               .agg(F.count(F.lit(1)).alias("issues")))
+    rows_n = part("violations").groupBy("check").agg(F.count(F.lit(1)).alias("issues"))
+    return _summary_lines(split, accounts_n, party_n, rows_n)
+
+
 # --------------------------------------------------------------------------
 # Jobs of (spark, data_dir)
 
