@@ -8,8 +8,8 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-WHITE = np.zeros(256, bool)
-WHITE[[9, 10, 11, 12, 13, 32]] = True
+WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NOT_PLAIN = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,8 +43,8 @@ def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words between ASCII white space, A-Z taken as lower case."""
+def word_hashes(text: str, separators: np.ndarray = WHITE) -> np.ndarray:
+    """Hashes of the words between ``separators``, A-Z taken as lower case."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(WHITE[data], prepend=True, append=True))
+    edges = np.flatnonzero(np.diff(separators[data], prepend=True, append=True))
     return slice_hashes(prefix_hashes(data), edges[::2], edges[1::2])

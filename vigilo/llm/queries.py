@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.llm import decontamination, personal_data, quality_rules, url_filter
+from vigilo.llm import (decontamination, near_duplicates, packing, personal_data, quality_model, quality_rules, toxicity,
+                        url_filter, web_archive)
 
 # Addresses that crawls leave out or keep, as (host, path prefix, verdict).
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -34,3 +37,29 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its text statistics and the verdict of the quality rules."""
     return quality_rules.quality_report(table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every piece of every document with its place in the training sequences."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, sf_dir, "documents"), vocabulary)
+
+
+def archive_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The metadata and plain-text records of every page."""
+    return web_archive.derive_records(table(spark, sf_dir, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of texts that share four fifths of their word pairs."""
+    return near_duplicates.near_duplicates(table(spark, sf_dir, "documents"), words_each=2)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the probability that it is toxic."""
+    return toxicity.toxicity_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the probability that it is of good quality."""
+    return quality_model.quality_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
