@@ -144,4 +144,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their columns unchanged."""
     judged = judge_quality(docs, statistics="__quality", rejected_by="__rejected_by")
-    return judged.where(F.col("__rejected_by").isNull()).drop("__quality", "__rejected_by")
+    # The row number keeps the optimizer from moving the filter below the statistics,
+    # where it would repeat their whole computation once per use.
+    numbered = judged.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where(F.col("__rejected_by").isNull() & (F.col("__row") >= 0)).select(*docs.columns)
