@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.llm import (decontamination, near_duplicates, packing, personal_data, quality_model, quality_rules, toxicity,
-                        url_filter, web_archive)
+from vigilo.llm import (decontamination, near_duplicates, packing, personal_data, quality_model, quality_rules,
+                        repeated_passages, toxicity, url_filter, web_archive)
 
 # Addresses that crawls leave out or keep, as (host, path prefix, verdict).
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the probability that it is of good quality."""
     return quality_model.quality_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with what is left of it without passages that occur elsewhere."""
+    return repeated_passages.remove_repeated_passages(table(spark, sf_dir, "documents"))
