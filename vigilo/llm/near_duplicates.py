@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from vigilo.llm.components import connected_components
 from vigilo.llm.hashing import mix, word_hashes
+from vigilo.llm.joins import join_keys
 
 COORDINATES = 32
 MATCHES = 15
@@ -81,7 +82,9 @@ def post_prefixes(classes: DataFrame) -> DataFrame:
     shared = values.groupBy("value").count().where("count > 1")
     ranked = values.join(shared, "value").groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("count", "value"))).alias("shared")).where(F.size("shared") >= MATCHES)
-    prefix = ranked.select("node", F.transform("shared", lambda s: s["value"]).alias("signature"),
+    # Half of each value's bits are enough to compare two signatures, and halve what travels.
+    compact = F.transform("shared", lambda s: s["value"].bitwiseAND(F.lit(2**31 - 1)).cast("int"))
+    prefix = ranked.select("node", compact.alias("signature"),
                            F.slice("shared", 1, F.size("shared") - (MATCHES - 1)).alias("prefix"))
     return prefix.select("node", "signature", F.explode("prefix.value").alias("value"))
 
@@ -138,9 +141,9 @@ def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_each: i
                 shingles(text or "", words_each).view(np.int64) for text in batch["text"]]})
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = nodes.join(classes.select("node", "row_key"), "node")
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(rows, "row_key").select("node", "text")
-    sets = texts.mapInPandas(full_sets, "node long, found array<long>").groupBy("node").agg(F.first("found").alias("found"))
+    rows = nodes.join(classes.select("node", "row_key"), "node").checkpoint()
+    texts = join_keys(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), rows, "row_key")
+    sets = texts.select("node", "text").mapInPandas(full_sets, "node long, found array<long>").groupBy("node").agg(F.first("found").alias("found"))
     sets = sets.checkpoint()
     joined = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
     both = F.size(F.array_intersect("in_a", "in_b"))
@@ -186,7 +189,7 @@ def keep_one_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
         F.count("*").alias("__rows")).checkpoint()
     once, repeated = kept.where("__rows = 1"), kept.where("__rows > 1")
     same = F.col("doc_id").eqNullSafe(F.col("__kept_id"))
-    result = docs.join(once, same, "left_semi")
+    result = join_keys(docs, once, same, "left_semi")
     if not repeated.isEmpty():
         result = result.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
     return result
