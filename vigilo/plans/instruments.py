@@ -17,11 +17,10 @@ from ..functions import MONEY
 from ..operators import checks as C
 from ..sources.tables import read_table, snapshot_scan
 from . import defaults
-from .codes import expand
 
-INSTRUMENT_TYPES = expand("1-24 29-31")
+INSTRUMENT_TYPES = (*range(1, 25), 29, 30, 31)
 # Types that need the descriptive-data code.
-DESCRIBED_TYPES = expand("5 17-18 20-24 29")
+DESCRIBED_TYPES = (5, 17, 18, 20, 21, 22, 23, 24, 29)
 INTERNAL_RISK = ("105", "205", "305", "405", "505")
 MARKETS = ("CR", "CO")
 YES_NO = ("SI", "NO")

@@ -125,17 +125,16 @@ def ledger_violation_detail_of(ledger: DataFrame, period,
 
 
 def ledger_row_checks_of(ledger: DataFrame, period, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
-    """Violations per row check, for checks with at least one violation.
+    """Violations per row check, one row for each of the eight checks.
 
     All eight counts come from one aggregation over the in-period rows.
     """
     rows = in_period_rows(ledger, period)
     rules = row_rules(period, currencies)
     counts = rows.agg(*[F.count_if(F.coalesce(bad, F.lit(False))).alias(name) for name, bad in rules])
-    stacked = counts.select(F.explode(F.array(*[
+    return counts.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check"), F.col(name).alias("violations")) for name, _ in rules
     ])).alias("r")).select("r.check", "r.violations")
-    return stacked.where(F.col("violations") > 0)
 
 
 def ledger_implied_fx_of(ledger: DataFrame, period) -> DataFrame:
@@ -151,7 +150,6 @@ def ledger_implied_fx_of(ledger: DataFrame, period) -> DataFrame:
 def ledger_check_summary_of(ledger: DataFrame, accounts: DataFrame, parties: DataFrame, period,
                             currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """One line per check: the period check, three referential, eight row checks."""
-    spark = ledger.sparkSession
     split = ledger_period_split_of(ledger, period).select(
         F.lit(PERIOD_CHECK).alias("check"), F.col("out_period").alias("issues"))
     accounts_n = ledger_missing_accounts_of(ledger, accounts, period).agg(
@@ -249,9 +247,15 @@ def ledger_implied_fx(spark: SparkSession, data_dir: str, period=defaults.REPORT
     return ledger_implied_fx_of(_ledger(spark, data_dir), period)
 
 
-def ledger_check_summary(spark: SparkSession, data_dir: str, period=defaults.REPORT_DT) -> DataFrame:
-    return ledger_check_summary_of(_ledger(spark, data_dir), read_table(spark, data_dir, "gl_accounts"),
-                                   read_table(spark, data_dir, "ledger_parties"), period)
+def ledger_check_summary(spark: SparkSession, data_dir: str, period=defaults.REPORT_DT,
+                         out_dir: str | None = None) -> DataFrame:
+    """The check summary, written with the violation details as a time-stamped report."""
+    ledger = _ledger(spark, data_dir)
+    summary = ledger_check_summary_of(ledger, read_table(spark, data_dir, "gl_accounts"),
+                                      read_table(spark, data_dir, "ledger_parties"), period)
+    folder = files.write_report({"summary": summary, "details": ledger_violation_detail_of(ledger, period)},
+                          out_dir or run_dir(spark, "ledger_check_summary"))
+    return spark.read.parquet(f"{folder}/summary")
 
 
 def month_end_validation(spark: SparkSession, data_dir: str, period=defaults.REPORT_DT,
@@ -363,7 +367,7 @@ WITH r AS ({_RULE_ROWS_SQL})
     f"SELECT '{name}' AS \"check\", {_EVIDENCE_SQL} FROM r WHERE {cond}" for name, cond in _ROW_RULES_SQL)
 
 LEDGER_ROW_CHECKS_SQL = f"""
-SELECT "check", violations FROM ({_ROW_COUNTS_SQL}) WHERE violations > 0
+SELECT "check", violations FROM ({_ROW_COUNTS_SQL})
 """
 
 LEDGER_IMPLIED_FX_SQL = f"""

@@ -25,7 +25,7 @@ from ..session import run_dir
 from ..sources import files
 from ..sources.tables import read_table, snapshot_scan
 from . import defaults
-from .codes import COUNTRY, COUNTRY_EXT, PROVINCE, expand
+from .codes import COUNTRY, COUNTRY_EXT, PROVINCE
 from .securities import export_name, type_number
 
 FAIL = "fail"
@@ -79,8 +79,10 @@ class _Type:
                                  segment=self.t))
 
 
-def _runs(text: str):
-    return expand(text)
+def _runs(text: str) -> tuple[int, ...]:
+    """Numbers and inclusive ranges: ``"1-3 7"`` is 1, 2, 3, 7."""
+    ranges = [[int(end) for end in token.split("-")] for token in text.split()]
+    return tuple(n for ends in ranges for n in range(ends[0], ends[-1] + 1))
 
 
 def _with_keys(t: _Type, rapp_length: bool = True) -> _Type:

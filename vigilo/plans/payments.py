@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from ..functions import MONEY
 from ..operators import checks as C
+from ..session import run_dir
+from ..sources.files import write_result
 from ..sources.tables import as_date, read_table, snapshot_scan
 from . import defaults
 from . import payment_rules as R
@@ -381,11 +383,12 @@ def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_accounts_suite(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
                            snapshot_dt=defaults.SNAPSHOT_DT, entity: str = defaults.ENTITY,
-                           period: str = defaults.PERIOD) -> DataFrame:
-    """Table 1: eight entries of verdicts and one figure, in entry order."""
+                           period: str = defaults.PERIOD, out_dir: str | None = None) -> DataFrame:
+    """Table 1: eight entries of verdicts and one figure, written and returned in entry order."""
     res = payment_suite_of(_figures(spark, data_dir), "1", report_dt, snapshot_dt, entity, period)
-    return res.select(F.col("ordinal").alias("entry"), F.col("passed").alias("verdict"),
-                      F.when(F.col("kind") == "figure", F.col("value")).alias("figure"))
+    entries = res.select(F.col("ordinal").alias("entry"), F.col("passed").alias("verdict"),
+                         F.when(F.col("kind") == "figure", F.col("value")).alias("figure"))
+    return write_result(entries, "entry", f"{out_dir or run_dir(spark, 'payment_accounts_suite')}/results")
 
 
 def payment_cards_suite(spark: SparkSession, data_dir: str) -> DataFrame:

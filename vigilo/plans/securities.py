@@ -638,9 +638,11 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def securities_line_items(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
-                          snapshot_dt=defaults.SNAPSHOT_DT) -> DataFrame:
-    """Eight report lines from every record of the snapshot."""
-    return securities_line_items_of(_records(spark, data_dir), report_dt, snapshot_dt)
+                          snapshot_dt=defaults.SNAPSHOT_DT, out_dir: str | None = None) -> DataFrame:
+    """Eight report lines from every record of the snapshot, written as a result table."""
+    lines = securities_line_items_of(_records(spark, data_dir), report_dt, snapshot_dt)
+    folder = out_dir or run_dir(spark, "securities_line_items")
+    return files.write_result(lines, lines.columns[0], f"{folder}/lines")
 
 
 def securities_variance_job(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -146,15 +147,24 @@ def export_partitions(df: DataFrame, name_col, path: str) -> None:
 
 
 def stage_once(df: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
-    """Save a narrow copy of ``df`` at ``path`` unless one is already there.
+    """Save a narrow copy of ``df`` below ``path`` unless a complete one is already there.
 
-    An existing copy is reused unchanged; nothing is rewritten.  Returns the
-    staged rows, read back from storage.
+    Every attempt writes to a folder of its own, and only complete copies are
+    read, so a write that broke off never passes for the snapshot.
     """
     spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.select(*columns).write.mode("ignore").parquet(path)
-    return spark.read.parquet(path)
+    copies = sorted(list_dirs(spark, path)) if path_exists(spark, path) else []
+    complete = next((copy for copy in copies if path_exists(spark, f"{path}/{copy}/_SUCCESS")), None)
+    if complete is None:
+        complete = f"copy-{uuid.uuid4().hex}"
+        df.select(*columns).write.mode("errorifexists").parquet(f"{path}/{complete}")
+    return spark.read.parquet(f"{path}/{complete}")
+
+
+def write_result(df: DataFrame, order: str, path: str) -> DataFrame:
+    """Write a result table as CSV with a header, in ``order``, and return it as written."""
+    df.orderBy(order).write.mode("errorifexists").options(**EXACT_CSV).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**EXACT_CSV).csv(path).orderBy(order)
 
 
 def write_bundle(tables: Mapping[str, DataFrame | T.StructType | None], path: str,
