@@ -32,6 +32,7 @@ from vigilo.llm.joins import join_keys
 COORDINATES = 32
 MATCHES = 15
 LIST_PART = 1000
+BUNDLE_ROWS = 5000
 LEADERS_TRIED = 3
 
 
@@ -78,12 +79,13 @@ def sketch(docs: DataFrame, words_each: int) -> DataFrame:
 
 def post_prefixes(classes: DataFrame) -> DataFrame:
     """(value, node, signature) for the rarest shared values of each node, enough to meet every match."""
-    values = classes.select("node", F.explode("signature").alias("value"))
+    values = classes.select("node", F.posexplode("signature").alias("at", "value"))
     shared = values.groupBy("value").count().where("count > 1")
     ranked = values.join(shared, "value").groupBy("node").agg(
-        F.array_sort(F.collect_list(F.struct("count", "value"))).alias("shared")).where(F.size("shared") >= MATCHES)
-    # Half of each value's bits are enough to compare two signatures, and halve what travels.
-    compact = F.transform("shared", lambda s: s["value"].bitwiseAND(F.lit(2**31 - 1)).cast("int"))
+        F.array_sort(F.collect_list(F.struct("count", "value", "at"))).alias("shared")).where(F.size("shared") >= MATCHES)
+    # To compare signatures 26 bits of each value and its coordinate are enough, and halve what travels.
+    compact = F.transform("shared", lambda s: (
+        s["value"].bitwiseAND(F.lit(2**26 - 1)) * COORDINATES + s["at"]).cast("int"))
     prefix = ranked.select("node", compact.alias("signature"),
                            F.slice("shared", 1, F.size("shared") - (MATCHES - 1)).alias("prefix"))
     return prefix.select("node", "signature", F.explode("prefix.value").alias("value"))
@@ -117,20 +119,28 @@ def unconnected_pairs(postings: DataFrame) -> DataFrame:
         "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node",
         "component", "signature", "prefix")
 
-    def compare(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        value, low, high = key
-        nodes, groups = block["node"].to_numpy(), block["component"].to_numpy()
-        part = block["part"].to_numpy()
-        sets = [set(s.tolist()) for s in block["signature"]]
-        prefixes = [set(p.tolist()) for p in block["prefix"]]
-        pairs = []
-        for i in range(len(block)):
-            for j in np.flatnonzero((groups[i + 1:] != groups[i]) & ((part[i + 1:] != part[i]) | (low == high))) + i + 1:
-                if len(sets[i] & sets[j]) >= MATCHES and min(prefixes[i] & prefixes[j]) == value:
-                    pairs.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
+    # Most lists are short, so thousands of rows are handed over at a time.
+    bundles = postings.count() // BUNDLE_ROWS + 1
+    bundled = blocks.withColumn("bundle", F.pmod(F.xxhash64("value", "low", "high"), F.lit(bundles)))
+
+    def compare(bundle: pd.DataFrame) -> pd.DataFrame:
+        nodes, groups, parts = (bundle[name].to_numpy() for name in ("node", "component", "part"))
+        # Coordinates without a shared value keep a number that no other node has.
+        table = np.repeat(-1 - np.arange(len(bundle), dtype=np.int32)[:, None], COORDINATES, axis=1)
+        for row, values in zip(table, bundle["signature"], strict=True):
+            row[values % COORDINATES] = values
+        prefixes, pairs = bundle["prefix"].to_numpy(), []
+        for (value, low, high), rows in bundle.groupby(["value", "low", "high"]).indices.items():
+            for at, i in enumerate(rows[:-1]):
+                other = rows[at + 1:]
+                agree = (table[other] == table[i]).sum(1) >= MATCHES
+                agree &= (groups[other] != groups[i]) & ((parts[other] != parts[i]) | (low == high))
+                for j in other[agree]:
+                    if min(set(prefixes[i]).intersection(prefixes[j])) == value:
+                        pairs.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
-    return blocks.groupBy("value", "low", "high").applyInPandas(compare, "a long, b long")
+    return bundled.groupBy("bundle").applyInPandas(compare, "a long, b long")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_each: int, percent: int) -> DataFrame:
