@@ -51,6 +51,18 @@ def test_credit_stream_resumes_without_double_counting(spark, scratch):
     assert by[(D2, 3)] == (Decimal("0.00"), 0)
 
 
+def test_credit_stream_rounds_after_the_last_batch(spark, scratch):
+    # Made-up amounts below half a cent: only their sum rounds up to a cent.
+    landing = f"{scratch}/landing"
+    files = [[(f"{n}.xml", "T1M:BBK_ANCRDT_FNNCL_C", 0, None, "I1", "0.004", None, D1)] for n in range(3)]
+    for n, rows in enumerate(files):
+        _land(_obs(spark, rows), landing, str(n))
+    streamed = credit_controls.run_until_caught_up(spark, landing, f"{scratch}/state", files_per_batch=1)
+    whole = credit.controls_of(_obs(spark, sum(files, [])), ["report_dt"])
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect()))
+    assert streamed.where("control = 4").first()["value"] == Decimal("0.01")
+
+
 def _figures(spark, rows):
     schema = ("entidad string, periodo string, cuadro string, epigrafe bigint, geo string, pais_terminal string, "
               "desglose_regimen string, instrumento_pago string, mcc string, num_operaciones bigint, "

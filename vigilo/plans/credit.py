@@ -59,12 +59,15 @@ def amount_malformed(c: str) -> Column:
 
 
 def control_aggregates() -> list[tuple[int, Column, Column]]:
-    """``(control, value aggregate, rejected aggregate)`` for the seven controls."""
+    """``(control, value aggregate, rejected aggregate)`` for the seven controls.
+
+    Amount sums keep all decimals, so that sums of parts can be added before
+    they are rounded."""
     fin = dataset_is(FINANCIAL)
     zero = F.lit(0).cast("bigint")
 
     def amount_sum(c):
-        return F.coalesce(F.sum(F.when(fin, amount_value(c))), F.lit(0)).cast(MONEY)
+        return F.coalesce(F.sum(F.when(fin, amount_value(c))), F.lit(0)).cast(AMOUNT_KIND)
 
     return [
         (1, F.count_if(dataset_is(ENTITY) & filled("cp_id")), zero),
