@@ -18,7 +18,7 @@ def _cells(spark):
 
 
 def test_line_items_per_form(spark):
-    out = {(r["form"], r["id_number"]): r for r in risk_forms.risk_form_inputs_of(_cells(spark)).collect()}
+    out = {(r["form"], r["id_number"]): r for r in risk_forms.risk_form_inputs_of(_cells(spark), "1001").collect()}
     # Row 44 lies inside the band, so its billing date is also a (non-zero) amount line.
     assert sorted(out) == [("GVKI", 1), ("GVKI", 2), ("GVKI", 3), ("GVKIP", 1), ("GVKIP", 2), ("GVKIP", 3),
                            ("SAKI", 1), ("SAKI", 2)]
@@ -40,7 +40,7 @@ def test_reconciliation_by_totals_and_lines(spark, scratch):
     with open(path, "w", encoding="utf-8") as f:
         f.write(xml)
     fields = risk_forms.read_form_fields(spark, path)
-    items = risk_forms.risk_form_inputs_of(_cells(spark))
+    items = risk_forms.risk_form_inputs_of(_cells(spark), "1001")
     totals, lines = risk_forms.risk_form_reconciliation_of(fields, items)
     t = {r["form"]: r for r in totals.collect()}
     assert t["SAKI"]["match"] and t["SAKI"]["submitted"] == Decimal("-8.00")
@@ -48,3 +48,17 @@ def test_reconciliation_by_totals_and_lines(spark, scratch):
     diff = {(r["form"], r["pos"]) for r in lines.collect()}
     assert diff == {("GVKI", "030"), ("GVKIP", "007"), ("GVKIP", "270")}
     assert t["GVKI"]["input"] == Decimal("1500.00") + Decimal("20241231.00")
+
+
+def test_last_form_and_position_count_and_absent_is_zero(spark, scratch):
+    # Made-up submission for the test: SAKI is submitted twice, position 100 twice, 300 is 0 and has no source.
+    xml = ('<WIDAT><FORMULAR name="SAKI"><FELD pos="100">7</FELD></FORMULAR><FORMULAR name="SAKI">'
+           '<FELD pos="100">1</FELD><FELD pos="100">-12</FELD><FELD pos="200">4</FELD><FELD pos="300">0</FELD>'
+           '</FORMULAR></WIDAT>')
+    path = f"{scratch}/repeated.xml"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(xml)
+    items = risk_forms.risk_form_inputs_of(_cells(spark), "1001").where("form = 'SAKI'")
+    totals, lines = risk_forms.risk_form_reconciliation_of(risk_forms.read_form_fields(spark, path), items)
+    assert lines.count() == 0
+    assert totals.first()["submitted"] == Decimal("-7.00")

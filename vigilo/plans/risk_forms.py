@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from ..functions.text import strip, zero_pad
 from ..operators import relational as R
 
-ENTITY = "1001"
 LINE_COL, AMOUNT_COL = 5, 6
 # (form, first row, last row, row of the billing date or None)
 LAYOUTS = (("GVKI", 5, 44, 44), ("GVKIP", 5, 44, 44), ("SAKI", 5, 65, None))
@@ -64,7 +63,7 @@ def _dates(cells: DataFrame) -> DataFrame:
                     F.date_format(F.try_to_date(raw, "yyyyMMdd"), "dd/MM/yyyy").alias("date_bil")))
 
 
-def risk_form_inputs_of(cells: DataFrame, entity: str = ENTITY) -> DataFrame:
+def risk_form_inputs_of(cells: DataFrame, entity: str) -> DataFrame:
     """Numbered non-zero line items of the three forms in one table.
 
     Columns: ``form, id_number, entity, line_item, amount, date_bil, numb,
@@ -101,11 +100,16 @@ FIELD_SCHEMA = T.StructType([
 
 
 def read_form_fields(spark: SparkSession, path: str) -> DataFrame:
-    """``(form, pos, value)`` of every ``FELD`` of every ``FORMULAR`` in the submission."""
+    """``(form, ordinal, pos, value)`` of the fields of each form, numbered in document order.
+
+    A form that is submitted again replaces the earlier one.
+    """
     forms = spark.read.format("xml").option("rowTag", "FORMULAR").schema(FIELD_SCHEMA).load(path)
-    return (forms.where(F.col("_name").isin(*FORMS))
-            .select(F.col("_name").alias("form"), F.explode("FELD").alias("f"))
-            .select("form", F.col("f._pos").alias("pos"), F.col("f._VALUE").alias("value")))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = forms.select(F.col("_name").alias("form"), "FELD", place.alias("place")).where(F.col("form").isin(*FORMS))
+    return (placed.groupBy("form").agg(F.max_by("FELD", "place").alias("fields"))
+            .select("form", F.posexplode("fields").alias("ordinal", "f"))
+            .select("form", "ordinal", F.col("f._pos").alias("pos"), F.col("f._VALUE").alias("value")))
 
 
 def risk_form_reconciliation_of(fields: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -113,24 +117,23 @@ def risk_form_reconciliation_of(fields: DataFrame, items: DataFrame) -> tuple[Da
 
     Positions compare as three-character numbers; values as decimals, text
     that is not a number left out.  Totals take every value; lines take those
-    with a position, and a line appears when it is on one side only or the
-    values differ.
+    with a position.  The last of repeated positions counts, a position absent
+    from one side is 0 there, and only lines that differ are returned.
     """
-    xml = fields.select("form", zero_pad(F.col("pos"), 3).alias("pos"),
-                        strip("value").try_cast("decimal(38,2)").alias("xml_value"))
-    src = items.select("form", zero_pad(F.col("line_item"), 3).alias("pos"),
-                       strip("amount").try_cast("decimal(38,2)").alias("input_value"))
-    xml_t = xml.groupBy("form").agg(F.coalesce(F.sum("xml_value"), F.lit(0)).alias("submitted"))
-    src_t = src.groupBy("form").agg(F.coalesce(F.sum("input_value"), F.lit(0)).alias("input"))
+    xml = fields.select("form", "ordinal", zero_pad(F.col("pos"), 3).alias("pos"),
+                        strip("value").try_cast("decimal(38,2)").alias("value"))
+    src = items.select("form", F.struct(*_workbook_keys(items), "id_number").alias("ordinal"),
+                       zero_pad(F.col("line_item"), 3).alias("pos"),
+                       strip("amount").try_cast("decimal(38,2)").alias("value"))
+    xml_t = xml.groupBy("form").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("submitted"))
+    src_t = src.groupBy("form").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("input"))
     totals = (xml_t.join(src_t, "form", "full_outer")
               .select("form", F.coalesce("submitted", F.lit(0)).cast("decimal(38,2)").alias("submitted"),
                       F.coalesce("input", F.lit(0)).cast("decimal(38,2)").alias("input"))
               .withColumn("match", F.col("submitted") == F.col("input")))
-    with_pos = F.col("pos").isNotNull()
-    lines = (xml.where(with_pos & F.col("xml_value").isNotNull())
-             .join(src.where(with_pos & F.col("input_value").isNotNull()), ["form", "pos"], "full_outer")
-             .where(~F.col("xml_value").eqNullSafe(F.col("input_value"))))
-    return totals, lines
+    placed = F.col("pos").isNotNull() & F.col("value").isNotNull()
+    lines = R.reconcile_lines(xml.where(placed), src.where(placed), ["form", "pos"], "value", "ordinal")
+    return totals, lines.where(~F.col("match"))
 
 
 def risk_form_reconciliation_report_of(fields: DataFrame, items: DataFrame) -> DataFrame:
@@ -143,19 +146,16 @@ def risk_form_reconciliation_report_of(fields: DataFrame, items: DataFrame) -> D
     by_form = totals.select(F.lit("form").alias("level"), "form", F.lit(None).cast("string").alias("pos"),
                             "submitted", "input", "match")
     by_line = lines.select(F.lit("line").alias("level"), "form", "pos",
-                           F.col("xml_value").cast("decimal(38,2)").alias("submitted"),
-                           F.col("input_value").cast("decimal(38,2)").alias("input"),
-                           F.lit(False).alias("match"))
+                           F.col("submitted").cast("decimal(38,2)").alias("submitted"),
+                           F.col("source").cast("decimal(38,2)").alias("input"), "match")
     return by_form.unionByName(by_line)
 
 
 def write_form_fields(fields: DataFrame, path: str) -> None:
-    """Write ``(form, pos, value)`` rows as ``FORMULAR`` elements of a submission.
+    """Write ``(form, pos, value)`` rows as one ``FORMULAR`` element per form, its fields by position.
 
-    Each field becomes its own ``FORMULAR name=...`` element holding one
-    ``FELD pos=...``; :func:`read_form_fields` reads them back the same as one
-    element per form, and no form is gathered into one row.
+    A form has as many fields as its layout has lines, so it fits one row.
     """
-    rows = fields.select(F.col("form").alias("_name"),
-                         F.array(F.struct(F.col("pos").alias("_pos"), F.col("value").alias("_VALUE"))).alias("FELD"))
+    field = F.struct(F.col("pos").alias("_pos"), F.col("value").alias("_VALUE"))
+    rows = fields.groupBy(F.col("form").alias("_name")).agg(F.array_sort(F.collect_list(field)).alias("FELD"))
     rows.write.mode("errorifexists").format("xml").options(rowTag="FORMULAR", rootTag="WIDAT").save(path)
