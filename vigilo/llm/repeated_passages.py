@@ -26,6 +26,7 @@ from vigilo.llm.hashing import prefix_hashes, slice_hashes
 LENGTH = 200
 GRAM = 32
 BLOCK = 1 << 19
+FRAME_ROWS = 1 << 19
 
 
 def anchor_runs(data: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,9 +60,25 @@ def encoded(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
+def in_frames(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """Join the columns found in each text into frames of about ``FRAME_ROWS`` rows.
+
+    A frame per text would cost more than hashing it.
+    """
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part["start"])
+        if rows >= FRAME_ROWS:
+            yield pd.DataFrame({name: np.concatenate([one[name] for one in held]) for name in part})
+            held, rows = [], 0
+    if held:
+        yield pd.DataFrame({name: np.concatenate([one[name] for one in held]) for name in held[0]})
+
+
 def all_runs(texts: DataFrame) -> DataFrame:
     """(key, start, starts, anchor, content) of every run of every (key, text) row."""
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 data = encoded(text)
@@ -69,22 +86,22 @@ def all_runs(texts: DataFrame) -> DataFrame:
                     sums = prefix_hashes(data)
                     first, starts, anchor = anchor_runs(data, sums)
                     content = slice_hashes(sums, first, first + starts + LENGTH - 1)
-                    yield pd.DataFrame({"key": key, "start": first, "starts": starts, "anchor": anchor.view(np.int64),
-                                        "content": content.view(np.int64)})
+                    yield {"key": np.full(len(first), key), "start": first, "starts": starts,
+                           "anchor": anchor.view(np.int64), "content": content.view(np.int64)}
 
-    return texts.mapInPandas(runs, "key long, start int, starts int, anchor long, content long")
+    return texts.mapInPandas(lambda batches: in_frames(runs(batches)), "key long, start int, starts int, anchor long, content long")
 
 
 def passages_of(texts: DataFrame) -> DataFrame:
     """(passage, key, start) for every start of the ``runs`` listed with each (key, text) row."""
-    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def passages(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         for batch in batches:
             for key, text, runs in batch[["key", "text", "runs"]].itertuples(index=False):
                 sums = prefix_hashes(encoded(text))
                 at = np.unique(np.concatenate([np.arange(run["start"], run["start"] + run["starts"]) for run in runs]))
-                yield pd.DataFrame({"passage": slice_hashes(sums, at, at + LENGTH).view(np.int64), "key": key, "start": at})
+                yield {"passage": slice_hashes(sums, at, at + LENGTH).view(np.int64), "key": np.full(len(at), key), "start": at}
 
-    return texts.mapInPandas(passages, "passage long, key long, start int")
+    return texts.mapInPandas(lambda batches: in_frames(passages(batches)), "passage long, key long, start int")
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
