@@ -102,7 +102,8 @@ FIELD_SCHEMA = T.StructType([
 def read_form_fields(spark: SparkSession, path: str) -> DataFrame:
     """``(form, ordinal, pos, value)`` of the fields of each form, numbered in document order.
 
-    A form that is submitted again replaces the earlier one.
+    A form that is submitted again replaces the earlier one; of several files
+    the last by name counts.
     """
     forms = spark.read.format("xml").option("rowTag", "FORMULAR").schema(FIELD_SCHEMA).load(path)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
