@@ -11,7 +11,7 @@ import re
 import struct
 from functools import cache
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 # Words of ASCII and Latin-1 letters need no Unicode normalisation.
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -39,11 +39,16 @@ class WordTokenizer:
     def word(self, word: str) -> bytes:
         """Little-endian 32-bit ids of one word."""
         if PLAIN.fullmatch(word) and "<|" not in word:
-            ids = [token.id for part in PARTS.findall(word.lower())
-                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.full.encode(word, add_special_tokens=False).ids
-        return self.packed(ids)
+            # Words differ more by case and punctuation than by the letters in them.
+            known = self.known
+            return b"".join([known.get(part) or self.part(part) for part in PARTS.findall(word.lower())])
+        return self.packed(self.full.encode(word, add_special_tokens=False).ids)
+
+    def part(self, part: str) -> bytes:
+        """Ids of one run of letters or signs, which as a word of its own has the same ids."""
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        ids = self.known[part] = self.packed([token.id for token in self.model.tokenize(shown)])
+        return ids
 
     @staticmethod
     def packed(ids: list[int]) -> bytes:
