@@ -43,7 +43,7 @@ def pair_ids(words: np.ndarray) -> np.ndarray:
 
 
 def count_classes(training: DataFrame) -> DataFrame:
-    """(label, kind, slot, n): after how many different words each word or pair occurs in each class.
+    """(kind, slot, ordinary, toxic): after how many different words each word or pair occurs in each class.
 
     Counting contexts and not occurrences keeps copies of one document from
     making its words look typical of its class.
@@ -54,12 +54,15 @@ def count_classes(training: DataFrame) -> DataFrame:
                 words = [word_ids(text) for text in texts]
                 for kind, slots, before in (("word", [w[1:] for w in words], [w[:-1] for w in words]),
                                             ("pair", [pair_ids(w[1:]) for w in words], [w[:-2] for w in words])):
-                    context = mix(np.concatenate(before).astype(np.uint64)) >> np.uint64(24)
-                    keys = np.unique(np.concatenate(slots).astype(np.uint64) << np.uint64(40) | context)
-                    yield pd.DataFrame({"label": label, "kind": kind, "key": keys.view(np.int64)})
+                    context = mix(np.concatenate(before).astype(np.uint64)) >> np.uint64(40)
+                    keys = np.unique(np.concatenate(slots).astype(np.uint64) << np.uint64(24) | context)
+                    yield pd.DataFrame({"label": label, "kind": kind, "slot": keys >> np.uint64(24),
+                                        "context": keys & np.uint64(2**24 - 1)})
 
-    found = training.mapInPandas(contexts, "label int, kind string, key long").distinct()
-    return found.groupBy("label", "kind", F.shiftright("key", 40).alias("slot")).agg(F.count("*").alias("n"))
+    found = training.mapInPandas(contexts, "label int, kind string, slot int, context int")
+    # Dealt by slot, the rows need no second shuffle to be counted.
+    return found.repartition("kind", "slot").distinct().groupBy("kind", "slot").agg(
+        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
 
 
 def continuation_marks(docs: DataFrame) -> DataFrame:
@@ -77,26 +80,25 @@ def continuation_marks(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(marked, "slot long, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks"))
 
 
+def log_ratios(counts: pd.DataFrame, sizes: np.ndarray, share: float, backoff: np.ndarray) -> tuple[np.ndarray, float]:
+    """Log-likelihood ratio, toxic to ordinary, of each row of ``counts`` and of everything not in it."""
+    kept = np.maximum(counts[["ordinary", "toxic"]].to_numpy(float) - sizes * share, 0) / sizes
+    # The same share of either class backs off, so unknown words favour neither.
+    left = 1 - kept.sum(0)
+    ordinary, toxic = (kept + left * backoff[:, None]).T
+    return np.log(toxic / ordinary), float(np.log(left[1] / left[0]))
+
+
 class ClassModels:
-    """Both language models over shared backoff counts."""
-
-    def __init__(self, counts: pd.DataFrame, marks: pd.DataFrame):
-        found = {kind: np.zeros((2, size)) for kind, size in (("word", WORDS), ("pair", PAIRS))}
-        for (label, kind), part in counts.groupby(["label", "kind"]):
-            found[kind][label, part["slot"]] = part["n"]
-        seen = np.zeros(WORDS)
-        seen[marks["slot"]] = [min(63, (int(m) & (2**64 - 1)).bit_count()) for m in marks["marks"]]
-        self.words, _ = self.smooth(found["word"], -64 * np.log1p(-seen / 64) + 0.5)
-        self.pairs, self.known = self.smooth(found["pair"], found["pair"].sum(0) + 0.5)
-
-    @staticmethod
-    def smooth(counts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-likelihood ratio of each slot, and which slots keep a count of their own in some class."""
-        sizes = np.maximum(counts.sum(1, keepdims=True), 1)
-        # The same share of either class backs off, so unknown words favour neither.
-        kept = np.maximum(counts - sizes * max(DISCOUNT, LEAST_DISCOUNT / sizes.min()), 0) / sizes
-        likelihood = kept + (1 - kept.sum(1, keepdims=True)) * (shared / shared.sum())
-        return np.log(likelihood[1] / likelihood[0]).astype(np.float32), kept.any(0)
+    """Both language models over shared backoff counts, as one log-likelihood ratio per slot."""
+
+    def __init__(self, words: tuple[pd.Series, np.ndarray, float], pairs: tuple[pd.Series, np.ndarray, float]):
+        self.words = np.full(WORDS, words[2], np.float32)
+        self.words[words[0]] = words[1]
+        self.pairs = np.zeros(PAIRS, np.float32)
+        self.pairs[pairs[0]] = pairs[1]
+        self.known = np.zeros(PAIRS, bool)
+        self.known[pairs[0]] = True
 
     def evidence(self, text: str | None) -> float:
         """Highest mean log-likelihood ratio, toxic to ordinary, of any passage; 0 for a text without words.
@@ -114,6 +116,39 @@ class ClassModels:
         return float((sums[width:] - sums[:-width]).max() / PASSAGE)
 
 
+def fit_models(training: DataFrame, docs: DataFrame) -> ClassModels:
+    """Train on ``training``, with the continuation counts of all ``docs`` as backoff.
+
+    Only slots with a count above the discount leave the cluster. Each holds at
+    least the share ``DISCOUNT`` of a class, so there are at most 2 / DISCOUNT of
+    each kind. All other slots have one common ratio.
+    """
+    counts = count_classes(training).checkpoint()
+    totals = {row.kind: (row.ordinary, row.toxic) for row in counts.groupBy("kind").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).collect()}
+    fitted = {}
+    for kind in ("word", "pair"):
+        sizes = np.maximum(totals.get(kind, (0, 0)), 1)
+        share = float(max(DISCOUNT, LEAST_DISCOUNT / sizes.min()))
+        kept = counts.where((F.col("kind") == kind) & (
+            (F.col("ordinary") > float(sizes[0] * share)) | (F.col("toxic") > float(sizes[1] * share)))).drop("kind")
+        if kind == "pair":
+            found = kept.toPandas()
+            shared = (found["ordinary"] + found["toxic"] + 0.5).to_numpy(float)
+            total = sum(totals.get(kind, (0, 0))) + 0.5 * PAIRS
+        else:
+            # Linear counting: how many different words leave this many of 64 marks.
+            seen = -64 * F.log1p(-F.least(F.bit_count("marks"), F.lit(63)) / 64)
+            marks = continuation_marks(docs).join(F.broadcast(kept), "slot", "left")
+            slot = F.when(F.col("toxic").isNotNull(), F.col("slot")).alias("slot")
+            found = marks.groupBy(slot, "ordinary", "toxic").agg(F.sum(seen).alias("seen")).toPandas()
+            total = found["seen"].sum() + 0.5 * WORDS
+            found = found.dropna(subset="slot").astype({"slot": int})
+            shared = found["seen"].to_numpy(float) + 0.5
+        fitted[kind] = (found["slot"], *log_ratios(found, sizes, share, shared / total))
+    return ClassModels(fitted["word"], fitted["pair"])
+
+
 def fit_logistic(bins: pd.DataFrame) -> tuple[float, float]:
     """Intercept and slope of P(label = 1) from (x, label, n) counts, by Newton's method."""
     x, y, n = (bins[c].to_numpy(float) for c in ("x", "label", "n"))
@@ -133,9 +168,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, training_limit: int = TR
     labels every score is 0.5.
     """
     training = training_rows(docs, labels, "toxic", training_limit)
-    # Both results are bounded by the sizes of the hash tables.
-    models = docs.sparkSession.sparkContext.broadcast(
-        ClassModels(count_classes(training).toPandas(), continuation_marks(docs).toPandas()))
+    models = docs.sparkSession.sparkContext.broadcast(fit_models(training, docs))
 
     @F.pandas_udf("double")
     def evidence(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
