@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilo.llm.joins import join_keys
 from vigilo.llm.words import hash_runs, lower_ascii, over_windows, plain_words
 
 WINDOW = 13
@@ -88,8 +89,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.lit("").alias("key"), "text")
     item_grams = fingerprints(items, short_lengths).select("gram").distinct()
     shared = (fingerprints(texts, short_lengths).join(item_grams, "gram")
-              .groupBy("key").agg(F.collect_set("gram").alias("found")))
-    matches = windows_at_hits(texts.join(shared, "key"), short_lengths).join(windows, ["length", "window"])
+              .groupBy("key").agg(F.collect_set("gram").alias("found"))).checkpoint()
+    matches = windows_at_hits(join_keys(texts, shared, "key", listed="found"), short_lengths).join(windows, ["length", "window"])
     found = matches.groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("spans"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
@@ -105,20 +106,22 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with a null id count as hits but are not listed. An empty benchmark leaves
     every document clean.
     """
-    found = benchmark_hits(docs, benchmark)
+    items = F.col("items")
+    found = benchmark_hits(docs, benchmark).select(
+        "key", "n_hit", F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256")).checkpoint()
     counted = docs.select("doc_id", text_key().alias("key"), F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
-    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    items = F.coalesce("items", F.array().cast("array<string>"))
-    return counted.join(found, "key", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+    zero = F.lit(0).cast("long")
+    n_hit = F.coalesce("n_hit", zero)
+    return join_keys(counted, found, "key", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("n_items", zero).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their columns unchanged."""
-    counted = benchmark_hits(docs, benchmark)
+    counted = benchmark_hits(docs, benchmark).select("key", "n_hit").checkpoint()
     sizes = docs.select(text_key().alias("key"), F.size(plain_words(F.col("text"))).alias("n_words"))
-    contaminated = sizes.join(counted, "key").where(20 * F.col("n_hit") >= F.col("n_words")).select(
-        F.col("key").alias("__text_key")).distinct()
-    return docs.join(contaminated, text_key() == F.col("__text_key"), "left_anti")
+    contaminated = join_keys(sizes, counted, "key").where(20 * F.col("n_hit") >= F.col("n_words")).select(
+        F.col("key").alias("__text_key")).distinct().checkpoint()
+    return join_keys(docs, contaminated, text_key() == F.col("__text_key"), "left_anti")
