@@ -102,3 +102,21 @@ def test_snapshot_stream_matches_batch_merge(spark, scratch):
     snapshots.start(spark, landing, f"{scratch}/current", figures.schema).awaitTermination()
     got = snapshots.CurrentTable(spark, f"{scratch}/current").read().collect()
     assert [tuple(r)[-3:] for r in got] == [(s2, 3, Decimal("3.00"))]
+
+
+def test_split_and_repeated_deliveries_count_once(spark, scratch):
+    # Made-up figures: one snapshot of two rows, first split over two runs, then delivered again together with another month.
+    s1 = dt.date(2025, 2, 10)
+    cell = ("0999", "202501", "1", 102, None, None, "OTROS", "TARJETAS", None)
+    one, two = (_figures(spark, [(*cell, n, Decimal(n), D1, s1)]) for n in (1, 2))
+    other = _figures(spark, [(*cell, 9, Decimal(9), D2, s1)])
+    landing, path = f"{scratch}/landing", f"{scratch}/current"
+    for wave in ([(one, "a")], [(two, "a"), (one.union(two), "b"), (one.union(two), "c")], [(other, "d")]):
+        for rows, delivery in wave:
+            _land(rows, landing, delivery)
+        snapshots.start(spark, landing, path, one.schema).awaitTermination()
+    table = snapshots.CurrentTable(spark, path)
+    assert {r.report_dt: r.num_operaciones for r in table.read().collect()} == {D1: 3, D2: 9}
+    # The last run delivered one month and wrote no other.
+    written = spark.read.parquet(f"{path}/v={table.version()}")
+    assert [r.report_dt for r in written.select("report_dt").distinct().collect()] == [D2]
