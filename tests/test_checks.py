@@ -104,3 +104,11 @@ def test_payment_records_suite_on_made_up_records(spark, scratch):
     assert got["5876002.04.money_slot1"]["value"] == Decimal("12.50")
     assert got["5855001.01.rows"]["value"] == Decimal("0.00")
     assert got["5855001.03.len_ndg"]["passed"] is False
+
+
+def test_segmented_suite_counts_distinct_values_apart(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 1, 6), ("a", 2, None), ("b", None, 7)], "kind string, account int, amount int")
+    suite = [C.distinct_count("accounts", "accounts", F.col("account"), segment=s) for s in ("a", "b")]
+    suite += [C.row_count("rows", "rows", segment=s) for s in ("a", "b", "c")]
+    results = C.run_suite(rows, suite, "made up", segment="kind").orderBy("ordinal").collect()
+    assert [int(r.value) for r in results] == [2, 0, 3, 1, 0]

@@ -157,9 +157,25 @@ def _part_alias(i: int, name: str) -> str:
     return f"_p{i}_{name}"
 
 
-def partial_aggregates(checks: Sequence[Check]) -> list[Column]:
+def partial_aggregates(checks: Sequence[Check], distinct: bool | None = None) -> list[Column]:
+    """The aggregates of all parts, or only those that count distinct values, or only the others."""
     return [col.alias(_part_alias(i, name))
-            for i, ch in enumerate(checks) for name, (_, col) in ch.parts.items()]
+            for i, ch in enumerate(checks) for name, (kind, col) in ch.parts.items()
+            if distinct is None or distinct == (kind == DISTINCT)]
+
+
+def segment_partials(df: DataFrame, checks: Sequence[Check], segment: str) -> DataFrame:
+    """Partial aggregates per segment, distinct counts in rows of their own.
+
+    One aggregation for both would group every sum by the counted column and
+    shuffle nearly every row at full width.  Apart, the sums leave each task as
+    one row per segment and the distinct counts shuffle two columns.
+    """
+    counted = partial_aggregates(checks, distinct=True)
+    others = df.groupBy(segment).agg(*partial_aggregates(checks, distinct=False))
+    if not counted:
+        return others
+    return others.unionByName(df.groupBy(segment).agg(*counted), allowMissingColumns=True)
 
 
 def rollup_partials(partials: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
@@ -241,7 +257,7 @@ def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str,
                        first_ordinal: int) -> DataFrame:
     """Pick each check's partials from its own segment's row, in one pass.
 
-    ``partials`` has one small row per segment value.  A second aggregation
+    ``partials`` has one or two small rows per segment value.  A second aggregation
     folds them into one row, each part taken from the row of its check's
     segment, so a segment without data gets the empty partials (counts 0,
     sums null) and still owes every one of its results.  The table is scanned
@@ -274,7 +290,7 @@ def _segmented_results(partials: DataFrame, checks: Sequence[Check], suite: str,
 
 def run_suite(df: DataFrame, checks: Sequence[Check], suite: str, by: Sequence[str] = (),
               segment: str | None = None, pre_key: str | None = None) -> DataFrame:
-    """Evaluate every check over ``df`` in one aggregation.
+    """Evaluate every check over ``df`` in one aggregation, or two if a segmented suite counts distinct values.
 
     ``by``      group columns kept in the output (for example both snapshot dates).
     ``segment`` column whose value each check names in ``Check.segment``; the
@@ -287,6 +303,8 @@ def run_suite(df: DataFrame, checks: Sequence[Check], suite: str, by: Sequence[s
     if pre_key:
         partials = df.groupBy(*keys, pre_key).agg(*partial_aggregates(checks))
         partials = rollup_partials(partials, checks, keys)
+    elif segment and not by:
+        partials = segment_partials(df, checks, segment)
     else:
         partials = df.groupBy(*keys).agg(*partial_aggregates(checks))
     return results_from_partials(partials, checks, suite, by, segment)

@@ -145,89 +145,41 @@ def _combine(parts: Sequence[Column]) -> Column:
     return total.cast(MONEY)
 
 
-def _line_value(line: Line, row_filter: Column | None, small_limit: Column | None = None) -> Column:
-    """Aggregate expression of one line over the rows passing ``row_filter``.
-
-    With ``small_limit``, only rows whose own value is under the limit count.
-    """
-    if line.distinct:
-        if small_limit is not None:
-            return F.lit(0).cast(MONEY)
-        scope = is_type(line.distinct_type)
-        if row_filter is not None:
-            scope = scope & row_filter
-        return F.count_distinct(F.when(scope, F.col(line.distinct))).cast(MONEY)
-    return _combine(_part_sums(line, row_filter, small_limit))
+def _counted_line(rows: DataFrame, line: Line, variants: Sequence[str], rejected: Column | None) -> DataFrame:
+    """A line that counts distinct keys: of all rows and of rejected ones; small amounts do not apply to it."""
+    marked = F.coalesce(F.max(F.lit(False) if rejected is None else rejected), F.lit(False)).alias("_rejected")
+    key = F.col(line.distinct)
+    keys = rows.where(is_type(line.distinct_type) & key.isNotNull()).groupBy(key).agg(marked)
+    counts = {"value": F.count("*"), "rejected": F.count_if(F.col("_rejected")), "small": F.lit(0)}
+    return keys.agg(*[counts[name].cast(MONEY).alias(name) for name in variants]).select(
+        F.lit(line.code).alias("line_code"), *variants)
 
 
 def line_values(records: DataFrame, lines: Sequence[Line], rejected: Column | None = None,
                 small_limit: str | None = None) -> DataFrame:
-    """All lines, and optionally their rejected and small parts, in one pass.
+    """All lines in their order, and optionally their rejected and small parts.
 
     Output: ``line_code, value`` plus ``rejected`` and ``small`` when asked.
+
+    All sums come from one aggregation without keys, which leaves each task as
+    one row.  Distinct keys are almost as many as the rows, so they are counted
+    apart, in an aggregation that shuffles nothing but the key and its mark.
     """
     rows = records if "_rt" in records.columns else with_record_keys(records)
-    limit = F.lit(small_limit).cast(MONEY) if small_limit is not None else None
-    counted = {(line.distinct, line.distinct_type) for line in lines if line.distinct}
-    if rejected is not None and len(counted) == 1:
-        return _line_values_by_key(rows, lines, rejected, limit, counted.pop())
-    structs = []
+    variants = {"value": (None, None)}
+    if rejected is not None:
+        variants["rejected"] = (rejected, None)
+    if small_limit is not None:
+        variants["small"] = (None, F.lit(small_limit).cast(MONEY))
+    sums = [F.struct(F.lit(line.code).alias("line_code"), *[
+        _combine(_part_sums(line, *limits)).alias(name) for name, limits in variants.items()])
+        for line in lines if not line.distinct]
+    values = rows.agg(F.array(*sums).alias("_lines")).select(F.inline("_lines"))
     for line in lines:
-        fields = [F.lit(line.code).alias("line_code"), _line_value(line, None).alias("value")]
-        if rejected is not None:
-            fields.append(_line_value(line, rejected).alias("rejected"))
-        if limit is not None:
-            fields.append(_line_value(line, None, limit).alias("small"))
-        structs.append(F.struct(*fields))
-    return rows.agg(F.array(*structs).alias("_lines")).select(F.inline("_lines"))
-
-
-def _line_values_by_key(rows: DataFrame, lines: Sequence[Line], rejected: Column,
-                        limit: Column | None, counted: tuple[str, str]) -> DataFrame:
-    """``line_values`` with the rejected part, as two aggregations.
-
-    Counting distinct keys over all rows and over the rejected rows would be
-    two distinct aggregates, which Spark evaluates by copying every row once
-    per aggregate.  Instead the rows are first grouped by the counted key (null
-    outside its record type), summing every part and marking keys with a
-    rejected row; partial aggregation runs before the shuffle, so a hot key
-    and the null key each leave a task as one row.  The second aggregation
-    adds the part sums (decimal sums are exact in any order), counts the keys
-    and counts the marked ones.
-    """
-    column, record_type = counted
-    variants = [("value", None, None), ("rejected", rejected, None)]
-    if limit is not None:
-        variants.append(("small", None, limit))
-    first, names = [], {}
-    for i, line in enumerate(lines):
         if line.distinct:
-            continue
-        for variant, row_filter, small in variants:
-            aliases = [f"_l{i}_{variant}_{j}" for j in range(len(line.parts))]
-            first += [c.alias(a) for c, a in zip(_part_sums(line, row_filter, small), aliases)]
-            names[(i, variant)] = aliases
-    first.append(F.max(rejected).alias("_key_rejected"))
-    key = F.when(is_type(record_type), F.col(column)).alias("_key")
-    per_key = rows.groupBy(key).agg(*first)
-    in_scope = F.col("_key").isNotNull()
-    structs = []
-    for i, line in enumerate(lines):
-        fields = [F.lit(line.code).alias("line_code")]
-        for variant, _, small in variants:
-            if not line.distinct:
-                value = _combine([F.sum(a) for a in names[(i, variant)]])
-            elif (line.distinct, line.distinct_type) != counted:
-                raise ValueError(f"line {line.code}: one counted key per report")
-            elif variant == "value":
-                value = F.count("_key").cast(MONEY)
-            elif variant == "rejected":
-                value = F.count_if(in_scope & F.coalesce(F.col("_key_rejected"), F.lit(False))).cast(MONEY)
-            else:
-                value = F.lit(0).cast(MONEY)
-            fields.append(value.alias(variant))
-        structs.append(F.struct(*fields))
-    return per_key.agg(F.array(*structs).alias("_lines")).select(F.inline("_lines"))
+            values = values.unionByName(_counted_line(rows, line, list(variants), rejected))
+    place = F.array_position(F.array(*[F.lit(line.code) for line in lines]), F.col("line_code"))
+    return values.orderBy(place)
 
 
 def securities_line_items_of(records: DataFrame, report_dt, snapshot_dt) -> DataFrame:
