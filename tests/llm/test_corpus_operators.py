@@ -111,6 +111,25 @@ def test_personal_data_is_masked(spark):
     assert masked[0].n_chars == len(masked[0].text)
 
 
+@pytest.mark.parametrize(("text", "value"), [
+    # All numbers and secrets are made up for this test or are published examples.
+    ("IBAN: DE89 3704 0044 0532 0130 00 at the bank", "DE89 3704 0044 0532 0130 00"),
+    ("Iban GB29 NWBK 6016 1331 9268 19, please", "GB29 NWBK 6016 1331 9268 19"),
+    ("iban=DE89370400440532013000", "DE89370400440532013000"),
+    ("account: 12-3456-7890123-00.", "12-3456-7890123-00"),
+    ("Account number: 1234 5678 90 is closed", "1234 5678 90"),
+    ("ssn: 078-05-1120", "078-05-1120"),
+    ('password = "p@ss, w0rd! (new)"', "p@ss, w0rd! (new)"),
+    ("'secret': 'it\\'s $afe'", "it\\'s $afe"),
+    ("password: sword!fish.", "sword!fish"),
+    ("http://a.example/?token=abcd1234&page=2", "abcd1234"),
+    ("password = form.password", None),
+    ("The secret: never stop. Account: none. IBAN is a code", None),
+])
+def test_identifier_values_are_found_whole(text, value):
+    assert [text[start:end] for kind, start, end in personal_data.spans_in(text) if kind == "account"] == [value] * bool(value)
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"),
                                    ("org", "/fr/", "block")], "host string, path string, verdict string")

@@ -7,7 +7,8 @@ validate it, so text between anchors is never parsed.
 
 Kinds: email, ip, card (Luhn), phone, then login (an address with a user name,
 ``scheme://user:password@host``) and account (the value after an identifier
-cue). Matches of one kind never overlap; a candidate that fails its check is
+cue, which may be an IBAN, an account number in groups, a password or another
+secret). Matches of one kind never overlap; a candidate that fails its check is
 dropped whole. Positions are code points, the end exclusive.
 """
 
@@ -24,7 +25,9 @@ from pyspark.sql import types as T
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "account")
-CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "iban", "account", "ssn")
+# What follows each identifier cue.
+CUES = {"password": "password", "passwd": "password", "token": "secret", "secret": "secret", "api_key": "secret",
+        "apikey": "secret", "iban": "iban", "account": "number", "ssn": "number"}
 
 LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,7 +36,14 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 LOGIN = re.compile(r"://[^\s/?#@:]+(?::[^\s/?#@]*)?@[^\s/?#@]+")
-ACCOUNT = re.compile(r"[\"']?\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9_+/-]{8,})")
+ASSIGNED = re.compile(r"(?:[ _-]?(?:number|key|no|nr|id)\b\.?)?[\"']?\s{0,3}([:=#])\s{0,3}")
+QUOTED = re.compile(r"([\"'])((?:(?!\1)[^\\\n]|\\.)+)\1")
+# Up to a space, the next URL parameter, a closing tag or a closing quote.
+BARE = re.compile(r"[\"']?((?:(?!&\w+=|</|[\"'](?:[\s,;:.)\]}>]|$))\S)+)")
+# A call, an index or an attribute, as in ``password = form.password``.
+CODE = re.compile(r"[A-Za-z_.]+[(\[]|[A-Za-z_]+(?:\.[A-Za-z_]+)+$")
+IBAN = re.compile(r"[\s\"']{0,3}([A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30})")
+NUMBER = re.compile(r"[\"']?([A-Za-z0-9_+/.-]+(?: [0-9][0-9_+/.-]*(?![A-Za-z0-9]))*)")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
@@ -50,7 +60,7 @@ def anchors():
     found.add_word("://", (3, "scheme"))
     for cue in CUES:
         for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, (len(form), "cue"))
+            found.add_word(form, (len(form), CUES[cue]))
     found.make_automaton()
     return found
 
@@ -60,6 +70,46 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban_span(text: str, at: int) -> tuple[int, int] | None:
+    """The longest IBAN at ``at`` that ends with a group and passes the mod-97 check."""
+    if match := IBAN.match(text, at):
+        start = match.start(1)
+        for end in range(match.end(), start + 14, -1):
+            if text[end - 1].isalnum() and not text[end:end + 1].isalnum():
+                code = re.sub("[ -]", "", text[start:end])
+                if len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1:
+                    return start, end
+    return None
+
+
+def identifier_span(kind: str, text: str, at: int) -> tuple[int, int] | None:
+    """The value of an identifier cue that ends at ``at``.
+
+    Quoted secrets reach to the closing quote. Without quotes any word can be a
+    password, while other secrets need eight characters and more than a name.
+    """
+    assigned = ASSIGNED.match(text, at)
+    if kind == "iban" and (span := iban_span(text, assigned.end() if assigned else at)):
+        return span
+    if not assigned:
+        return None
+    if kind in ("iban", "number"):
+        if match := NUMBER.match(text, assigned.end()):
+            value = match[1].rstrip("+/.-")
+            digits = sum(c.isdigit() for c in value)
+            if digits >= 6 or digits and len(value) >= 8:
+                return match.start(1), match.start(1) + len(value)
+        return None
+    if match := QUOTED.match(text, assigned.end()):
+        return match.span(2)
+    if match := BARE.match(text, assigned.end()):
+        value = match[1].rstrip(".,;:)]}>")
+        named = assigned[1] == "=" and CODE.match(match[1])
+        if value and not named and (kind == "password" or len(value) >= 8 and re.search("[^A-Za-z_.-]", value)):
+            return match.start(1), match.start(1) + len(value)
+    return None
+
+
 def spans_in(text: str) -> list[tuple[str, int, int]]:
     """All spans of one text as (kind, start, end), by kind as listed, then by start."""
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
@@ -99,10 +149,9 @@ def spans_in(text: str) -> list[tuple[str, int, int]]:
             if start < at and (match := LOGIN.match(text, at)):
                 ends["login"] = match.end()
                 found["login"].append((start, match.end()))
-        elif at >= ends["account"] and (match := ACCOUNT.match(text, last + 1)):
-            ends["account"] = match.end()
-            if any(c.isdigit() for c in match[1]):
-                found["account"].append(match.span(1))
+        elif at >= ends["account"] and (span := identifier_span(group, text, last + 1)):
+            ends["account"] = span[1]
+            found["account"].append(span)
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
