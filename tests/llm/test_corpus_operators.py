@@ -11,6 +11,7 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pytest
 
 from vigilo.llm import (decontamination, near_duplicates, packing, personal_data, quality_model, quality_rules,
@@ -209,6 +210,16 @@ def test_classifiers_learn_from_other_documents(spark):
         assert tested.where(f"predicted = {label}").count() > 0.95 * tested.count()
 
 
+def test_continuation_counts_have_no_ceiling(spark):
+    texts = [*(f"w{i} common w{i}" for i in range(3000)), "w1 common", "w1 rare w1 rare", None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    words = np.sort(np.concatenate([toxicity.word_ids("common"), toxicity.word_ids("rare")]))
+    seen, total = toxicity.continuation_counts(docs, np.append(words, np.iinfo(words.dtype).max))
+    before = {tuple(pair) for text in texts if text for pair in zip(text.split(), text.split()[1:], strict=False)}
+    assert sorted(seen) == [0, 1, 3000]
+    assert total == len(before)
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title><script>x()</script></head><body><p>One <b>two</b></p><a href='/c'>three</a></body></html>"
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id long, url string, html string")

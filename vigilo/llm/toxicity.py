@@ -65,19 +65,32 @@ def count_classes(training: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
 
 
-def continuation_marks(docs: DataFrame) -> DataFrame:
-    """(slot, marks) over the whole corpus: 64 marks of the hashes of the words seen before each word."""
-    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        marks = np.zeros(WORDS, np.uint64)
-        for batch in batches:
-            for text in batch["text"]:
-                words = word_ids(text)
-                before = mix(words[:-1].astype(np.uint64)) >> np.uint64(58)
-                np.bitwise_or.at(marks, words[1:], np.uint64(1) << before)
-        slots = np.flatnonzero(marks)
-        yield pd.DataFrame({"slot": slots, "marks": marks[slots].view(np.int64)})
+def continuation_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """After how many different words each word of ``vocabulary`` occurs in ``docs``, and the sum over all words.
+
+    The vocabulary is sorted and ends with a value that no word exceeds. Each
+    pair of neighbours travels as one number: the place of a listed word with
+    36 bits for the word before it, or below zero a hash of any other pair.
+    """
+    listed = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    return docs.select("text").mapInPandas(marked, "slot long, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks"))
+    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [word_hashes(text or "", NOT_PLAIN) for text in batch["text"]]
+            before = mix(np.concatenate([w[:-1] for w in words]))
+            whole = np.concatenate([w[1:] for w in words])
+            after = (whole % np.uint64(WORDS)).astype(np.int64)
+            place = np.searchsorted(listed.value, after)
+            pairs = np.where(listed.value[place] == after, place.astype(np.uint64) << np.uint64(36) | before >> np.uint64(28),
+                             mix(before + whole) | np.uint64(1 << 63))
+            yield pd.DataFrame({"pair": np.unique(pairs).view(np.int64)})
+
+    pairs = docs.select("text").mapInPandas(neighbours, "pair long").repartition("pair").distinct()
+    counts = pairs.groupBy(F.greatest(F.shiftright("pair", 36), F.lit(-1)).alias("place")).agg(F.count("*").alias("seen")).toPandas()
+    seen = np.zeros(len(vocabulary), np.int64)
+    own = counts[counts["place"] >= 0]
+    seen[own["place"]] = own["seen"]
+    return seen, int(counts["seen"].sum())
 
 
 def log_ratios(counts: pd.DataFrame, sizes: np.ndarray, share: float, backoff: np.ndarray) -> tuple[np.ndarray, float]:
@@ -132,19 +145,13 @@ def fit_models(training: DataFrame, docs: DataFrame) -> ClassModels:
         share = float(max(DISCOUNT, LEAST_DISCOUNT / sizes.min()))
         kept = counts.where((F.col("kind") == kind) & (
             (F.col("ordinary") > float(sizes[0] * share)) | (F.col("toxic") > float(sizes[1] * share)))).drop("kind")
+        found = kept.toPandas().sort_values("slot")
         if kind == "pair":
-            found = kept.toPandas()
             shared = (found["ordinary"] + found["toxic"] + 0.5).to_numpy(float)
             total = sum(totals.get(kind, (0, 0))) + 0.5 * PAIRS
         else:
-            # Linear counting: how many different words leave this many of 64 marks.
-            seen = -64 * F.log1p(-F.least(F.bit_count("marks"), F.lit(63)) / 64)
-            marks = continuation_marks(docs).join(F.broadcast(kept), "slot", "left")
-            slot = F.when(F.col("toxic").isNotNull(), F.col("slot")).alias("slot")
-            found = marks.groupBy(slot, "ordinary", "toxic").agg(F.sum(seen).alias("seen")).toPandas()
-            total = found["seen"].sum() + 0.5 * WORDS
-            found = found.dropna(subset="slot").astype({"slot": int})
-            shared = found["seen"].to_numpy(float) + 0.5
+            seen, total = continuation_counts(docs, np.append(found["slot"].to_numpy(np.int64), WORDS))
+            shared, total = seen[:-1] + 0.5, total + 0.5 * WORDS
         fitted[kind] = (found["slot"], *log_ratios(found, sizes, share, shared / total))
     return ClassModels(fitted["word"], fitted["pair"])
 
