@@ -104,6 +104,13 @@ def test_personal_data_matches_plain_patterns():
         assert [span for span in personal_data.spans_in(text) if span[0] in checks] == expected, text
 
 
+def test_long_runs_of_zeros_are_an_address_part():
+    # Made-up numbers with more digits than Python turns into a number.
+    zeros = "0" * 5000
+    assert personal_data.spans_in(f"{zeros}.1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.spans_in(f"{zeros}256.1.1.1 {'9' * 5000}.1.1.1") == []
+
+
 def test_personal_data_is_masked(spark):
     # The address, the card number and the token are made up for this test.
     rows = [(1, "to a.b@example.com or 4111 1111 1111 1111.", 1), (2, 'token = "0123456789abcdef"', 1), (3, None, 1)]

@@ -128,7 +128,7 @@ def spans_in(text: str) -> list[tuple[str, int, int]]:
                 run_end = DIGITS.match(text, at).end()
                 if match := IP.match(text, at):
                     ends["ip"] = match.end()
-                    if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+                    if all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in match[0].split("."))):
                         found["ip"].append(match.span())
         elif group == "@":
             start = at
@@ -196,6 +196,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with personal data masked in ``text`` and ``n_chars`` counted anew; null texts stay null."""
+    """The documents with personal data masked in ``text`` and ``n_chars``, if there, counted anew; null texts stay null."""
     masked = docs.withColumn("text", masked_text("text"))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilo.llm import (decontamination, near_duplicates, packing, personal_data, quality_model, quality_rules,
-                        repeated_passages, toxicity, url_filter, web_archive)
+from vigilo.llm import (decontamination, exact_search, near_duplicates, packing, personal_data, quality_model,
+                        quality_rules, repeated_passages, toxicity, url_filter, vector_blocks, web_archive)
 
 # Addresses that crawls leave out or keep, as (host, path prefix, verdict).
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -68,3 +68,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with what is left of it without passages that occur elsewhere."""
     return repeated_passages.remove_repeated_passages(table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = vector_blocks.whole_vectors(table(spark, sf_dir, "embeddings"), "embedding")
+    return exact_search.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
