@@ -151,7 +151,7 @@ def test_cell_range_with_anchor(spark, book):
 
 def test_risk_form_line_items_from_a_workbook(spark, book):
     cells = W.read_workbook_cells(spark, book)
-    items = risk_forms.risk_form_inputs_of(cells).collect()
+    items = risk_forms.risk_form_inputs_of(cells, "1001").collect()
     # The date cell F44 lies inside the GVKI band, so as a non-zero amount it
     # is a line item too.
     assert [(r["form"], r["id_number"], r["line_item"], r["amount"]) for r in items] == [
@@ -162,7 +162,7 @@ def test_risk_form_line_items_from_a_workbook(spark, book):
 def test_line_items_of_two_workbooks_stay_apart(spark, book):
     # A second made-up workbook for another month.
     write_xlsx(Path(book) / "two.xlsx", {"GVKI": {(5, 5): "010", (5, 6): 7, (44, 6): 20260131}})
-    items = risk_forms.risk_form_inputs_of(W.read_workbook_cells(spark, book)).collect()
+    items = risk_forms.risk_form_inputs_of(W.read_workbook_cells(spark, book), "1001").collect()
     two = [(r["id_number"], r["amount"], r["date_bil"]) for r in items if r["file"].endswith("two.xlsx")]
     one = [r["id_number"] for r in items if r["file"].endswith("one.xlsx")]
     assert two == [(1, "7", "31/01/2026"), (2, "20260131", "31/01/2026")]
