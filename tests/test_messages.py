@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
+from xml.etree import ElementTree
 
 from pyspark.sql import functions as F
 
@@ -28,12 +30,32 @@ def test_submission_round_trip_keeps_totals_and_finds_length_faults(spark, scrat
     assert rows["POS111"]["found"] == Decimal("100.00") and rows["POS113"]["found"] == Decimal("7.00")
     found = {(r["POS040"], r["field"]) for r in faults.collect()}
     assert found == {("1234567890", "POS040")}
-    back = submission.read_submission(spark, f"{scratch}/sub").orderBy("POS040").collect()
+    back = submission.read_submission(spark, f"{scratch}/sub/document").orderBy("POS040").collect()
     assert [r["POS040"] for r in back] == ["00000042", "12345678", "1234567890"]
     assert back[0]["POS050"] == "" and back[0]["POS051"] is None
     assert len(back[2]["POS051"]) == 20
 
 
+def test_submission_is_one_document(spark, scratch):
+    # A made-up bank, contact and borrowers.
+    party = submission.Party(name="Bänk & Co", city="Köln", first_name="Kim", phone="0123", email="kim@bank.example")
+    positions = spark.createDataFrame([(str(n), str(n % 7), f"Näme <{n}>", float(n), n) for n in range(500)],
+                                      "POS040 string, POS050 string, POS051 string, POS100 double, POS111 long").repartition(6)
+    comparison, _ = submission.large_exposure_submission_of(positions, "2025-12-31", "00000001", f"{scratch}/sub", party)
+    assert comparison.where("match").count() == 8
+    (written,) = [path for path in Path(scratch, "sub", "document").iterdir() if path.name[0] not in "._"]
+    root = ElementTree.parse(written).getroot()
+    own, parties = "{http://www.bundesbank.de/xmw/2019-03-31}", "{http://www.bundesbank.de/xmw/2010-12-31}"
+    assert [child.tag for child in root] == [f"{parties}ABSENDER", f"{parties}ERSTELLER", f"{own}MELDUNG-MIO"]
+    reporter, *records, last = root[2]
+    assert reporter.tag == f"{parties}MELDER" and reporter.findtext(f"{parties}NAME") == "Bänk & Co"
+    assert {record.tag for record in records} == {f"{own}BA"} and len(records) == 500
+    keys = [(record.findtext(f"{own}POS050"), record.findtext(f"{own}POS040")) for record in records]
+    assert keys == sorted(keys) and records[0].findtext(f"{own}POS051").strip() == "Näme <0>"
+    assert last.tag == f"{own}BAS" and last.findtext(f"{own}POS074") == "kim@bank.example"
+    assert last.find(f"{own}POS100").get("wert") == str(sum(range(500)))
+
+
 def test_payment_review_and_breached_rules(spark, scratch):
     # Made-up observations for the test.
     obs = spark.createDataFrame(

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, is_close
 from ..functions.text import is_blank
+from ..session import run_dir
+from ..sources import files
+from ..sources.messages import read_messages
 from ..sources.tables import as_date, read_table
 from . import defaults
 
@@ -35,6 +38,7 @@ ENTITY_INSTRUMENT = "ANCRDT_ENTTY_INSTRMNT_C"
 ENTITY_DEFAULT = "ANCRDT_ENTTY_DFLT_C"
 ACCOUNTING = "ANCRDT_ACCNTNG_C"
 
+OBS_ATTRIBUTES = ("cp_id", "instrmnt_id", "otstndng_nmnl_amnt", "accrd_intrst")
 AMOUNT_ATTRIBUTES = ("otstndng_nmnl_amnt", "accrd_intrst")
 
 
@@ -181,6 +185,23 @@ def credit_monthly_reconciliation_of(obs: DataFrame, sheets: Mapping[str, DataFr
                        F.coalesce(match, F.lit(False)).alias("match"))
 
 
+# --------------------------------------------------------------------------
+# Messages as received
+
+
+def import_messages(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """The observations of all message files in the folder ``path``, as the controls take them.
+
+    Files that cannot be read are listed with their reason in the table
+    ``unreadable`` of the output folder and give no observations.
+    """
+    folder = out_dir or run_dir(spark, "credit_messages")
+    obs, unreadable = read_messages(spark, path, [name.upper() for name in OBS_ATTRIBUTES])
+    files.run_all([lambda: obs.toDF("file_name", "dataset_type", "obs_no", *OBS_ATTRIBUTES).write.parquet(f"{folder}/observations"),
+                   lambda: unreadable.write.parquet(f"{folder}/unreadable")])
+    return spark.read.parquet(f"{folder}/observations")
+
+
 # --------------------------------------------------------------------------
 # Jobs of (spark, data_dir)
 

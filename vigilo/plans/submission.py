@@ -14,14 +14,19 @@ attributes, rounded half to even with invalid or null as 0.  An optional pair
 appears when either member is non-null; ``POS110`` falls back to ``POS100``
 only when the whole column is absent.
 
-The records are written with Spark's XML writer (one document per partition,
-``MELDUNG`` root), the ``BAS`` trailer of seven totals as its own document.
-Reading back uses an explicit all-text schema so numbers keep their leading
-zeros, and an amount is its ``wert`` attribute or else its element text.
+Everything is one document: the envelope with sender, creator and reporter, the
+records sorted by group and borrower, and the ``BAS`` trailer of seven totals.
+Spark's tasks turn the records into markup and one of them streams it to the
+file.  Reading back uses an explicit all-text schema so numbers keep their
+leading zeros, and an amount is its ``wert`` attribute or else its element text.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+from xml.sax.saxutils import escape, quoteattr
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +35,7 @@ from ..functions.numbers import from_decimal_comma, to_decimal_comma
 from ..functions.text import fit_width, zero_pad
 from ..session import run_dir
 from ..sources import files
+from ..sources.documents import ascii_xml, write_documents, xml_text
 from ..sources.tables import as_date
 from . import defaults, exposures
 
@@ -38,6 +44,40 @@ ENCODING = "ISO-8859-15"
 ID_WIDTH = 8
 NAME_WIDTH = 20
 
+# Namespaces of the supervisor's format: the submission itself, and the parties in its envelope.
+NAMESPACES = {"xmlns": "http://www.bundesbank.de/xmw/2019-03-31", "xmlns:bbk": "http://www.bundesbank.de/xmw/2010-12-31",
+              "xmlns:xsd": "http://www.w3.org/2001/XMLSchema", "xmlns:xsi": "http://www.w3.org/2001/XMLSchema-instance"}
+DOCUMENT = "submission.xml"
+
+
+@dataclass(frozen=True)
+class Party:
+    """The bank and the person who answer for a submission; fields left as None are left out."""
+
+    name: str | None = None
+    street: str | None = None
+    postcode: str | None = None
+    city: str | None = None
+    country: str | None = None
+    salutation: str | None = None
+    first_name: str | None = None
+    last_name: str | None = None
+    department: str | None = None
+    phone: str | None = None
+    email: str | None = None
+    extranet_id: str | None = None
+
+    def markup(self, element: str, lender: str) -> str:
+        address = (("NAME", self.name), ("STRASSE", self.street), ("PLZ", self.postcode), ("ORT", self.city), ("LAND", self.country))
+        contact = (("ANREDE", self.salutation), ("VORNAME", self.first_name), ("ZUNAME", self.last_name), ("ABTEILUNG", self.department),
+                   ("TELEFON", self.phone), ("EMAIL", self.email), ("EXTRANET-ID", self.extranet_id))
+
+        def elements(pairs) -> str:
+            return "".join(f"<bbk:{tag}>{escape(value)}</bbk:{tag}>" for tag, value in pairs if value is not None)
+
+        return (f"<bbk:{element}><KREDITGEBERNR>{escape(lender)}</KREDITGEBERNR>{elements(address)}"
+                f"<bbk:KONTAKT>{elements(contact)}</bbk:KONTAKT></bbk:{element}>")
+
 
 def positions_from_listing(listing: DataFrame) -> DataFrame:
     """Position rows from the monthly large-exposure listing (total row left out)."""
@@ -124,27 +164,47 @@ def _fields(records: DataFrame, name: str) -> set[str]:
     return walk(records.schema, [])
 
 
-def trailer(records: DataFrame, period, lender: str) -> DataFrame:
-    """The ``BAS`` record: seven totals; a pair appears only if some record has it."""
+def trailer(records: DataFrame, period, lender: str, party: Party = Party()) -> DataFrame:
+    """The ``BAS`` record: contact and seven totals; a pair appears only if some record has it."""
     flat = flat_amounts(records)
     sums = flat.agg(*[F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias(k) for k in AMOUNTS],
                     F.bool_or(F.col("POS111").isNotNull()).alias("has111"),
                     F.bool_or(F.col("POS113").isNotNull()).alias("has113"))
+    contact = {"POS072": party.first_name, "POS073": party.phone, "POS074": party.email}
     return sums.select(
         F.lit(as_date(period).strftime("%Y-%m")).alias("POS010"), F.lit(lender).alias("POS030"),
+        *[F.lit(value).cast("string").alias(name) for name, value in contact.items()],
         _wert(F.col("POS100"), POS108=_wert(F.col("POS108")), POS110=_wert(
             F.col("POS110"),
             POS111=F.when(F.col("has111"), _wert(F.col("POS111"), POS112=_wert(F.col("POS112")))),
             POS113=F.when(F.col("has113"), _wert(F.col("POS113"), POS114=_wert(F.col("POS114")))))).alias("POS100"))
 
 
-def write_submission(records: DataFrame, trailer_row: DataFrame, path: str) -> None:
-    opts = {"rootTag": "MELDUNG", "charset": ENCODING,
-            "declaration": f'version="1.0" encoding="{ENCODING}"'}
-    files.run_all([
-        lambda: records.write.mode("errorifexists").format("xml").options(rowTag="BA", **opts).save(f"{path}/records"),
-        lambda: trailer_row.write.mode("errorifexists").format("xml").options(rowTag="BAS", **opts)
-        .save(f"{path}/trailer")])
+def write_submission(records: DataFrame, trailer_row: DataFrame, path: str, lender: str, party: Party = Party(),
+                     created: dt.datetime | None = None, stage: str = "Produktion") -> None:
+    """Write the whole submission as the one file ``submission.xml`` in ``path``.
+
+    The party is sender, creator and reporter at once.  Other characters than
+    ASCII are written as references.
+    """
+    made = quoteattr((created or dt.datetime.now(dt.timezone.utc)).isoformat(timespec="seconds"))
+    spaces = " ".join(f"{name}={quoteattr(uri)}" for name, uri in NAMESPACES.items())
+    head = "\n".join([
+        f'<?xml version="1.0" encoding="{ENCODING}"?>',
+        f'<LIEFERUNG-MIO {spaces} version="1.0" erstellzeit={made} stufe={quoteattr(stage)} dateireferenz="0">',
+        party.markup("ABSENDER", lender), party.markup("ERSTELLER", lender), f"<MELDUNG-MIO erstellzeit={made}>",
+        party.markup("MELDER", lender)]).encode("ascii", "xmlcharrefreplace").decode()
+    tail = "</MELDUNG-MIO>\n</LIEFERUNG-MIO>"
+
+    def lines(rows: DataFrame, part: int, tag: str, keys: list[Column]) -> DataFrame:
+        clean = [xml_text(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in rows.schema]
+        markup = F.to_xml(F.struct(*clean), {"rowTag": tag})
+        return rows.select(F.lit(part).alias("part"), F.array(*keys).cast("array<string>").alias("key"), ascii_xml(markup).alias("text"))
+
+    ends = records.sparkSession.createDataFrame([(0, [], head), (3, [], tail)], "part int, key array<string>, text string")
+    everything = (ends.unionByName(lines(records, 1, "BA", [F.col("POS050"), F.col("POS040"), F.col("POS051")]))
+                  .unionByName(lines(trailer_row, 2, "BAS", [])))
+    write_documents(everything.withColumn("name", F.lit(DOCUMENT)), path, "name", ["part", "key", "text"], lambda _: F.col("text"))
 
 
 def _wert_type(*children: tuple[str, T.DataType]) -> T.StructType:
@@ -164,7 +224,7 @@ READ_SCHEMA = T.StructType([
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
     """The ``BA`` records of a written submission, every value as text."""
     return (spark.read.format("xml").options(rowTag="BA", charset=ENCODING, ignoreSurroundingSpaces="false")
-            .schema(READ_SCHEMA).load(f"{path}/records"))
+            .schema(READ_SCHEMA).load(f"{path}/{DOCUMENT}"))
 
 
 def compare_submission(expected: DataFrame, found: DataFrame) -> DataFrame:
@@ -199,7 +259,7 @@ def length_faults(records: DataFrame) -> DataFrame:
     return records.select("POS040", F.explode(bad).alias("b")).select("POS040", "b.field", "b.value", "b.length")
 
 
-def large_exposure_submission_of(positions: DataFrame, period, lender: str, path: str
+def large_exposure_submission_of(positions: DataFrame, period, lender: str, path: str, party: Party = Party()
                                  ) -> tuple[DataFrame, DataFrame]:
     """Write the submission below ``path``; return ``(comparison, length faults)``."""
     spark = positions.sparkSession
@@ -207,19 +267,19 @@ def large_exposure_submission_of(positions: DataFrame, period, lender: str, path
     # trailer and the comparison share one computation of the listing.
     submission_records(positions, period, lender).write.mode("errorifexists").parquet(f"{path}/intended")
     records = spark.read.parquet(f"{path}/intended")
-    write_submission(records, trailer(records, period, lender), path)
-    found = read_submission(spark, path)
+    write_submission(records, trailer(records, period, lender, party), f"{path}/document", lender, party)
+    found = read_submission(spark, f"{path}/document")
     return compare_submission(records, found), length_faults(found)
 
 
 def large_exposure_submission(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
-                              lender: str = defaults.LENDER, out_dir: str | None = None) -> DataFrame:
+                              lender: str = defaults.LENDER, out_dir: str | None = None, party: Party = Party()) -> DataFrame:
     """Submission of the monthly listing's borrowers; returns the comparison
     rows with the length faults counted in an extra ``length_faults`` row."""
     exp_t, pos_t, grp_t = exposures._tables(spark, data_dir)
     listing = exposures.large_exposure_analysis_of(exp_t, pos_t, grp_t, report_dt)
     folder = out_dir or run_dir(spark, "large_exposure_submission")
-    comparison, faults = large_exposure_submission_of(positions_from_listing(listing), report_dt, lender, folder)
+    comparison, faults = large_exposure_submission_of(positions_from_listing(listing), report_dt, lender, folder, party)
     files.run_all([lambda: faults.write.mode("errorifexists").parquet(f"{folder}/length_faults"),
                    lambda: comparison.write.mode("errorifexists").parquet(f"{folder}/comparison")])
     n = spark.read.parquet(f"{folder}/length_faults").agg(

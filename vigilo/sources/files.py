@@ -70,6 +70,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of each file directly in the folder ``path``, by name."""
+    fs, p = _fs(spark, path)
+    return {st.getPath().getName(): st.getLen() for st in fs.listStatus(p) if st.isFile()}
+
+
 def read_text_file(spark: SparkSession, path: str) -> str:
     """Read a small text file (a pointer or a manifest) on the driver."""
     fs, p = _fs(spark, path)
