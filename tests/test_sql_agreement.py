@@ -10,6 +10,10 @@ from conftest import duckdb_rows, normalise
 from vigilo.plans import credit, exposures, instruments, ledger, payments, reconciliation, securities
 
 CASES = {
+    "connected_client_groups": (exposures.connected_client_groups, exposures.CONNECTED_CLIENT_GROUPS_SQL),
+    "reportable_borrower_changes": (exposures.reportable_borrower_changes, exposures.REPORTABLE_BORROWER_CHANGES_SQL),
+    "rejected_isin_followup": (securities.rejected_isin_followup, securities.REJECTED_ISIN_FOLLOWUP_SQL),
+    "payment_identity_breaks": (payments.payment_identity_breaks, payments.PAYMENT_IDENTITY_BREAKS_SQL),
     "securities_variance": (securities.securities_variance_job, securities.SECURITIES_VARIANCE_SQL),
     "rejected_isin_detail": (securities.rejected_isin_detail, securities.REJECTED_ISIN_DETAIL_SQL),
     "below_threshold_impact": (securities.below_threshold_impact, securities.BELOW_THRESHOLD_IMPACT_SQL),

@@ -325,8 +325,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending sort, nulls last (sort before cutting the column range,
-    since a key may lie outside it)."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    since a key may lie outside it).
+
+    Rows with equal keys are ordered by a hash of all columns and then by
+    their place in the input, so a key that most rows share is still sorted by
+    many tasks."""
+    ties = [F.xxhash64(*df.columns).alias("_tie"), F.monotonically_increasing_id().alias("_place")]
+    return df.select("*", *ties).orderBy(*[F.col(k).asc_nulls_last() for k in keys], "_tie", "_place").drop("_tie", "_place")
 
 
 # --------------------------------------------------------------------------

@@ -21,11 +21,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, in_thousands
 from ..operators import relational as R
+from ..operators.components import connected_components
 from ..session import run_dir
 from ..sources import files
 from ..sources.tables import as_date, read_table
@@ -207,6 +208,52 @@ def listing_order(listing: DataFrame) -> DataFrame:
         F.when(F.col("group_id").isNull(), F.col("counterparty_name")), "counterparty_id")
 
 
+def connected_client_groups_of(exposures: DataFrame, groups: DataFrame, limit=LIMIT) -> DataFrame:
+    """Exposure of every group of connected clients per reporting date.
+
+    Each row of ``groups`` connects two parties, and parties connected over any
+    number of others are one group, named by its smallest party.  A party that
+    nothing connects is a group of its own.  ``members`` counts all parties of a
+    group, ``reportable`` tells whether its exposure reaches ``limit``.
+    """
+    parties = connected_components(groups.select(F.col("id_ultmt_prnt").alias("a"), F.col("id_prty").alias("b")))
+    sizes = parties.groupBy(F.col("component").alias("group_id")).agg(F.count(F.lit(1)).alias("members"))
+    # One row per party and date before any join, however many facilities a party has.
+    own = exposures.groupBy("report_dt", "counterparty_id").agg(F.sum("exposure_amt_eur").alias("exposure"))
+    placed = own.join(parties.withColumnRenamed("node", "counterparty_id"), "counterparty_id", "left")
+    totals = placed.groupBy("report_dt", F.coalesce("component", "counterparty_id").alias("group_id")).agg(
+        F.sum("exposure").cast(MONEY).alias("exposure"))
+    return totals.join(sizes, "group_id", "left").select(
+        "report_dt", "group_id", F.coalesce("members", F.lit(1)).cast("bigint").alias("members"), "exposure",
+        (F.col("exposure") >= F.lit(limit).cast(MONEY)).alias("reportable"))
+
+
+def reportable_borrower_changes_of(exposures: DataFrame, limit=LIMIT) -> DataFrame:
+    """Who entered, stayed on or left the large-exposure list at each reporting date.
+
+    Dates are irregular, so each is compared with the one before it in
+    ``exposures``, even if nobody was listed then.  A listed party's exposure
+    counts once for its own date and once as the previous one of the next date.
+    """
+    dates = exposures.select("report_dt").distinct()
+    # One row per reporting date, so one task orders them all.
+    order = Window.orderBy("report_dt")
+    calendar = dates.select("report_dt", F.lag("report_dt").over(order).alias("before"), F.lead("report_dt").over(order).alias("after"))
+    listed = (exposures.where(F.col("exposure_amt_eur_ultmt_prnt") >= F.lit(limit).cast(MONEY))
+              .groupBy("report_dt", "counterparty_id").agg(F.sum("exposure_amt_eur").cast(MONEY).alias("amount"))
+              .join(calendar, "report_dt"))
+    none = F.lit(None).cast(MONEY)
+    sides = F.array(
+        F.when(F.col("before").isNotNull(), F.struct("report_dt", F.col("amount").alias("exposure"), none.alias("previous_exposure"))),
+        F.when(F.col("after").isNotNull(), F.struct(F.col("after").alias("report_dt"), none.alias("exposure"), F.col("amount").alias("previous_exposure"))))
+    compared = listed.select("counterparty_id", F.explode(F.filter(sides, lambda side: side.isNotNull())).alias("side")).groupBy(
+        "side.report_dt", "counterparty_id").agg(F.max("side.exposure").alias("exposure"), F.max("side.previous_exposure").alias("previous_exposure"))
+    status = F.when(F.col("previous_exposure").isNull(), "entered").when(F.col("exposure").isNull(), "left").otherwise("stayed")
+    change = F.coalesce("exposure", F.lit(0).cast(MONEY)) - F.coalesce("previous_exposure", F.lit(0).cast(MONEY))
+    return compared.select("report_dt", "counterparty_id", status.alias("status"), "exposure", "previous_exposure",
+                           change.cast(MONEY).alias("change"))
+
+
 # --------------------------------------------------------------------------
 # Jobs of (spark, data_dir)
 
@@ -236,6 +283,15 @@ def active_group_members(spark: SparkSession, data_dir: str, report_dt=defaults.
     return active_group_members_of(reportable_borrowers_of(exposures, positions, report_dt, limit), groups)
 
 
+def connected_client_groups(spark: SparkSession, data_dir: str, limit=LIMIT) -> DataFrame:
+    exposures, _, groups = _tables(spark, data_dir)
+    return connected_client_groups_of(exposures, groups, limit)
+
+
+def reportable_borrower_changes(spark: SparkSession, data_dir: str, limit=LIMIT) -> DataFrame:
+    return reportable_borrower_changes_of(read_table(spark, data_dir, "exposures"), limit)
+
+
 def exposure_in_thousands(spark: SparkSession, data_dir: str, report_dt=defaults.REPORT_DT,
                           limit=LIMIT) -> DataFrame:
     exposures, positions, _ = _tables(spark, data_dir)
@@ -363,3 +419,32 @@ UNION ALL
 SELECT 'TOTAL', '', NULL, NULL, {", ".join(f"CAST(coalesce(sum({name}), 0) AS BIGINT)" for name, _ in POSITIONS)}
 FROM rows
 """
+
+CONNECTED_CLIENT_GROUPS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT id_ultmt_prnt AS a, id_prty AS b FROM party_groups UNION SELECT id_prty, id_ultmt_prnt FROM party_groups
+), r(id, g) AS (
+  SELECT a, a FROM e UNION SELECT e.b, r.g FROM r JOIN e ON e.a = r.id WHERE r.g < e.b
+), c AS (SELECT id, min(g) AS g FROM r GROUP BY id),
+m AS (SELECT g, count(*) AS members FROM c GROUP BY g),
+t AS (
+  SELECT report_dt, coalesce(c.g, counterparty_id) AS group_id, CAST(sum(exposure_amt_eur) AS DECIMAL(38,2)) AS exposure
+  FROM exposures LEFT JOIN c ON c.id = counterparty_id GROUP BY 1, 2
+)
+SELECT report_dt, group_id, coalesce(members, 1) AS members, exposure, exposure >= 1000000 AS reportable
+FROM t LEFT JOIN m ON m.g = group_id
+"""
+
+REPORTABLE_BORROWER_CHANGES_SQL = """
+WITH d AS (SELECT report_dt, lag(report_dt) OVER (ORDER BY report_dt) AS before FROM (SELECT DISTINCT report_dt FROM exposures)),
+l AS (
+  SELECT report_dt, counterparty_id, CAST(sum(exposure_amt_eur) AS DECIMAL(38,2)) AS x
+  FROM exposures WHERE exposure_amt_eur_ultmt_prnt >= 1000000 GROUP BY 1, 2
+), now AS (SELECT d.report_dt, counterparty_id, x FROM l JOIN d USING (report_dt) WHERE before IS NOT NULL),
+old AS (SELECT d.report_dt, counterparty_id, x FROM l JOIN d ON l.report_dt = d.before)
+SELECT report_dt, counterparty_id,
+       CASE WHEN old.x IS NULL THEN 'entered' WHEN now.x IS NULL THEN 'left' ELSE 'stayed' END AS status,
+       now.x AS exposure, old.x AS previous_exposure,
+       CAST(coalesce(now.x, 0) - coalesce(old.x, 0) AS DECIMAL(38,2)) AS change
+FROM now FULL JOIN old USING (report_dt, counterparty_id)
+"""

@@ -24,6 +24,7 @@ from ..operators import checks as C
 from ..session import run_dir
 from ..sources.files import write_result
 from ..sources.tables import as_date, read_table, snapshot_scan
+from ..streaming.snapshots import current_of
 from . import defaults
 from . import payment_rules as R
 from .codes import GEO, MCC, TERMINAL
@@ -373,6 +374,45 @@ def payment_snapshot_diff_of(figures: DataFrame, report_dt, old_snapshot_dt, new
     return sides.where(one_side | changed).select(*order, "old_n", "new_n", "old_a", "new_a")
 
 
+def identity_terms(spark: SparkSession, tables: Sequence[str] = ("4a", "5a")) -> DataFrame:
+    """The code identities as rows: table, identity, comparison, item code and the side it is on."""
+    rows = []
+    for table in tables:
+        for rule in R.identities_of(table):
+            left, right = ("+".join(map(str, sorted(side))) for side in (rule.lhs, rule.rhs))
+            rows += [(table, f"{left} {rule.op} {right}", rule.op, code, code in rule.lhs) for code in (*rule.lhs, *rule.rhs)]
+    return spark.createDataFrame(rows, "cuadro string, identity string, op string, epigrafe bigint, is_left boolean")
+
+
+def payment_identity_breaks_of(figures: DataFrame, tables: Sequence[str] = ("4a", "5a")) -> DataFrame:
+    """Where the code identities of ``tables`` fail in the current figures, by month and country.
+
+    A suite compares totals over all countries, in which errors may cancel.
+    Here the identities are rows, joined to the sums per month, country and
+    code; one aggregation then tests all of them everywhere.  Where none of an
+    identity's codes has a figure both sides are 0 and it holds.
+    """
+    sums = current_of(figures).groupBy("cuadro", "report_dt", "geo", "epigrafe").agg(
+        F.sum(N).cast(MONEY).alias("N"), F.sum(A).cast(MONEY).alias("A"))
+    # The catalogue has a few hundred rows, whatever the data.
+    terms = sums.join(F.broadcast(identity_terms(figures.sparkSession, tables)), ["cuadro", "epigrafe"])
+
+    def side(measure: str, left: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("is_left") == left, F.col(measure))), F.lit(0)).cast(MONEY)
+
+    sides = [F.struct(F.lit(m).alias("measure"), side(m, True).alias("lhs"), side(m, False).alias("rhs")) for m in ("N", "A")]
+    tested = terms.groupBy("cuadro", "identity", "op", "report_dt", "geo").agg(F.array(*sides).alias("sides")).select(
+        "cuadro", "identity", "op", "report_dt", "geo", F.inline("sides"))
+    holds = F.when(F.col("op") == "=", F.col("lhs") == F.col("rhs")).when(F.col("op") == ">=", F.col("lhs") >= F.col("rhs")).otherwise(
+        F.col("lhs") <= F.col("rhs"))
+    return tested.where(~holds).select("cuadro", "identity", "report_dt", "geo", "measure", "lhs", "rhs",
+                                       (F.col("lhs") - F.col("rhs")).cast(MONEY).alias("difference"))
+
+
+def payment_identity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payment_identity_breaks_of(read_table(spark, data_dir, "payment_figures"))
+
+
 # --------------------------------------------------------------------------
 # Jobs of (spark, data_dir)
 
@@ -740,3 +780,25 @@ WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '4a')
 PAYMENT_FRAUD_SUITE_SQL = f"""
 WITH s AS ({_SNAPSHOT_SQL} AND cuadro = '5a')
 """ + "\nUNION ALL\n".join(_entry_sql("payment table 5a", i, *e) for i, e in enumerate(_FRAUD_SQL_ENTRIES, start=1))
+
+
+def _identity_values() -> str:
+    return ", ".join(f"('{t}', '{'+'.join(map(str, r.lhs))} {r.op} {'+'.join(map(str, sorted(r.rhs)))}', '{r.op}', {c}, {c in r.lhs})"
+                     for t in ("4a", "5a") for r in R.identities_of(t) for c in (*r.lhs, *r.rhs))
+
+
+PAYMENT_IDENTITY_BREAKS_SQL = f"""
+WITH latest AS (
+  SELECT *, max(snapshot_dt) OVER (PARTITION BY {", ".join(CELL)}, report_dt) AS latest FROM payment_figures
+), i(cuadro, identity, op, epigrafe, is_left) AS (VALUES {_identity_values()}),
+s AS (
+  SELECT i.cuadro, identity, op, report_dt, geo, measure, sum(CASE WHEN is_left THEN v ELSE 0 END) AS lhs,
+         sum(CASE WHEN is_left THEN 0 ELSE v END) AS rhs
+  FROM i JOIN latest f ON f.cuadro = i.cuadro AND f.epigrafe = i.epigrafe,
+       LATERAL (SELECT 'N' AS measure, CAST(num_operaciones AS DECIMAL(38,2)) AS v UNION ALL SELECT 'A', importe) m
+  WHERE snapshot_dt = latest GROUP BY ALL
+)
+SELECT cuadro, identity, report_dt, geo, measure, CAST(lhs AS DECIMAL(38,2)) AS lhs, CAST(rhs AS DECIMAL(38,2)) AS rhs,
+       CAST(lhs - rhs AS DECIMAL(38,2)) AS difference
+FROM s WHERE NOT CASE op WHEN '=' THEN lhs = rhs ELSE lhs >= rhs END
+"""

@@ -577,8 +577,30 @@ def instrument_request_list_of(records: DataFrame, registry: DataFrame, report_d
 
 
 def write_request_list(requests: DataFrame, path: str) -> DataFrame:
-    requests.select("isin").write.mode("errorifexists").options(**files.EXACT_CSV).csv(path)
-    return requests.sparkSession.read.schema("isin string").options(**files.EXACT_CSV).csv(path)
+    """Write the list as CSV, sorted, and return it as written.  Files are not read in their order, so it is sorted again."""
+    return files.write_result(requests.select("isin"), "isin", path)
+
+
+def rejected_isin_followup_of(rejections: DataFrame, records: DataFrame, error_code: str = UNKNOWN_ISIN_ERROR) -> DataFrame:
+    """Each ISIN rejected with ``error_code`` and whether later returns reported it again.
+
+    Only records with a rejected ISIN are kept, copies of one record are merged
+    and the rest is counted per date, so that what is matched with the
+    rejections is one row per ISIN and month, however often an ISIN was emitted.
+    """
+    key = clean_key("valore_attributo")
+    rejected = (rejections.where(strip("cod_errore") == F.lit(error_code)).select(key.alias("isin"), "report_dt")
+                .where(F.col("isin") != "").groupBy("isin").agg(
+                    F.min("report_dt").alias("first_rejected"), F.max("report_dt").alias("last_rejected"),
+                    F.count_distinct("report_dt").alias("months_rejected")))
+    emitted = with_record_keys(emitted_only(records)).select(F.col("_isin").alias("isin"), "report_dt", "rec_seq")
+    per_month = (emitted.join(rejected.select("isin"), "isin", "left_semi").distinct()
+                 .groupBy("isin", "report_dt").agg(F.count(F.lit(1)).alias("records")))
+    later = F.col("report_dt") > F.col("last_rejected")
+    return rejected.join(per_month, "isin", "left").groupBy("isin", "first_rejected", "last_rejected", "months_rejected").agg(
+        F.max("report_dt").alias("last_emitted"),
+        F.coalesce(F.sum(F.when(later, F.col("records"))), F.lit(0)).cast("bigint").alias("later_records")
+    ).withColumn("reported_again", F.col("later_records") > 0)
 
 
 # --------------------------------------------------------------------------
@@ -623,6 +645,10 @@ def rejection_keys_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_keys_clean_of(read_table(spark, data_dir, "isin_rejections"))
 
 
+def rejected_isin_followup(spark: SparkSession, data_dir: str, error_code: str = UNKNOWN_ISIN_ERROR) -> DataFrame:
+    return rejected_isin_followup_of(read_table(spark, data_dir, "isin_rejections"), _records(spark, data_dir), error_code)
+
+
 def record_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_counts_by_type_of(_records(spark, data_dir), defaults.REPORT_DT, defaults.SNAPSHOT_DT)
 
@@ -902,3 +928,17 @@ SELECT rep.line_code, rep.description, rep.reported, own.own,
        rej.rejected, small.small
 FROM rep LEFT JOIN own USING (line_code) LEFT JOIN rej USING (line_code) LEFT JOIN small USING (line_code)
 """
+
+REJECTED_ISIN_FOLLOWUP_SQL = f"""
+WITH j AS (
+  SELECT isin, min(report_dt) AS first_rejected, max(report_dt) AS last_rejected, count(DISTINCT report_dt) AS months_rejected
+  FROM (SELECT {_strip_sql("replace(replace(valore_attributo, chr(160), ''), chr(8203), '')")} AS isin, report_dt
+        FROM isin_rejections WHERE {_strip_sql('cod_errore')} = '00032E3')
+  WHERE isin <> '' GROUP BY isin
+), r AS (SELECT *, TRY_CAST({_strip_sql('record_type')} AS DECIMAL(38,6)) AS rt FROM slot_records WHERE output_marker IS NOT NULL),
+e AS (SELECT {_ISIN_SQL} AS isin, report_dt, rec_seq FROM r)
+SELECT j.isin, first_rejected, last_rejected, months_rejected, max(e.report_dt) AS last_emitted,
+       count(DISTINCT CASE WHEN e.report_dt > last_rejected THEN rec_seq END) AS later_records,
+       coalesce(max(e.report_dt) > last_rejected, false) AS reported_again
+FROM j LEFT JOIN e ON e.isin = j.isin GROUP BY j.isin, first_rejected, last_rejected, months_rejected
+"""

@@ -68,6 +68,13 @@ def current(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*CELL).agg(fullest).select(*CELL, "w.snapshot_dt", "w.num_operaciones", "w.importe")
 
 
+def current_of(figures: DataFrame) -> DataFrame:
+    """The current figures of a table that holds each snapshot once."""
+    sums = figures.groupBy(*CELL, "snapshot_dt").agg(
+        F.sum("num_operaciones").cast("bigint").alias("num_operaciones"), F.sum("importe").cast(MONEY).alias("importe"))
+    return current(sums.withColumn("n_rows", F.lit(1)))
+
+
 class CurrentTable:
     """A versioned Parquet table below ``path`` with a pointer to the current version."""
 
