@@ -164,6 +164,28 @@ def test_near_duplicate_groups(docs, texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up texts: unrelated ones under one id or none, near copies, a repeated row and blanks.
+    prose = [" ".join(f"{word}{n}" for n in range(40)) for word in "abcdef"]
+    rows = [(1, prose[0]), (1, prose[1]), (None, prose[2]), (None, prose[3]), (5, prose[4]), (4, prose[4] + " end"), (None, prose[4]),
+            (7, prose[5]), (7, prose[5]), (8, ""), (8, None), (9, " ")]
+    docs = spark.createDataFrame([(*row, "kept as it is") for row in rows], "doc_id int, text string, node string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert ordered(row[:2] for row in kept.collect()) == ordered([*rows[:4], rows[5], rows[7], *rows[9:]])
+
+
+def test_large_groups_are_linked_across_blocks(spark, monkeypatch):
+    # Made-up near copies: each differs from the next by a few words, so that only the chain connects them.
+    words = [f"w{n}" for n in range(700)]
+    rows = [(n, " ".join(words[2 * n:2 * n + 60])) for n in range(300)] + [(1000 + n, " ".join(words[:60]) + f" x{n}") for n in range(200)]
+    monkeypatch.setattr(near_duplicates, "PART_NODES", 40)
+    monkeypatch.setattr(near_duplicates, "LIST_PART", 20)
+    monkeypatch.setattr(near_duplicates, "BUNDLE_ROWS", 100)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words_each=2).collect()
+    assert {row.component_id for row in found} == {0}
+
+
 def test_repeated_passages(docs, texts):
     data = [(text or "").encode() for _, text in texts]
     seen = collections.Counter(text[i:i + 200] for text in data for i in range(len(text) - 199))

@@ -6,10 +6,12 @@ their (coordinate, value) pairs. To agree on ``MATCHES`` coordinates two
 documents must share one of their rarest values, so only that prefix is posted,
 and a document with fewer than ``MATCHES`` shared values is skipped altogether.
 
-Copies with equal shingle sets are one node. In a group of near copies not all
-pairs are needed to connect it: each member is first compared with one leader
-per posting list, and only pairs that are still unconnected after that are
-counted one by one. Every link is confirmed on the full shingle sets.
+Copies with equal shingle sets are one node. Nodes that agree on enough
+coordinates, directly or over others, are a family: each is first matched with
+the leaders of its posting lists, and only lists that still hold several
+families are searched pair by pair. All links lie within families. There the
+full shingle sets are compared, and of the links found only those are given out
+that join two groups, never all pairs of a group.
 
 At a similarity of 0.8 a pair misses ``MATCHES`` of 32 with a probability below
 one in 100,000.
@@ -32,8 +34,11 @@ from vigilo.operators.components import connected_components
 COORDINATES = 32
 MATCHES = 15
 LIST_PART = 1000
-BUNDLE_ROWS = 5000
+BUNDLE_ROWS = 20_000
 LEADERS_TRIED = 3
+# A family is compared in parts of at most about so many members and shingles.
+PART_NODES = 1000
+PART_SHINGLES = 1 << 20
 
 
 def shingles(text: str, words_each: int) -> np.ndarray:
@@ -72,93 +77,170 @@ def sketch(docs: DataFrame, words_each: int) -> DataFrame:
             made = pd.DataFrame(rows, columns=["n_shingles", "node", "signature"], index=batch.index).astype({"node": "Int64"})
             yield pd.concat([batch, made], axis=1)
 
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key(docs).alias("row_key"), "text")
     return keyed.mapInPandas(
         sketched, "doc_id long, row_key long, n_shingles long, node long, signature array<long>")
 
 
 def post_prefixes(classes: DataFrame) -> DataFrame:
-    """(value, node, signature) for the rarest shared values of each node, enough to meet every match."""
-    values = classes.select("node", F.posexplode("signature").alias("at", "value"))
+    """(value, node) for the rarest shared values of each node, enough to meet every match."""
+    values = classes.select("node", F.explode("signature").alias("value"))
     shared = values.groupBy("value").count().where("count > 1")
     ranked = values.join(shared, "value").groupBy("node").agg(
-        F.array_sort(F.collect_list(F.struct("count", "value", "at"))).alias("shared")).where(F.size("shared") >= MATCHES)
-    # To compare signatures 26 bits of each value and its coordinate are enough, and halve what travels.
-    compact = F.transform("shared", lambda s: (
-        s["value"].bitwiseAND(F.lit(2**26 - 1)) * COORDINATES + s["at"]).cast("int"))
-    prefix = ranked.select("node", compact.alias("signature"),
-                           F.slice("shared", 1, F.size("shared") - (MATCHES - 1)).alias("prefix"))
-    return prefix.select("node", "signature", F.explode("prefix.value").alias("value"))
-
-
-def leader_pairs(postings: DataFrame) -> DataFrame:
-    """(a, b) pairs of each node with the leaders that agree with it most, one leader per list."""
-    leaders = postings.groupBy("value").agg(F.min(F.struct(
-        F.xxhash64("value", "node"), F.col("node").alias("leader"), F.col("signature").alias("led_by"))).alias("first"))
-    met = postings.join(leaders.select("value", "first.leader", "first.led_by"), "value").where("node != leader")
-    met = met.select("node", "leader", F.size(F.array_intersect("signature", "led_by")).alias("matches"))
-    best = met.where(F.col("matches") >= MATCHES).groupBy("node").agg(
-        F.slice(F.sort_array(F.collect_set(F.struct("matches", "leader")), False), 1, LEADERS_TRIED).alias("best"))
-    return best.select("node", F.explode("best.leader").alias("leader")).select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-
-
-def unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """All (a, b) pairs of different components that agree on enough coordinates.
-
-    Lists within one component are done. Others are compared in blocks of up to
-    twice ``LIST_PART`` nodes, so a long list is spread over many tasks. A pair
-    that meets in several lists is given out by the first only.
+        F.array_sort(F.collect_list(F.struct("count", "value"))).alias("shared")).where(F.size("shared") >= MATCHES)
+    return ranked.select("node", F.explode(F.slice("shared", 1, F.size("shared") - (MATCHES - 1))["value"]).alias("value"))
+
+
+def compact_signatures(classes: DataFrame) -> DataFrame:
+    """(node, signature) with 27 bits of each value and its coordinate, enough to compare and half the size."""
+    return classes.select("node", F.transform("signature", lambda value, at: (
+        value.bitwiseAND(F.lit(2**26 - 1)) * COORDINATES + at).cast("int")).alias("signature"))
+
+
+def leader_pairs(postings: DataFrame, signatures: DataFrame) -> DataFrame:
+    """(a, b) for each node and those leaders of its posting lists that agree with it, of the ones it meets most often."""
+    leaders = postings.groupBy("value").agg(F.min_by("node", F.xxhash64("value", "node")).alias("leader"))
+    met = postings.join(leaders, "value").where("node != leader").groupBy("node", "leader").agg(F.count("*").alias("lists"))
+    best = met.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("lists", "leader")), False), 1, LEADERS_TRIED).alias("best"))
+    pairs = best.select(F.col("node").alias("a"), F.explode("best.leader").alias("b"))
+    both = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
+    return both.where(F.size(F.array_intersect("of_a", "of_b")) >= MATCHES).select("a", "b")
+
+
+def joined(groups: np.ndarray, one: int, other: np.ndarray) -> np.ndarray:
+    """Merge the groups of the rows ``other`` into that of row ``one``; returns one row per merged group."""
+    _, first = np.unique(groups[other], return_index=True)
+    groups[np.isin(groups, groups[other])] = groups[one]
+    return other[first]
+
+
+def unmatched_pairs(postings: DataFrame, signatures: DataFrame, families: DataFrame) -> DataFrame:
+    """(a, b) pairs that agree on enough coordinates and join all families of each posting list that belong together.
+
+    Lists within one family are done. Others are compared in blocks of up to
+    twice ``LIST_PART`` nodes, so a long list is spread over many tasks.
     """
-    lists = postings.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                          F.max("component").alias("high")).where("low != high")
+    placed = postings.join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    lists = placed.groupBy("value").agg(F.count("*").alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("low != high")
     parts = F.ceil(F.col("n") / LIST_PART).cast("int")
-    dealt = postings.join(lists.select("value", parts.alias("parts")), "value").withColumn(
-        "part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node",
-        "component", "signature", "prefix")
+    dealt = placed.join(lists.select("value", parts.alias("parts")), "value").withColumn(
+        "part", F.pmod(F.xxhash64("node"), "parts").cast("int")).checkpoint()
+    blocks = dealt.join(signatures, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "value", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "family", "signature")
 
     # Most lists are short, so thousands of rows are handed over at a time.
-    bundles = postings.count() // BUNDLE_ROWS + 1
+    bundles = dealt.count() // BUNDLE_ROWS + 1
     bundled = blocks.withColumn("bundle", F.pmod(F.xxhash64("value", "low", "high"), F.lit(bundles)))
 
     def compare(bundle: pd.DataFrame) -> pd.DataFrame:
-        nodes, groups, parts = (bundle[name].to_numpy() for name in ("node", "component", "part"))
-        # Coordinates without a shared value keep a number that no other node has.
-        table = np.repeat(-1 - np.arange(len(bundle), dtype=np.int32)[:, None], COORDINATES, axis=1)
-        for row, values in zip(table, bundle["signature"], strict=True):
-            row[values % COORDINATES] = values
-        prefixes, pairs = bundle["prefix"].to_numpy(), []
-        for (value, low, high), rows in bundle.groupby(["value", "low", "high"]).indices.items():
-            for at, i in enumerate(rows[:-1]):
-                other = rows[at + 1:]
-                agree = (table[other] == table[i]).sum(1) >= MATCHES
-                agree &= (groups[other] != groups[i]) & ((parts[other] != parts[i]) | (low == high))
-                for j in other[agree]:
-                    if min(set(prefixes[i]).intersection(prefixes[j])) == value:
-                        pairs.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
+        nodes, groups, pairs = bundle["node"].to_numpy(), bundle["family"].to_numpy(), []
+        table = np.stack(bundle["signature"])
+        for rows in bundle.groupby(["value", "low", "high"]).indices.values():
+            own, inside = groups[rows], table[rows]
+            for at in range(len(rows) - 1):
+                other = at + 1 + np.flatnonzero(own[at + 1:] != own[at])
+                if len(other):
+                    other = other[(inside[other] == inside[at]).sum(1) >= MATCHES]
+                    pairs += [(nodes[rows[at]], nodes[rows[found]]) for found in joined(own, at, other)]
+        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+    return bundled.groupBy("bundle").applyInPandas(compare, "a long, b long").distinct()
+
+
+def families_of(classes: DataFrame) -> DataFrame:
+    """(node, family) of all nodes that may be linked with another; both ends of every link share a family."""
+    def labelled(pairs: DataFrame) -> DataFrame:
+        return connected_components(pairs).withColumnRenamed("component", "family")
+
+    postings = post_prefixes(classes).checkpoint()
+    signatures = compact_signatures(classes)
+    pairs = leader_pairs(postings, signatures).checkpoint()
+    families = labelled(pairs)
+    rest = unmatched_pairs(postings, signatures, families).checkpoint()
+    return families if rest.isEmpty() else labelled(pairs.unionByName(rest))
+
+
+def joining_links(members: DataFrame, shingles_sent: int, percent: int) -> DataFrame:
+    """(a, b) links that connect whatever is linked within the families of (family, part, parts, node, found) rows.
+
+    ``found`` is the full shingle set. Every two members of a family meet in one
+    block, made of two of its parts. ``shingles_sent`` counts those of all blocks.
+    """
+    blocks = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "found")
+    # Small families are handed over together, as many as make up one part.
+    bundles = shingles_sent // PART_SHINGLES + 1
+    bundled = blocks.withColumn("bundle", F.pmod(F.xxhash64("family", "low", "high"), F.lit(bundles)))
+
+    def compare(bundle: pd.DataFrame) -> pd.DataFrame:
+        nodes, sets, pairs = bundle["node"].to_numpy(), bundle["found"].to_numpy(), []
+        for rows in bundle.groupby(["family", "low", "high"]).indices.values():
+            sizes = np.array([len(sets[row]) for row in rows])
+            rows, sizes = rows[np.argsort(sizes, kind="stable")], np.sort(sizes)
+            # Shingles get small numbers, so that one look-up tells which of them a set has.
+            numbers = np.unique(np.concatenate(sets[rows]), return_inverse=True)[1]
+            starts = np.cumsum(sizes) - sizes
+            groups, has = np.arange(len(rows)), np.zeros(len(numbers), bool)
+            for at, size in enumerate(sizes[:-1]):
+                # A set more than a fifth larger cannot be similar enough.
+                end = np.searchsorted(percent * sizes, 100 * size, "right")
+                if end <= at + 1 or (groups[at + 1:end] == groups[at]).all():
+                    continue
+                own = numbers[starts[at]:starts[at] + size]
+                has[own] = True
+                later = has[numbers[starts[at + 1]:starts[end - 1] + sizes[end - 1]]]
+                common = np.add.reduceat(later, starts[at + 1:end] - starts[at + 1], dtype=np.int64)
+                has[own] = False
+                linked = at + 1 + np.flatnonzero(100 * common >= percent * (size + sizes[at + 1:end] - common))
+                linked = linked[groups[linked] != groups[at]]
+                pairs += [(nodes[rows[at]], nodes[rows[found]]) for found in joined(groups, at, linked)]
         return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return bundled.groupBy("bundle").applyInPandas(compare, "a long, b long")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets are similar enough."""
+def links_of(docs: DataFrame, classes: DataFrame, rows_repeat: bool, words_each: int, percent: int) -> DataFrame:
+    """(a, b) links, confirmed on the full sets, that connect all near duplicates among the ``classes``.
+
+    ``rows_repeat`` tells that several rows of ``docs`` may share a row key.
+    """
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "found": [
-                shingles(text or "", words_each).view(np.int64) for text in batch["text"]]})
+            yield batch.assign(found=[shingles(text or "", words_each).view(np.int64) for text in batch.pop("text")])
+
+    families = families_of(classes)
+    sizes = families.join(classes, "node").groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / PART_NODES), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).cast("int").alias("parts"))
+    rows = families.join(sizes, "family").join(classes.select("node", "row_key", "n_shingles"), "node").withColumn(
+        "part", F.pmod(F.xxhash64("node"), "parts").cast("int")).checkpoint()
+    texts = join_keys(docs.select(row_key(docs).alias("row_key"), "text"), rows, "row_key")
+    members = texts.select("family", "part", "parts", "node", "text").mapInPandas(
+        full_sets, "family long, part int, parts int, node long, found array<long>")
+    sent = rows.agg(F.sum(F.col("n_shingles") * F.col("parts"))).first()[0] or 0
+    return joining_links(members.dropDuplicates(["node"]) if rows_repeat else members, sent, percent)
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rows = nodes.join(classes.select("node", "row_key"), "node").checkpoint()
-    texts = join_keys(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text"), rows, "row_key")
-    sets = texts.select("node", "text").mapInPandas(full_sets, "node long, found array<long>").groupBy("node").agg(F.first("found").alias("found"))
-    sets = sets.checkpoint()
-    joined = pairs.join(sets.toDF("a", "in_a"), "a").join(sets.toDF("b", "in_b"), "b")
-    both = F.size(F.array_intersect("in_a", "in_b"))
-    return joined.select("a", "b", both.alias("both"), (F.size("in_a") + F.size("in_b") - both).alias("either")).where(
-        100 * F.col("both") >= percent * F.col("either")).select("a", "b")
+
+def row_key(docs: DataFrame) -> Column:
+    """A name for each row by its id and text; only repeated rows share one."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def grouped(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """(doc_id, row_key, n_shingles, component_id, kept_key) per row; ``kept_key`` is the row of its group that stays."""
+    sketches = sketch(docs, words_each).checkpoint()
+    # Rows without an id come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    classes = sketches.where("node is not null").groupBy("node").agg(
+        first, F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")).select("*", "first.row_key").checkpoint()
+    rows_repeat = not sketches.groupBy("row_key").count().where("count > 1").isEmpty()
+    linked = connected_components(links_of(docs, classes, rows_repeat, words_each, percent))
+    members = classes.select("node", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = members.groupBy("component").agg(F.min("first").alias("kept"))
+    named = members.join(names, "component").select("node", "kept")
+    alone = F.struct(F.lit(False).alias("unnamed"), "doc_id", "row_key")
+    return sketches.select("doc_id", "row_key", "n_shingles", "node").join(named, "node", "left").withColumn(
+        "kept", F.coalesce("kept", alone)).select(
+            "doc_id", "row_key", "n_shingles", F.col("kept.doc_id").alias("component_id"), F.col("kept.row_key").alias("kept_key"))
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
@@ -170,36 +252,21 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     texts have no shingles and are linked with nothing. Rows with a null doc_id
     take part but never name a component unless all of its ids are null.
     """
-    sketches = sketch(docs, words_each).checkpoint()
-    classes = sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("signature").alias("signature")).checkpoint()
-    postings = post_prefixes(classes).checkpoint()
-    links = confirm(leader_pairs(postings).checkpoint(), docs, classes, words_each, percent).checkpoint()
-    first = connected_components(links)
-    prefix = postings.groupBy("node").agg(F.collect_list("value").alias("prefix"))
-    labelled = postings.join(prefix, "node").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = unconnected_pairs(labelled).checkpoint()
-    if not rest.isEmpty():
-        links = links.unionByName(confirm(rest, docs, classes, words_each, percent))
-        first = connected_components(links)
-    members = classes.select("node", "first_id").join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(names, "component").select("node", "component_id")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return sketches.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return grouped(docs, words_each, percent).select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """One document per group of near duplicates, with its columns unchanged.
 
-    Of repeated rows under one doc_id one stays.
+    Different texts stay, also if they share a doc_id or have none; of rows that
+    repeat both id and text one stays.
     """
-    kept = near_duplicates(docs, words_each, percent).where("kept").groupBy(F.col("doc_id").alias("__kept_id")).agg(
+    kept = grouped(docs, words_each, percent).where("row_key = kept_key").groupBy(F.col("row_key").alias("__kept")).agg(
         F.count("*").alias("__rows")).checkpoint()
     once, repeated = kept.where("__rows = 1"), kept.where("__rows > 1")
-    same = F.col("doc_id").eqNullSafe(F.col("__kept_id"))
+    same = row_key(docs) == F.col("__kept")
     result = join_keys(docs, once, same, "left_semi")
     if not repeated.isEmpty():
-        result = result.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+        result = result.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
     return result
