@@ -1,11 +1,17 @@
-"""Toxicity scores from two class-conditional Kneser-Ney language models.
+"""Toxicity scores from two class-conditional language models that share their backoff.
 
-One bigram model is trained on toxic and one on ordinary documents. Both back
-off from word pairs to words and from there to the same continuation counts,
-the number of different words that precede a word anywhere in the corpus. An
-expression too rare to tell the classes apart therefore gets about the same
-probability from both. A document's evidence is its best passage: the highest
-mean log-likelihood ratio over ``PASSAGE`` words, so length does not dilute it.
+One model is trained on toxic and one on ordinary documents. As in Kneser-Ney
+smoothing both count after how many different words an expression occurs, not
+how often, take a discount from each count and give it to one shared backoff:
+for words the number of different words that precede them anywhere in the
+corpus. An expression too rare to tell the classes apart therefore gets about
+the same probability from both.
+
+Two things differ from a plain bigram model, whose scores were far worse: a known
+pair of words is judged by its share of all pairs, not given its first word, and
+the discount grows with the class, so that words of a few documents say nothing.
+A document's evidence is its best passage: the highest mean log-likelihood ratio
+over ``PASSAGE`` words, so length does not dilute it.
 
 Words and pairs are counted in tables of fixed size under their hashes. That
 bounds the model, whatever the vocabulary.
@@ -31,6 +37,14 @@ PASSAGE = 6
 DISCOUNT = 3e-5
 LEAST_DISCOUNT = 3
 TRAINING_ROWS = 10_000
+# Texts whose words are in memory at once.
+TEXTS_AT_ONCE = 500
+
+
+def few_at_a_time(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[at:at + TEXTS_AT_ONCE]
 
 
 def word_ids(text: str | None) -> np.ndarray:
@@ -49,7 +63,7 @@ def count_classes(training: DataFrame) -> DataFrame:
     making its words look typical of its class.
     """
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             for label, texts in batch.groupby("label")["text"]:
                 words = [word_ids(text) for text in texts]
                 for kind, slots, before in (("word", [w[1:] for w in words], [w[:-1] for w in words]),
@@ -60,8 +74,7 @@ def count_classes(training: DataFrame) -> DataFrame:
                                         "context": keys & np.uint64(2**24 - 1)})
 
     found = training.mapInPandas(contexts, "label int, kind string, slot int, context int")
-    # Dealt by slot, the rows need no second shuffle to be counted.
-    return found.repartition("kind", "slot").distinct().groupBy("kind", "slot").agg(
+    return found.distinct().groupBy("kind", "slot").agg(
         F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic"))
 
 
@@ -70,23 +83,27 @@ def continuation_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nda
 
     The vocabulary is sorted and ends with a value that no word exceeds. Each
     pair of neighbours travels as one number: the place of a listed word with
-    36 bits for the word before it, or below zero a hash of any other pair.
+    32 bits for the word before it, or below zero a hash of any other pair.
     """
     listed = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def numbered(texts: pd.Series) -> np.ndarray:
+        words = [word_hashes(text or "", NOT_PLAIN) for text in texts]
+        before = mix(np.concatenate([w[:-1] for w in words]))
+        whole = np.concatenate([w[1:] for w in words])
+        after = (whole % np.uint64(WORDS)).astype(np.int64)
+        place = np.searchsorted(listed.value, after)
+        known = place.astype(np.int64) << 32 | (before >> np.uint64(32)).astype(np.int64)
+        return np.unique(np.where(listed.value[place] == after, known, -1 - (mix(before + whole) >> np.uint64(16)).astype(np.int64)))
+
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [word_hashes(text or "", NOT_PLAIN) for text in batch["text"]]
-            before = mix(np.concatenate([w[:-1] for w in words]))
-            whole = np.concatenate([w[1:] for w in words])
-            after = (whole % np.uint64(WORDS)).astype(np.int64)
-            place = np.searchsorted(listed.value, after)
-            pairs = np.where(listed.value[place] == after, place.astype(np.uint64) << np.uint64(36) | before >> np.uint64(28),
-                             mix(before + whole) | np.uint64(1 << 63))
-            yield pd.DataFrame({"pair": np.unique(pairs).view(np.int64)})
-
-    pairs = docs.select("text").mapInPandas(neighbours, "pair long").repartition("pair").distinct()
-    counts = pairs.groupBy(F.greatest(F.shiftright("pair", 36), F.lit(-1)).alias("place")).agg(F.count("*").alias("seen")).toPandas()
+            # Sorted and with few leading bits, the numbers take less room on their way.
+            found = [numbered(part["text"]) for part in few_at_a_time([batch])]
+            yield pd.DataFrame({"pair": np.unique(np.concatenate(found))}) if found else pd.DataFrame({"pair": []}, dtype="int64")
+
+    pairs = docs.select("text").mapInPandas(neighbours, "pair long").distinct()
+    counts = pairs.groupBy(F.greatest(F.shiftright("pair", 32), F.lit(-1)).alias("place")).agg(F.count("*").alias("seen")).toPandas()
     seen = np.zeros(len(vocabulary), np.int64)
     own = counts[counts["place"] >= 0]
     seen[own["place"]] = own["seen"]
