@@ -94,10 +94,11 @@ def in_thousands(c: Column | str) -> Column:
 
 
 def format_amount(c: Column | str, places: int = 2, grouping: bool = True) -> Column:
+    """``1,234.50`` or, without grouping, ``1234.50``: rounded half to even, with every digit of a decimal."""
     c = col_of(c)
     if grouping:
         return F.format_number(c, places)
-    return F.format_string(f"%.{places}f", c.cast("double")) if places else c.cast("bigint").cast("string")
+    return F.bround(c, places).cast(f"decimal(38,{places})").cast("string")
 
 
 def to_decimal_comma(c: Column | str, places: int = 5) -> Column:

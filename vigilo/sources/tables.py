@@ -42,6 +42,5 @@ def snapshot_scan(df: DataFrame, report_dt=None, snapshot_dt=None,
 
 
 def sql_source(spark: SparkSession, text: str, **params) -> DataFrame:
-    """Run a caller's SQL with named ``:markers`` bound to values."""
-    return spark.sql(text, args={k: as_date(v) if isinstance(v, str) and len(v) == 10 and v[4] == "-" else v
-                                 for k, v in params.items()})
+    """Run a caller's SQL with named ``:markers`` bound to values, each as the type it is given in."""
+    return spark.sql(text, args=params)
