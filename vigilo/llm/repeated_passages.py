@@ -1,7 +1,7 @@
 """Removal of passages that occur more than once anywhere in a corpus.
 
 A passage is any string of ``LENGTH`` bytes. Every start position of a text is
-assigned to the smallest 32-byte hash inside its passage, its anchor. Equal
+assigned to the smallest hash of ``GRAM`` bytes inside its passage, its anchor. Equal
 passages have equal anchors, so positions whose anchor is unique in the corpus
 cannot repeat and are done. They come in runs that share one anchor, and a run
 whose bytes recur as a whole is done as well. Only runs that share an anchor but
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from vigilo.llm.hashing import prefix_hashes, slice_hashes
 
 LENGTH = 200
-GRAM = 32
+# Longer anchors are seldom shared by chance and leave fewer starts to compare, but give more runs.
+GRAM = 100
 BLOCK = 1 << 19
 FRAME_ROWS = 1 << 19
 
@@ -104,11 +105,15 @@ def passages_of(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(lambda batches: in_frames(passages(batches)), "passage long, key long, start int")
 
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """(key, found) with the [start, starts] runs of passages that also start elsewhere."""
-    texts = docs.select(F.xxhash64("text").alias("key"), "text")
+def repeated_starts(texts: DataFrame) -> DataFrame:
+    """(key, found) with the [start, starts] runs of passages that also start elsewhere.
+
+    ``texts`` has doc_id, text and key. All its columns go into the join with
+    open runs, so that Spark can use one shuffle of the texts for this join and
+    for the caller's.
+    """
     same_anchor, same_content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    shared = all_runs(texts).withColumns({
+    shared = all_runs(texts.select("key", "text")).withColumns({
         "low": F.min("content").over(same_anchor), "high": F.max("content").over(same_anchor),
         "n": F.count("*").over(same_content), "place": F.row_number().over(same_content.orderBy("key", "start"))})
     shared = shared.where("n > 1 or low != high").select(
@@ -151,5 +156,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 {"doc_id": "Int64"})
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("key"))
-    return keyed.join(repeated_starts(docs), "key", "left").select("doc_id", "text", "found").mapInPandas(
+    return keyed.join(repeated_starts(keyed), "key", "left").select("doc_id", "text", "found").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<long>")
