@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from vigilo.llm.hashing import WHITE, mix, word_hashes
 from vigilo.llm.labels import held_out, training_rows
@@ -63,11 +64,16 @@ class KernelModel:
         waves = np.sqrt(2 / FEATURES) * np.cos(scaled @ self.directions + self.phases)
         return np.hstack([waves, np.ones((len(statistics), 1))])
 
-    def raw(self, texts: pd.Series) -> np.ndarray:
-        return self.features(np.stack([text_statistics(text) for text in texts])) @ self.weights
+    def raw(self, statistics: np.ndarray) -> np.ndarray:
+        return self.features(statistics) @ self.weights
 
     def score(self, texts: pd.Series) -> np.ndarray:
-        return np.interp(self.raw(texts), *self.steps)
+        return np.interp(self.raw(np.stack([text_statistics(text) for text in texts])), *self.steps)
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def statistics_of(texts: pd.Series) -> pd.Series:
+    return pd.Series([text_statistics(text) for text in texts])
 
 
 def column_moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -75,10 +81,10 @@ def column_moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                values = np.stack([text_statistics(text) for text in batch["text"]])
+                values = np.stack(batch["statistics"])
                 yield pd.DataFrame({"at": range(values.shape[1]), "n": len(values), "one": values.sum(0), "two": (values**2).sum(0)})
 
-    sums = training.select("text").mapInPandas(moments, "at int, n long, one double, two double").groupBy("at").agg(
+    sums = training.select("statistics").mapInPandas(moments, "at int, n long, one double, two double").groupBy("at").agg(
         F.sum("n").alias("n"), F.sum("one").alias("one"), F.sum("two").alias("two")).orderBy("at").toPandas()
     if sums.empty:
         return np.zeros(6 + len(GROUPS)), np.ones(6 + len(GROUPS))
@@ -87,14 +93,16 @@ def column_moments(training: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ridge(training: DataFrame, model: KernelModel) -> np.ndarray:
-    """Solve the normal equations summed over partitions."""
+    """Solve the normal equations summed over partitions; those without training rows send nothing."""
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((FEATURES + 1, FEATURES + 2))
+        total = None
         for batch in batches:
             if len(batch):
-                features = model.features(np.stack([text_statistics(text) for text in batch["text"]]))
-                total += features.T @ np.column_stack([features, batch["label"]])
-        yield pd.DataFrame({"at": range(FEATURES + 1), "sums": list(total)})
+                features = model.features(np.stack(batch["statistics"]))
+                part = features.T @ np.column_stack([features, batch["label"]])
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"at": range(FEATURES + 1), "sums": list(total)})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"at": parts["at"].iloc[:1], "sums": [np.sum(np.stack(parts["sums"]), axis=0)]})
@@ -127,16 +135,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_limit: int = TRA
     outside the held-out fifth. Null and blank texts are scored from all-zero
     statistics. Without labels every score is 0.5.
     """
-    training = training_rows(docs, labels, "quality", training_limit)
+    # A few numbers for each training row, stored so that the texts are read once.
+    training = training_rows(docs, labels, "quality", training_limit).select(
+        statistics_of("text").alias("statistics"), "label").checkpoint()
     model = KernelModel(*column_moments(training))
     model.weights = fit_ridge(training, model)
 
     @F.pandas_udf("double")
-    def raw(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(model.raw(batch))
+    def raw(statistics: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in statistics:
+            yield pd.Series(model.raw(np.stack(batch)) if len(batch) else [], dtype=float)
 
-    bins = training.select(F.round(raw("text"), 2).alias("x"), "label").groupBy("x").agg(
+    bins = training.select(F.round(raw("statistics"), 2).alias("x"), "label").groupBy("x").agg(
         F.sum("label").alias("ones"), F.count("*").alias("n")).toPandas()
     if len(bins):
         model.steps = isotonic_steps(bins)
