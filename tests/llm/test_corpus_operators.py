@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import collections
+import datetime
+import gzip
 import hashlib
 import json
 import os
 import random
 import re
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -148,6 +151,27 @@ def test_longest_url_rule_wins(spark):
     assert url_filter.judge_urls(judged.selectExpr("page_id", "host AS url"), rules.limit(0)).where("verdict = 'allow'").count() == 8
 
 
+def test_listed_addresses_are_blocked_in_any_spelling(spark):
+    rules = spark.createDataFrame([("good.example", "/", "allow")], "host string, path string, verdict string")
+    same = ["http://a.example/x", "https://me@A.example:443/x/", "http://a.example.:80/x#top", "http://a.example/x?"]
+    other = ["http://a.example/x?q", "http://a.example/", "http://a.example:8080/x", "http://b.a.example/x", "http://good.example/x", "a.example/x", None]
+    pages = spark.createDataFrame(list(enumerate(same + other + same[:1])), "page_id long, url string")
+    many = [(f"http://h{i}.example/{i}",) for i in range(2000)]
+    for url in same:
+        listed = spark.createDataFrame([*many, (url,), (url,), ("http://good.example/x",), (None,), ("no address",)], "url string")
+        blocked = url_filter.judge_urls(pages, rules, listed).where("verdict = 'block'").collect()
+        assert sorted(row.page_id for row in blocked) == [0, 1, 2, 3, 11]
+    assert url_filter.listed_urls(listed, listed).count() == 2003
+    assert url_filter.judge_urls(pages, rules, listed.limit(0)).where("verdict = 'allow'").count() == 12
+    assert url_filter.judge_urls(pages.limit(0), rules, listed).count() == 0
+
+
+def test_quality_scores_of_empty_tables(spark, docs):
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality_model.quality_scores(docs.limit(0), none).count() == 0
+    assert quality_model.quality_scores(docs, none).where("score = 0.5").count() == docs.count()
+
+
 def test_near_duplicate_groups(docs, texts):
     sets = []
     for _, text in texts:
@@ -258,5 +282,38 @@ def test_archive_records_refer_to_their_response(spark):
     assert text.content == "A & B\nOne two\nthree"
     assert text.refers_to == metadata.refers_to == text.headers["WARC-Refers-To"]
     assert json.loads(metadata.content)["page"] == {"title": "A & B", "metas": [], "links": [{"path": "a", "url": "/c"}]}
-    head, _, block = web_archive.record_bytes(text.headers, text.content).partition(b"\r\n\r\n")
-    assert block == text.content.encode() + b"\r\n\r\n" and b"WARC-Type: conversion" in head
+
+
+def records_in(data):
+    """(headers, content) of each record of an archive file, found by its stated length."""
+    while data:
+        head, _, rest = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        headers = dict(line.split(": ", 1) for line in lines)
+        size = int(headers["Content-Length"])
+        assert version == "WARC/1.0" and rest[size:size + 4] == b"\r\n\r\n"
+        yield headers, rest[:size].decode()
+        data = rest[size + 4:]
+
+
+def test_archive_files_read_back(spark, tmp_path):
+    # Made-up pages: blank lines inside the text, a null page, a repeated row.
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>ü\r\n\r\nb</p>", {"ETag": "x: y", "Age": None}), (2, "http://b.example/", None, None),
+                                   (2, "http://b.example/", None, None), (3, "", "c", {"WARC-Date": "2023-01-02T03:04:05Z"}), (None, None, "", {})],
+                                  "page_id long, url string, html string, source_headers map<string,string>").repartition(3)
+    records = web_archive.derive_records(pages, datetime.datetime(2024, 5, 6, 7, 8, 9))
+    web_archive.write_archives(records, str(tmp_path / "archive"))
+    read = [record for path in (tmp_path / "archive").glob("*.gz") for record in records_in(gzip.decompress(path.read_bytes()))]
+    assert ordered((sorted(headers.items()), content) for headers, content in read) == ordered(
+        (sorted(row.headers.items()), row.content) for row in records.collect())
+    assert sorted(headers["WARC-Date"] for headers, _ in read) == ["2023-01-02T03:04:05Z"] * 2 + ["2024-05-06T07:08:09Z"] * 8
+    assert [headers["Source-ETag"] for headers, _ in read if headers["WARC-Target-URI"] == "http://a.example/"] == ["x: y"] * 2
+    web_archive.write_archives(records.limit(0), str(tmp_path / "empty"))
+    assert not any(gzip.decompress(path.read_bytes()) for path in (tmp_path / "empty").glob("*.gz"))
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    assert web_archive.page_metadata("<title>" * 100_000)["title"] is None
+    assert web_archive.plain_text("<p>a</p>" + "<p " * 100_000) == "a\n" + " ".join(["<p"] * 100_000)
+    assert time.process_time() - began < 5

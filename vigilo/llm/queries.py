@@ -7,23 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilo.llm import (decontamination, exact_search, near_duplicates, packing, personal_data, quality_model,
-                        quality_rules, repeated_passages, toxicity, url_filter, vector_blocks, web_archive)
-
-# Addresses that crawls leave out or keep, as (host, path prefix, verdict).
-URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
-             ("org", "/fr/", "allow")]
+                        quality_rules, repeated_passages, toxicity, vector_blocks, web_archive)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page with its host, path, deciding rule and verdict."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_filter.judge_urls(table(spark, sf_dir, "pages"), rules)
-
-
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the words and benchmark items it shares in runs of 13 words."""
     return decontamination.contamination_report(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
