@@ -1,7 +1,7 @@
 """Credit-register controls kept current while message files arrive.
 
-Message files land in a folder (one Parquet file or folder per message,
-``file_name`` as a column or as a ``file_name=...`` partition).  A
+Messages land in a folder as Parquet files of one or more whole messages
+(``file_name`` as a column or as a ``file_name=...`` partition).  A
 Structured Streaming query picks up new files in micro-batches; the file
 source's checkpoint records which files each batch took, so a stopped query
 resumes where it left off and no file is counted twice.
@@ -65,7 +65,11 @@ def process_batch(state_dir: str):
 
 def start(spark: SparkSession, landing_dir: str, state_dir: str, available_now: bool = True,
           files_per_batch: int | None = None) -> StreamingQuery:
-    """Start (or resume) the stream from ``landing_dir``; state under ``state_dir``."""
+    """Start (or resume) the stream from ``landing_dir``; state under ``state_dir``.
+
+    Every batch has a fixed cost, so ``files_per_batch`` should be high where
+    files are small; without it, a batch takes all new files.
+    """
     reader = spark.readStream.schema(OBS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
