@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigilo.plans import credit
-from vigilo.sources import messages
+from vigilo.sources import files, messages
 
 COLUMNS = "file_name string, dataset_type string, obs_no long, A string, B string"
 
@@ -33,6 +33,17 @@ def test_messages_come_back_unchanged(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_many_files_are_listed_together(spark, scratch, monkeypatch):
+    # Made-up messages of one observation each.
+    looked_up, find = [], files._fs
+    monkeypatch.setattr(files, "_fs", lambda *given: looked_up.append(given) or find(*given))
+    sent = spark.createDataFrame([(f"m{n}.xml", "T", 0, str(n), None) for n in range(40)], COLUMNS)
+    messages.write_messages(sent, f"{scratch}/sent", ["A"])
+    found, unreadable = messages.read_messages(spark, f"{scratch}/sent", ["A"])
+    assert {(row.file_name, row.A) for row in found.collect()} == {(f"m{n}.xml", str(n)) for n in range(40)}
+    assert unreadable.count() == 0 and len(looked_up) < 5
+
+
 def test_characters_that_xml_cannot_hold_are_dropped(spark, scratch):
     messages.write_messages(spark.createDataFrame([("m", "T", 0, "a\x00\x0b\x1fb￾", "c")], COLUMNS), f"{scratch}/sent", ["A", "B"])
     assert messages.read_messages(spark, f"{scratch}/sent", ["A"])[0].first().A == "ab"

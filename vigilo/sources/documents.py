@@ -39,9 +39,10 @@ def write_documents(rows: DataFrame, path: str, name: str, order: Sequence[str],
     if any(not n or "/" in n for n in names.values()):
         raise ValueError("a document name is missing or is no file name")
     places = Window.partitionBy("_document").orderBy(*order)
-    (numbered.repartition("_document").sortWithinPartitions("_document", *order)
+    # Creating a file costs more than its text where documents are small, so they are spread by number and not by size.
+    tasks = max(1, min(len(names), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    (numbered.repartition(tasks, "_document").sortWithinPartitions("_document", *order)
      .select("_document", line(places).alias("value"))
      .write.mode("errorifexists").partitionBy("_document").text(f"{path}/_parts"))
-    for number, n in names.items():
-        (part,) = files.file_sizes(spark, f"{path}/_parts/_document={number}")
-        files.rename(spark, f"{path}/_parts/_document={number}/{part}", f"{path}/{n}")
+    parts = (uri.rsplit("/", 2)[1:] for uri in files.list_files(spark, f"{path}/_parts"))
+    files.rename_all(spark, path, {f"_parts/{folder}/{part}": names[int(folder.removeprefix("_document="))] for folder, part in parts})

@@ -33,6 +33,8 @@ EXACT_CSV = {
 # Independent outputs of one job are submitted from this many driver threads
 # at once, so small writes share the executors instead of queueing.
 CONCURRENT_WRITES = 4
+# A rename mostly waits for the file system.
+CONCURRENT_RENAMES = 16
 
 
 def run_all(actions: Sequence[Callable[[], object]], workers: int = CONCURRENT_WRITES) -> list:
@@ -65,15 +67,29 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+def rename_all(spark: SparkSession, folder: str, names: Mapping[str, str]) -> None:
+    """Rename many files within ``folder``, from old to new relative path, several at once."""
+    fs, _ = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+
+    def move(pair: tuple[str, str]) -> None:
+        src, dst = pair
+        if not fs.rename(path(f"{folder}/{src}"), path(f"{folder}/{dst}")):
+            raise OSError(f"could not rename {folder}/{src} to {dst}")
+
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        for _ in pool.map(move, names.items()):
+            pass
 
 
-def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """Bytes of each file directly in the folder ``path``, by name."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files that Spark reads from the folder ``path``, those without content included."""
+    return spark.read.format("binaryFile").load(path).inputFiles()
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
-    return {st.getPath().getName(): st.getLen() for st in fs.listStatus(p) if st.isFile()}
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:

@@ -102,15 +102,15 @@ def _faults(spark: SparkSession, path: str, tags: DataFrame) -> DataFrame:
         F.bool_or(F.col("broken") | F.col("found._corrupt").isNotNull()).alias("broken"))
     per_file = per_element.groupBy("path").agg(F.bool_or(F.col("left_open") != 0).alias("left_open"), F.bool_or("broken").alias("broken"),
                                                F.max("encoding").alias("encoding"))
-    # Spark lists no files without content.
-    empty = [(name,) for name, size in files.file_sizes(spark, path).items() if not size and name[0] not in "._"]
-    listed = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path")).unionByName(
-        spark.createDataFrame(empty, "path string").select(F.replace(F.url_encode("path"), F.lit("+"), F.lit("%20")).alias("path")))
+    # Files without content have no tags.
+    listed = spark.createDataFrame([(uri,) for uri in files.list_files(spark, path)], "listed string")
+    # The list has "file:///a" where rows have "file:/a".
+    same = F.regexp_replace("listed", ":/+", ":/") == F.regexp_replace("path", ":/+", ":/")
     reason = (F.when(F.col("broken").isNull(), "the file is empty")
               .when(~F.col("encoding").isin(*READ_ENCODINGS), F.concat(F.lit("its encoding is "), "encoding"))
               .when(F.col("broken"), "a tag is malformed or cut off")
               .when(F.col("left_open"), "its elements are not closed in pairs"))
-    return listed.join(per_file, "path", "left").select("path", reason.alias("reason")).where("reason is not null")
+    return listed.join(per_file, same, "left").select(F.coalesce("path", "listed").alias("path"), reason.alias("reason")).where("reason is not null")
 
 
 def read_messages(spark: SparkSession, path: str, attributes: Sequence[str]) -> tuple[DataFrame, DataFrame]:
